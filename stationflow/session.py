@@ -25,7 +25,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "stationflow", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     On a cluster, leave ``master`` unset and let spark-submit decide; the
@@ -35,6 +35,9 @@ def build_session(app_name: str = "stationflow", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode).
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")

@@ -40,18 +40,24 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _count(text: Column, ch: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+
+
 def _single_value_check(text: Column) -> Column:
     """True when ``text`` holds nothing but one JSON value and white space.
 
     Assumes the text already parsed as JSON, so its first value is well
-    formed. String literals are blanked first, which leaves a short skeleton.
-    A flat object is checked with one pattern; any other container must close
-    exactly at the end, found by scanning bracket depth; a scalar must be a
-    single token.
+    formed. The common case -- a flat object whose only braces are its first
+    and last characters -- needs no more than character counts. Otherwise
+    string literals are blanked, which leaves a short skeleton: a flat object
+    is checked with one pattern, any other container must close exactly at
+    the end (found by scanning bracket depth), and a scalar must be a single
+    token.
     """
-    skeleton = F.regexp_replace(
-        F.regexp_replace(text, _JSON_STRING, '""'),
-        rf"^{_JSON_WS}+|{_JSON_WS}+$", "")
+    fast = (text.rlike(rf"^{_JSON_WS}*\{{[^{{}}]*\}}{_JSON_WS}*$"))
+    skeleton = F.regexp_replace(F.regexp_replace(text, _JSON_STRING, '""'),
+                                rf"^{_JSON_WS}+|{_JSON_WS}+$", "")
     flat_object = skeleton.rlike(r"^\{[^{}\[\]]*\}$")
     container = skeleton.rlike(r"^[\[{]")
     scalar_ok = (skeleton == F.lit('""')) | ~skeleton.rlike(r'[ \t\n\r"]')
@@ -61,7 +67,8 @@ def _single_value_check(text: Column) -> Column:
         _depth_step,
         lambda acc: acc["closed"] & acc["ok"],
     )
-    return (F.when(flat_object, F.lit(True))
+    return (F.when(fast, F.lit(True))
+            .when(flat_object, F.lit(True))
             .when(container, depth_scan)
             .otherwise(scalar_ok))
 
@@ -78,44 +85,78 @@ def _depth_step(acc: Column, c: Column) -> Column:
         F.struct(depth.alias("d"), ((depth == 0) & closes).alias("closed"), acc["ok"].alias("ok")))
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+# Nested type groups are cut out of a schema text in this many passes; an
+# object nested deeper keeps its inner text, which the type lookup then skips.
+_NESTING_PASSES = 4
+_EVENT_SCHEMA = ", ".join(f"{f} STRING" for f in EVENT_FIELDS)
 
 
-def _is_string(v: Column, name: str) -> Column:
-    return F.coalesce(F.schema_of_variant(_field(v, name)) == F.lit("STRING"), F.lit(False))
+def _top_level_types(schema_text: Column) -> Column:
+    """``", name: TYPE, name: TYPE,"`` for the top-level members of an
+    ``OBJECT<...>`` schema text, with nested ``<...>`` groups removed, so a
+    member's type can be found with a plain substring search. A flat object
+    (no nested group) needs only substring operations."""
+    inner = F.substr(schema_text, F.lit(8), F.length(schema_text) - F.lit(8))
+    flat = F.instr(inner, "<") == 0
+    nested = inner
+    for _ in range(_NESTING_PASSES):
+        nested = F.regexp_replace(nested, r"<[^<>]*>", "")
+    return F.concat(F.lit(", "), F.when(flat, inner).otherwise(nested), F.lit(","))
 
 
-def _string_field(v: Column, name: str) -> Column:
-    return F.when(_is_string(v, name), F.variant_get(v, f"$.{name}", "string"))
+def _is_string(top: Column, name: str) -> Column:
+    return F.instr(top, f", {name}: STRING,") > 0
 
 
-def classify(log: DataFrame) -> DataFrame:
-    """Decode every row of ``log`` and attach its verdict.
-
-    Adds ``reason`` (null when valid, else ``not_json``, ``not_object`` or
-    ``missing_field``), ``field`` (the first required field that is not a
-    non-empty string), ``raw`` (the value as text when it is UTF-8), the
-    parsed ``json`` VARIANT and the decoded event fields.
-    """
+def _parsed(log: DataFrame) -> DataFrame:
+    """Add ``raw`` (UTF-8 text or null), ``json`` (parsed VARIANT or null),
+    ``top`` (its top-level member types when it is an object) and ``vals``
+    (the seven event fields read as text)."""
     configure(log.sparkSession)
     text = F.col("value").cast("string")
-    utf8 = F.is_valid_utf8(text)
-    df = log.withColumn("raw", F.when(F.col("value").isNotNull() & utf8, text))
+    df = log.withColumn("raw", F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), text))
     df = df.withColumn("json", F.try_parse_json(F.col("raw")))
-    parsed = F.col("json").isNotNull() & _single_value_check(F.col("raw"))
-    is_object = F.coalesce(F.schema_of_variant(F.col("json")).startswith("OBJECT<"), F.lit(False))
-    good = [F.when(_is_string(F.col("json"), f) & (F.variant_get(F.col("json"), f"$.{f}", "string") != ""), F.lit(True))
-            .otherwise(F.lit(False)) for f in REQUIRED_FIELDS]
+    # Each expensive result is its own column, so later expressions read it
+    # instead of recomputing it.
+    df = df.withColumn("_schema", F.schema_of_variant(F.col("json")))
+    return (df.withColumn("top", F.when(F.col("_schema").startswith("OBJECT<"), _top_level_types(F.col("_schema"))))
+            .withColumn("vals", F.from_json(F.col("raw"), _EVENT_SCHEMA))
+            .drop("_schema"))
+
+
+def _verdict() -> tuple[Column, Column]:
+    """``reason`` and ``field`` expressions over the columns of :func:`_parsed`."""
+    single = F.col("json").isNotNull() & _single_value_check(F.col("raw"))
+    is_object = F.col("top").isNotNull()
+    good = [_is_string(F.col("top"), f) & (F.col("vals")[f] != F.lit("")) for f in REQUIRED_FIELDS]
     first_bad = F.coalesce(*[F.when(~g, F.lit(f)) for g, f in zip(good, REQUIRED_FIELDS)])
-    df = (df
-          .withColumn("reason", F.when(~parsed, F.lit("not_json"))
-                      .when(~is_object, F.lit("not_object"))
-                      .when(first_bad.isNotNull(), F.lit("missing_field")))
-          .withColumn("field", F.when(F.col("reason") == "missing_field", first_bad)))
-    for f in EVENT_FIELDS:
-        df = df.withColumn(f"ev_{f}", F.when(F.col("reason").isNull(), _string_field(F.col("json"), f)))
-    return df
+    reason = (F.when(~single, F.lit("not_json"))
+              .when(~is_object, F.lit("not_object"))
+              .when(first_bad.isNotNull(), F.lit("missing_field")))
+    return reason, first_bad
+
+
+_EVENTS_TYPE = ("array<struct<partition:int,offset:bigint,log_time:timestamp,"
+                + ",".join(f"{f}:string" for f in EVENT_FIELDS) + ">>")
+
+
+def _event_struct() -> Column:
+    return F.struct(
+        F.col("partition"), F.col("offset"), F.col("timestamp").alias("log_time"),
+        *[F.when(_is_string(F.col("top"), f), F.col("vals")[f]).alias(f) for f in EVENT_FIELDS])
+
+
+def classify(log: DataFrame) -> DataFrame:
+    """Decode every row of ``log`` and attach its verdict.
+
+    Adds ``raw`` (the value as text when it is UTF-8), the parsed ``json``
+    VARIANT, ``reason`` (null when valid, else ``not_json``, ``not_object``
+    or ``missing_field``) and ``field`` (for ``missing_field``, the first
+    required field that is not a non-empty string).
+    """
+    reason, first_bad = _verdict()
+    return (_parsed(log).withColumn("reason", reason)
+            .withColumn("field", F.when(F.col("reason") == "missing_field", first_bad)))
 
 
 def decode_events(log: DataFrame, distinct: bool = True) -> DataFrame:
@@ -123,18 +164,21 @@ def decode_events(log: DataFrame, distinct: bool = True) -> DataFrame:
 
     Columns: ``partition, offset, log_time`` and the seven event fields as
     decoded text (escapes resolved; optional fields null when absent or not
-    strings). With ``distinct`` (the default) repeated rows of one
-    ``(partition, offset)`` collapse to one record; the collapse happens after
-    decoding and projection, so only small decoded rows are shuffled, and the
-    aggregation is partial, so a record repeated many times costs little.
+    strings). The value is parsed twice, both times by the JVM: into a
+    VARIANT, whose schema gives object-ness and the member types, and with
+    the fixed seven-field text schema for the values. Invalid records are
+    dropped by a generator that emits the event only when the verdict is
+    clean, so no check is evaluated twice. With ``distinct`` (the default)
+    repeated rows of one ``(partition, offset)`` -- whole-record copies --
+    collapse to one; that happens after decoding and projection, so only
+    small decoded rows are shuffled, and the aggregation is partial, so a
+    record repeated many times costs little.
     """
-    df = classify(log).filter(F.col("reason").isNull())
-    df = df.select(
-        "partition", "offset", F.col("timestamp").alias("log_time"),
-        *[F.col(f"ev_{f}").alias(f) for f in EVENT_FIELDS])
+    one = F.when(F.col("reason").isNull(), F.array(_event_struct())).otherwise(F.array().cast(_EVENTS_TYPE))
+    events = classify(log).select(F.inline(one))
     if distinct:
-        df = df.dropDuplicates(["partition", "offset"])
-    return df
+        events = events.distinct()
+    return events
 
 
 def quarantine(log: DataFrame) -> DataFrame:
@@ -145,7 +189,7 @@ def quarantine(log: DataFrame) -> DataFrame:
     df = classify(log).filter(F.col("reason").isNotNull())
     return (df.select("partition", "offset", F.col("timestamp").alias("log_time"),
                       "reason", "field", "raw")
-            .dropDuplicates(["partition", "offset"]))
+            .distinct())
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
