@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 from stationflow.session import checkpoint_root
 
 
-# Rounds between convergence checks, and between lineage cuts.
-CHECK_EVERY = 5
-CHECKPOINT_EVERY = 20
-
-
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 5e-8,
              max_iter: int = 1000) -> DataFrame:
     """PageRank with weighted edges and dangling mass spread evenly.
 
@@ -26,9 +21,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     r(v) = (1-d)/N + d * (sum over u->v of r(u) w(u,v)/out(u) + sum over
     dangling u of r(u)/N) by power iteration until no rank moves by more
     than ``tol`` of itself in a round; the distance to the fixed point is
-    then below ``tol * d / (1 - d)``. Each round's ranks are persisted, the
-    change is checked every few rounds, and lineage is cut by a checkpoint
-    every ``CHECKPOINT_EVERY`` rounds. Returns ``id, rank``.
+    then below ``tol * d / (1 - d)``. Each round's ranks (one row per node)
+    are checkpointed, which keeps every round's plan one round deep; one
+    small aggregate per round gives both the change and the next round's
+    dangling mass. Returns ``id, rank``.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -39,34 +35,27 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     trans = (edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
              .checkpoint(eager=True))
     has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    ranks = (nodes.select("id", F.lit(1.0 / n).alias("rank")).join(has_out, "id", "left")
-             .select("id", "rank", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-             .checkpoint(eager=True))
+    flags = (nodes.join(has_out, "id", "left")
+             .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint(eager=True))
+    ranks = flags.select("id", "has_out", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
-    held = []
-    for i in range(1, max_iter + 1):
-        # The mass on nodes without out-edges is one number per round.
-        dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    dangling = flags.agg(F.sum(F.when(~F.col("has_out"), F.lit(1.0 / n)).otherwise(F.lit(0.0)))).first()[0] or 0.0
+    for _ in range(max_iter):
         flow = (trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         spread = base + damping * float(dangling) / n
-        new = (ranks.join(flow, "id", "left")
+        new = (flags.join(flow, "id", "left")
                .select("id", "has_out",
-                       (F.lit(spread) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("prev"))
-               .persist())
-        held.append(new)
-        if i % CHECK_EVERY == 0:
-            moved = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
-            if i % CHECKPOINT_EVERY == 0:
-                new = new.checkpoint(eager=True)
-                for df in held:
-                    df.unpersist()
-                held = []
-            if moved is None or moved <= tol:
-                ranks = new
-                break
-        ranks = new.drop("prev")
+                       (F.lit(spread) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+               .checkpoint(eager=True))
+        stats = (new.join(ranks.select("id", F.col("rank").alias("prev")), "id")
+                 .agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("moved"),
+                      F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"))
+                 .first())
+        ranks = new
+        dangling = stats["dangling"] or 0.0
+        if stats["moved"] is None or stats["moved"] <= tol:
+            break
     return ranks.select("id", "rank")
 
 
