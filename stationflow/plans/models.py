@@ -20,77 +20,122 @@ from stationflow.plans.trip_csv import _classified
 from stationflow.sources.trip_csv import typed_trips
 
 SPLIT_AT = datetime(2026, 4, 24, tzinfo=timezone.utc)
+# The last training week is held out to choose between candidate models.
+VALIDATE_FROM = datetime(2026, 4, 17, tzinfo=timezone.utc)
 # Fewest training trips a group needs before its own median is trusted.
 MIN_GROUP_TRIPS = 5
+# Candidate groupings for the duration model; the empty one is the overall median.
+DURATION_GROUPINGS = (
+    (),
+    ("bike",),
+    ("rider",),
+    ("bike", "rider"),
+    ("hod",),
+    ("start_station_id",),
+    ("start_station_id", "end_station_id"),
+)
 
 
 def _log_duration() -> F.Column:
     return F.log(F.greatest(F.col("duration_seconds").cast("double"), F.lit(1.0)))
 
 
-def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict each later trip's duration from its route and start station.
-
-    The error measure is the absolute difference of log durations, which the
-    median minimises, so the model is a table of median log durations: per
-    route (start and end station) when the route has enough training trips,
-    else per start station and hour of day, else per start station, else
-    over all training trips. Medians come from Spark's mergeable quantile
-    summaries, one partial aggregation per level.
-    """
-    t = timed_trips(spark, tables_dir).withColumn("ld", _log_duration()).withColumn("hod", F.hour("start_time"))
-    train = t.filter(F.col("start_time") < F.lit(SPLIT_AT))
-    test = t.filter(F.col("start_time") >= F.lit(SPLIT_AT))
+def _median_model(fit: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame | None, F.Column]:
+    """Median log duration per group of ``keys`` (groups with enough trips)
+    and the overall median as the fallback."""
+    overall = fit.agg(F.percentile_approx("ld", 0.5, 10000)).scalar()
+    if not keys:
+        return None, overall
+    groups = (fit.groupBy(*keys)
+              .agg(F.percentile_approx("ld", 0.5, 10000).alias("m"), F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") >= MIN_GROUP_TRIPS).drop("n"))
+    return groups, overall
 
-    def level(keys: list[str], name: str) -> DataFrame:
-        return (train.groupBy(*keys)
-                .agg(F.percentile_approx("ld", 0.5, 10000).alias(name), F.count(F.lit(1)).alias(f"n_{name}"))
-                .filter(F.col(f"n_{name}") >= MIN_GROUP_TRIPS).drop(f"n_{name}"))
 
-    route = level(["start_station_id", "end_station_id"], "m_route")
-    hour = level(["start_station_id", "hod"], "m_hour")
-    station = level(["start_station_id"], "m_station")
-    overall = train.agg(F.percentile_approx("ld", 0.5, 10000)).scalar()
-    pred = (test.join(route, ["start_station_id", "end_station_id"], "left")
-            .join(hour, ["start_station_id", "hod"], "left")
-            .join(station, ["start_station_id"], "left"))
-    ld = F.coalesce("m_route", "m_hour", "m_station", overall)
-    return pred.select("ride_id", "trip_no", F.greatest(F.exp(ld), F.lit(1.0)).alias("predicted_seconds"))
+def _predict(rows: DataFrame, model: tuple[DataFrame | None, F.Column], keys: tuple[str, ...]) -> DataFrame:
+    groups, overall = model
+    if groups is None:
+        return rows.withColumn("pred", overall)
+    return rows.join(groups, list(keys), "left").withColumn("pred", F.coalesce("m", overall)).drop("m")
 
 
-def member_casual_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict the probability that a later trip was by a member.
+def _log_error(scored: DataFrame) -> float:
+    return scored.agg(F.avg(F.abs(F.col("pred") - F.col("ld")))).first()[0]
 
-    Logistic regression on the trip's own fields: bike type, hour of day,
-    day of week, log duration, whether it returns to its start, and the
-    start station's member share in training (smoothed toward the overall
-    share, so rare stations stay near it).
+
+def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict each later trip's duration.
+
+    The error measure is the absolute difference of log durations, which a
+    median minimises, so each candidate model is a table of median log
+    durations per group (bike type, rider type, hour, start station, route,
+    or none), with the overall median for small groups. The candidate with
+    the lowest error on the last training week, when fit on the weeks before
+    it, is refit on all training trips and used for the later trips.
     """
+    t = (timed_trips(spark, tables_dir).withColumn("ld", _log_duration())
+         .withColumn("hod", F.hour("start_time")))
+    train = t.filter(F.col("start_time") < F.lit(SPLIT_AT))
+    test = t.filter(F.col("start_time") >= F.lit(SPLIT_AT))
+    fit = train.filter(F.col("start_time") < F.lit(VALIDATE_FROM))
+    valid = train.filter(F.col("start_time") >= F.lit(VALIDATE_FROM))
+    scores = [(_log_error(_predict(valid, _median_model(fit, keys), keys)), i, keys)
+              for i, keys in enumerate(DURATION_GROUPINGS)]
+    best = min(s for s in scores if s[0] is not None)[2] if any(s[0] is not None for s in scores) else ()
+    pred = _predict(test, _median_model(train, best), best)
+    return pred.select("ride_id", "trip_no", F.greatest(F.exp("pred"), F.lit(1.0)).alias("predicted_seconds"))
+
+
+def _rider_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = typed_trips(_classified(spark, tables_dir)).filter(F.col("member_casual").isin("member", "casual"))
-    df = typed.select(
-        "file_name", "line_no", "rideable_type", "start_station_id",
+    return typed.select(
+        "file_name", "line_no", "rideable_type", "started_at",
         (F.col("member_casual") == "member").cast("double").alias("label"),
         F.hour("started_at").alias("hod"), F.dayofweek("started_at").alias("dow"),
         F.log1p(F.greatest((F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1e6), F.lit(0.0)))
         .alias("log_dur"),
-        (F.col("start_station_id") == F.col("end_station_id")).cast("double").alias("round_trip"),
-        (F.col("started_at") < F.lit(SPLIT_AT)).alias("is_train"))
-    train = df.filter("is_train")
-    prior = train.agg(F.avg("label")).scalar()
-    smoothing = 20.0
-    station_rate = train.groupBy("start_station_id").agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("n"))
-    df = df.join(station_rate, "start_station_id", "left").withColumn(
-        "station_rate", (F.coalesce("s", F.lit(0.0)) + F.lit(smoothing) * prior)
-        / (F.coalesce("n", F.lit(0)) + F.lit(smoothing)))
-    stages = [
+        (F.col("start_station_id") == F.col("end_station_id")).cast("double").alias("round_trip"))
+
+
+def _rider_pipeline() -> Pipeline:
+    return Pipeline(stages=[
         StringIndexer(inputCols=["rideable_type", "hod", "dow"], outputCols=["bike_i", "hod_i", "dow_i"],
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["bike_i", "hod_i", "dow_i"], outputCols=["bike_v", "hod_v", "dow_v"],
                       handleInvalid="keep"),
-        VectorAssembler(inputCols=["bike_v", "hod_v", "dow_v", "log_dur", "round_trip", "station_rate"],
-                        outputCol="features"),
+        VectorAssembler(inputCols=["bike_v", "hod_v", "dow_v", "log_dur", "round_trip"], outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=50),
-    ]
-    model = Pipeline(stages=stages).fit(df.filter("is_train"))
-    scored = model.transform(df.filter(~F.col("is_train")))
-    return scored.select("file_name", "line_no", vector_to_array("probability")[1].alias("p_member"))
+    ])
+
+
+def _log_loss(p: F.Column) -> F.Column:
+    q = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
+    return -(F.col("label") * F.log(q) + (1 - F.col("label")) * F.log(1 - q))
+
+
+def member_casual_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the probability that a later trip was by a member.
+
+    Candidates are a logistic regression on the trip's own fields (bike
+    type, hour of day, day of week, log duration, round trip) and the
+    training share of members. Whichever has the lower log loss on the last
+    training week, when fit on the weeks before it, is refit on all training
+    trips and scores the later ones.
+    """
+    df = _rider_features(spark, tables_dir)
+    train = df.filter(F.col("started_at") < F.lit(SPLIT_AT))
+    test = df.filter(F.col("started_at") >= F.lit(SPLIT_AT))
+    fit = train.filter(F.col("started_at") < F.lit(VALIDATE_FROM))
+    valid = train.filter(F.col("started_at") >= F.lit(VALIDATE_FROM))
+    prior_fit = fit.agg(F.avg("label")).first()[0]
+    use_model = False
+    if prior_fit is not None and valid.limit(1).count() > 0 and fit.select("label").distinct().count() > 1:
+        scored = _rider_pipeline().fit(fit).transform(valid)
+        model_loss = scored.agg(F.avg(_log_loss(vector_to_array("probability")[1]))).first()[0]
+        prior_loss = valid.agg(F.avg(_log_loss(F.lit(prior_fit)))).first()[0]
+        use_model = model_loss < prior_loss
+    if use_model:
+        scored = _rider_pipeline().fit(train).transform(test)
+        return scored.select("file_name", "line_no", vector_to_array("probability")[1].alias("p_member"))
+    prior = train.agg(F.avg("label")).scalar()
+    return test.select("file_name", "line_no", F.coalesce(prior, F.lit(0.5)).alias("p_member"))
