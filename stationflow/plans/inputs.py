@@ -10,9 +10,25 @@ from stationflow.session import configure, table
 from stationflow.sources.event_log import decode_events
 
 
+def spread_log(log: DataFrame) -> DataFrame:
+    """Spread a log scan that is narrower than the cluster before decoding.
+
+    Decoding is the costliest step per record, so it should run on every
+    core. A large log scans into many splits and is left alone; a log stored
+    in few row groups is hash-partitioned by ``(partition, offset)``, which
+    also places copies of a record together, so collapsing them later needs
+    no second shuffle.
+    """
+    spark = log.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < cores:
+        return log.repartition(cores, "partition", "offset")
+    return log
+
+
 def event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return table(spark, tables_dir, "event_log")
+    return spread_log(table(spark, tables_dir, "event_log"))
 
 
 def valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,9 +25,22 @@ DEFAULT_TOPIC = "bike-events"
 DEFAULT_LOG_PARTITIONS = 3
 
 
-def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a line table stored in fewer splits than the cluster has cores,
+    so parsing runs on every core; a large table is left as it is."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores, "file_name", "line_no")
+    return lines
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return classify_lines(bound_lines(table(spark, tables_dir, "trip_csv_lines")))
+    return spread_lines(table(spark, tables_dir, "trip_csv_lines"))
+
+
+def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classify_lines(bound_lines(_lines(spark, tables_dir)))
 
 
 def positioned_events(classified: DataFrame) -> DataFrame:
@@ -68,9 +81,13 @@ def ingest_trip_csv(lines: DataFrame, log_path: str, rejects_path: str, topic: s
     column), writes rejected lines with their reason to ``rejects_path``,
     publishes the events to ``log_path`` and returns the positioned events.
     """
-    classified = classify_lines(bound_lines(lines))
-    rejects(classified).write.mode("errorifexists").parquet(rejects_path)
-    events = positioned_events(classified)
+    # Parsed once, then used for the rejects and for the events.
+    classified = classify_lines(bound_lines(lines)).persist()
+    try:
+        rejects(classified).write.mode("errorifexists").parquet(rejects_path)
+        events = positioned_events(classified)
+    finally:
+        classified.unpersist()
     publish_events(events, log_path, topic, partitions)
     return events.select("position", *EVENT_FIELDS)
 
@@ -80,7 +97,7 @@ def trip_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     publish them to a keyed event log."""
     configure(spark)
     out = work_dir(spark, "ingest")
-    return ingest_trip_csv(table(spark, tables_dir, "trip_csv_lines"), f"{out}/log", f"{out}/rejects")
+    return ingest_trip_csv(_lines(spark, tables_dir), f"{out}/log", f"{out}/rejects")
 
 
 def trip_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,8 +41,12 @@ def rebuild_views(spark: SparkSession, log: DataFrame, views_root: str) -> str:
     Writes the station view, the trip-totals view and the activity ranking
     as one new version and then commits it; returns the version path.
     """
-    views = views_from_events(decode_events(log))
-    return publish_views(spark, views, views_root)
+    # Three tables are written from one result, so it is computed once.
+    views = views_from_events(decode_events(log)).persist()
+    try:
+        return publish_views(spark, views, views_root)
+    finally:
+        views.unpersist()
 
 
 def station_views_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
