@@ -136,14 +136,11 @@ def _verdict() -> tuple[Column, Column]:
     return reason, first_bad
 
 
-_EVENTS_TYPE = ("array<struct<partition:int,offset:bigint,log_time:timestamp,"
-                + ",".join(f"{f}:string" for f in EVENT_FIELDS) + ">>")
+_EVENTS_TYPE = "array<struct<" + ",".join(f"{f}:string" for f in EVENT_FIELDS) + ">>"
 
 
 def _event_struct() -> Column:
-    return F.struct(
-        F.col("partition"), F.col("offset"), F.col("timestamp").alias("log_time"),
-        *[F.when(_is_string(F.col("top"), f), F.col("vals")[f]).alias(f) for f in EVENT_FIELDS])
+    return F.struct(*[F.when(_is_string(F.col("top"), f), F.col("vals")[f]).alias(f) for f in EVENT_FIELDS])
 
 
 def classify(log: DataFrame) -> DataFrame:
@@ -175,7 +172,9 @@ def decode_events(log: DataFrame, distinct: bool = True) -> DataFrame:
     record repeated many times costs little.
     """
     one = F.when(F.col("reason").isNull(), F.array(_event_struct())).otherwise(F.array().cast(_EVENTS_TYPE))
-    events = classify(log).select(F.inline(one))
+    # The record's position passes through the generator unchanged, so a log
+    # already partitioned by it needs no new shuffle to collapse copies.
+    events = classify(log).select("partition", "offset", F.col("timestamp").alias("log_time"), F.inline(one))
     if distinct:
         events = events.distinct()
     return events
