@@ -9,7 +9,30 @@ from pyspark.sql import functions as F
 from stationflow.functions.times import parse_event_time
 from stationflow.plans.inputs import event_log, valid_events
 from stationflow.session import work_dir
-from stationflow.sources.event_log import EVENT_FIELDS, classify, distinct_records, quarantine
+from stationflow.sources.event_log import (
+    EVENT_FIELDS,
+    VALID_EVENTS_SQL,
+    classify,
+    distinct_records,
+    quarantine,
+)
+
+# Reference statements (DuckDB, over the tables as views of the same names).
+DECODED_EVENTS_SQL = "WITH " + VALID_EVENTS_SQL + """
+SELECT "partition", "offset", log_time, ride_id, event_type, station_id, station_name, rideable_type,
+       member_casual, "timestamp" FROM valid
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH records AS (
+  SELECT "partition", "offset", COUNT(*) AS n, MIN("timestamp") AS t0, MAX("timestamp") AS t1
+  FROM event_log GROUP BY "partition", "offset"
+)
+SELECT "partition", MIN("offset") AS min_offset, MAX("offset") AS max_offset, COUNT(*) AS records,
+       MAX("offset") - MIN("offset") + 1 - COUNT(*) AS missing,
+       CAST(SUM(n) - COUNT(*) AS BIGINT) AS repeated_rows, MIN(t0) AS first_time, MAX(t1) AS last_time
+FROM records GROUP BY "partition"
+"""
 
 
 def decoded_events(spark: SparkSession, tables_dir: str) -> DataFrame:

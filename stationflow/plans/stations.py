@@ -13,6 +13,28 @@ from pyspark.sql import functions as F
 
 from stationflow.operators.station_state import balance_delta, last_arrival_key
 from stationflow.plans.inputs import valid_events
+from stationflow.sources.event_log import VALID_EVENTS_SQL
+
+# Reference statements (DuckDB, over the tables as views of the same names).
+BIKE_BALANCE_SQL = "WITH " + VALID_EVENTS_SQL + """
+SELECT station_id,
+       CAST(SUM(CASE event_type WHEN 'trip_end' THEN 1 WHEN 'trip_start' THEN -1 ELSE 0 END) AS BIGINT) AS balance
+FROM valid GROUP BY station_id
+"""
+
+LAST_ACTIVITY_SQL = "WITH " + VALID_EVENTS_SQL + """
+SELECT station_id, "timestamp", event_type FROM valid
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY "offset" DESC, "partition" DESC) = 1
+"""
+
+BUSIEST_STATION_SQL = "WITH " + VALID_EVENTS_SQL + """
+SELECT station_id, COUNT(*) AS event_count FROM valid GROUP BY station_id
+ORDER BY event_count DESC, encode(station_id) DESC LIMIT 1
+"""
+
+EVENT_TYPE_MIX_SQL = "WITH " + VALID_EVENTS_SQL + """
+SELECT station_id, event_type, COUNT(*) AS events FROM valid GROUP BY station_id, event_type
+"""
 
 
 def _only(df: DataFrame, station_id: str | None) -> DataFrame:

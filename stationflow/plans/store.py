@@ -20,6 +20,18 @@ from stationflow.sources.view_tables import publish_version, read_table
 
 log = logging.getLogger(__name__)
 
+# Reference statement (DuckDB, over the tables as views of the same names).
+ACTIVITY_RANKING_UPSERT_SQL = """
+WITH updates AS (SELECT DISTINCT ON (batch_id, seq) * FROM view_updates),
+latest AS (
+  SELECT station_id, CAST(activity_score AS DOUBLE) AS score FROM updates
+  WHERE kind = 'station_state' AND activity_score IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY batch_id DESC, seq DESC) = 1
+)
+SELECT coalesce(l.station_id, r.station_id) AS station_id, coalesce(l.score, r.score) AS score
+FROM activity_ranking r FULL OUTER JOIN latest l ON r.station_id = l.station_id
+"""
+
 # Update kinds and the store key each one targets.
 KIND_SUFFIX = {"station_state": "state", "trip_stats": "trip_stats"}
 

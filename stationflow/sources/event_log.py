@@ -194,3 +194,38 @@ def quarantine(log: DataFrame) -> DataFrame:
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per ``(partition, offset)``: repeated rows are copies."""
     return log.dropDuplicates(["partition", "offset"])
+
+
+# DuckDB statement of the valid events (one row per log position), used as
+# the first step of the reference SQL for the station queries.
+VALID_EVENTS_SQL = """
+records AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp" AS log_time, value
+  FROM event_log
+),
+texts AS (
+  SELECT "partition", "offset", log_time, try(decode(value)) AS raw FROM records
+),
+checked AS (
+  SELECT *, raw IS NOT NULL AND json_valid(raw) AS ok FROM texts
+),
+valid AS (
+  SELECT "partition", "offset", log_time,
+    json_extract_string(raw, '$.ride_id') AS ride_id,
+    json_extract_string(raw, '$.event_type') AS event_type,
+    json_extract_string(raw, '$.station_id') AS station_id,
+    CASE WHEN json_type(raw, '$.station_name') = 'VARCHAR'
+         THEN json_extract_string(raw, '$.station_name') END AS station_name,
+    CASE WHEN json_type(raw, '$.rideable_type') = 'VARCHAR'
+         THEN json_extract_string(raw, '$.rideable_type') END AS rideable_type,
+    CASE WHEN json_type(raw, '$.member_casual') = 'VARCHAR'
+         THEN json_extract_string(raw, '$.member_casual') END AS member_casual,
+    json_extract_string(raw, '$.timestamp') AS "timestamp"
+  FROM (SELECT * FROM checked WHERE ok)
+  WHERE json_type(raw) = 'OBJECT'
+    AND coalesce(json_type(raw, '$.ride_id') = 'VARCHAR' AND json_extract_string(raw, '$.ride_id') <> '', false)
+    AND coalesce(json_type(raw, '$.event_type') = 'VARCHAR' AND json_extract_string(raw, '$.event_type') <> '', false)
+    AND coalesce(json_type(raw, '$.station_id') = 'VARCHAR' AND json_extract_string(raw, '$.station_id') <> '', false)
+    AND coalesce(json_type(raw, '$.timestamp') = 'VARCHAR' AND json_extract_string(raw, '$.timestamp') <> '', false)
+)
+"""
