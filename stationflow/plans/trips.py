@@ -19,6 +19,74 @@ from stationflow.operators.pairing import (
     unmatched_halves,
 )
 from stationflow.plans.inputs import halves, timed_trips, trips
+from stationflow.sources.event_log import VALID_EVENTS_SQL
+
+# Reference statement of the paired trips (DuckDB): the one-slot rule as a
+# recursive fold over each ride's halves in arrival order.
+PAIRED_TRIPS_CTE = VALID_EVENTS_SQL + """,
+halves AS (
+  SELECT ride_id, event_type, station_id, "timestamp",
+         row_number() OVER (PARTITION BY ride_id ORDER BY log_time, "partition", "offset") AS k
+  FROM valid WHERE event_type IN ('trip_start', 'trip_end')
+),
+fold AS (
+  SELECT ride_id, k, event_type AS slot_type, station_id AS slot_station, "timestamp" AS slot_ts,
+         CAST(NULL AS VARCHAR) AS in_type, CAST(NULL AS VARCHAR) AS in_station, CAST(NULL AS VARCHAR) AS in_ts,
+         CAST(NULL AS VARCHAR) AS out_type, CAST(NULL AS VARCHAR) AS out_station, CAST(NULL AS VARCHAR) AS out_ts
+  FROM halves WHERE k = 1
+  UNION ALL
+  SELECT h.ride_id, h.k,
+         CASE WHEN f.slot_type IS NULL THEN h.event_type WHEN f.slot_type = h.event_type THEN f.slot_type END,
+         CASE WHEN f.slot_type IS NULL THEN h.station_id WHEN f.slot_type = h.event_type THEN f.slot_station END,
+         CASE WHEN f.slot_type IS NULL THEN h."timestamp" WHEN f.slot_type = h.event_type THEN f.slot_ts END,
+         h.event_type, h.station_id, h."timestamp",
+         f.slot_type, f.slot_station, f.slot_ts
+  FROM fold f JOIN halves h ON h.ride_id = f.ride_id AND h.k = f.k + 1
+),
+paired AS (
+  SELECT ride_id,
+         row_number() OVER (PARTITION BY ride_id ORDER BY k) AS trip_no,
+         CASE WHEN out_type = 'trip_start' THEN out_station ELSE in_station END AS start_station_id,
+         CASE WHEN out_type = 'trip_start' THEN in_station ELSE out_station END AS end_station_id,
+         CASE WHEN out_type = 'trip_start' THEN out_ts ELSE in_ts END AS started_at,
+         CASE WHEN out_type = 'trip_start' THEN in_ts ELSE out_ts END AS ended_at
+  FROM fold WHERE out_type IS NOT NULL AND out_type <> in_type
+),
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match(started_at, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?(Z|[+-]\\d{2}:?\\d{2})?')
+                  AND regexp_full_match(ended_at, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?(Z|[+-]\\d{2}:?\\d{2})?')
+             THEN CAST(trunc((epoch_us(TRY_CAST(ended_at AS TIMESTAMPTZ))
+                             - epoch_us(TRY_CAST(started_at AS TIMESTAMPTZ))) / 1000000) AS BIGINT) END
+           AS duration_seconds
+  FROM paired
+)
+"""
+
+PAIRED_TRIPS_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """
+SELECT ride_id, trip_no, start_station_id, end_station_id, started_at, ended_at, duration_seconds FROM timed
+"""
+
+TRIP_STATS_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """,
+legs AS (
+  SELECT start_station_id AS station_id, 'depart' AS role, duration_seconds FROM timed
+  WHERE duration_seconds IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, 'arrive', duration_seconds FROM timed WHERE duration_seconds IS NOT NULL
+),
+agg AS (
+  SELECT station_id,
+         SUM(CASE WHEN role = 'depart' THEN duration_seconds END) AS ds,
+         COUNT(*) FILTER (WHERE role = 'depart') AS dc,
+         SUM(CASE WHEN role = 'arrive' THEN duration_seconds END) AS asum,
+         COUNT(*) FILTER (WHERE role = 'arrive') AS ac
+  FROM legs GROUP BY station_id
+)
+SELECT station_id,
+       CASE WHEN dc > 0 THEN CAST(printf('%.2f', CAST(ds AS DOUBLE) / dc) AS DOUBLE) END AS avg_departure_seconds,
+       CASE WHEN ac > 0 THEN CAST(printf('%.2f', CAST(asum AS DOUBLE) / ac) AS DOUBLE) END AS avg_arrival_seconds,
+       dc AS departure_trips, ac AS arrival_trips
+FROM agg
+"""
 
 
 def paired_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

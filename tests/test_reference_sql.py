@@ -9,7 +9,7 @@ from datetime import timezone
 import duckdb
 import pytest
 
-from stationflow.plans import log_reports, stations, store
+from stationflow.plans import log_reports, stations, store, trips
 
 CASES = [
     (stations.bike_balance, stations.BIKE_BALANCE_SQL),
@@ -19,6 +19,8 @@ CASES = [
     (log_reports.decoded_events, log_reports.DECODED_EVENTS_SQL),
     (log_reports.offset_gap_report, log_reports.OFFSET_GAP_REPORT_SQL),
     (store.activity_ranking_upsert, store.ACTIVITY_RANKING_UPSERT_SQL),
+    (trips.paired_trips, trips.PAIRED_TRIPS_SQL),
+    (trips.trip_stats, trips.TRIP_STATS_SQL),
 ]
 TABLES = ("event_log", "view_updates", "activity_ranking")
 
