@@ -68,17 +68,30 @@ def station_activity_sessions(spark: SparkSession, tables_dir: str, idle_minutes
     ``idle_minutes`` apart; a session ends ``idle_minutes`` after its last
     event.
 
-    Spark's session windows split when the gap reaches the window's gap, so
-    the gap is one microsecond longer: a gap of exactly ``idle_minutes``
-    stays in the session, as event times have microsecond precision.
+    Sessions are found in two steps so a busy station never sits in one
+    task: first within each (station, hour) chunk with Spark's session
+    windows, then the chunk sessions of a station -- at most a few per hour
+    -- are chained in time order, starting a new session where a chunk
+    session begins more than ``idle_minutes`` after the previous one ended.
+    Session windows split when the gap reaches the window's gap, so the gap
+    is one microsecond longer: a gap of exactly ``idle_minutes`` stays in
+    the session, as event times have microsecond precision.
     """
-    ev = timed_events(spark, tables_dir)
-    gap = f"{idle_minutes * 60 * 1_000_000 + 1} microseconds"
-    s = (ev.groupBy("station_id", F.session_window("t", gap).alias("s"))
-         .agg(F.count(F.lit(1)).alias("events"), F.max("t").alias("last")))
-    return s.select("station_id", F.col("s.start").alias("session_start"),
+    gap_micros = idle_minutes * 60 * 1_000_000
+    ev = timed_events(spark, tables_dir).withColumn("_chunk", hour_chunk("t"))
+    local = (ev.groupBy("station_id", "_chunk", F.session_window("t", f"{gap_micros + 1} microseconds").alias("s"))
+             .agg(F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("station_id").orderBy("first", "last")
+    prev_last = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = local.withColumn(
+        "_new", F.coalesce((F.unix_micros("first") - F.unix_micros(prev_last)) > F.lit(gap_micros), F.lit(True)))
+    numbered = starts.withColumn("_session", F.sum(F.col("_new").cast("long")).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    s = numbered.groupBy("station_id", "_session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("last"), F.sum("n").alias("events"))
+    return s.select("station_id", "session_start",
                     (F.col("last") + F.expr(f"INTERVAL {idle_minutes} MINUTES")).alias("session_end"),
-                    "events")
+                    F.col("events").cast("long").alias("events"))
 
 
 def hourly_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,3 +100,22 @@ def test_running_totals_match_cumulative_sums(spark, odd_dir):
     assert len(merged) == len(ev)
     assert (merged["balance"] == merged["balance_got"]).all()
     assert (merged["event_count"] == merged["event_count_got"]).all()
+
+
+def test_sessions_match_sequential_split(spark, odd_dir):
+    import pandas as pd
+    from stationflow.plans import timeseries
+
+    got = sorted(tuple(r) for r in timeseries.station_activity_sessions(spark, odd_dir).collect())
+    ev = timeseries.timed_events(spark, odd_dir).select("station_id", "t").toPandas().sort_values(["station_id", "t"])
+    want = []
+    for sid, g in ev.groupby("station_id"):
+        ts = list(g.t)
+        start, last, n = ts[0], ts[0], 1
+        for x in ts[1:]:
+            if (x - last).total_seconds() > 1800:
+                want.append((sid, start, last + pd.Timedelta(minutes=30), n))
+                start, n = x, 0
+            last, n = x, n + 1
+        want.append((sid, start, last + pd.Timedelta(minutes=30), n))
+    assert got == sorted((s, a.to_pydatetime(), b.to_pydatetime(), n) for s, a, b, n in want)
