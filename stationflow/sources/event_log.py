@@ -124,7 +124,7 @@ def _parsed(log: DataFrame) -> DataFrame:
             .drop("_schema"))
 
 
-def _verdict() -> tuple[Column, Column]:
+def _validity() -> tuple[Column, Column]:
     """``reason`` and ``field`` expressions over the columns of :func:`_parsed`."""
     single = F.col("json").isNotNull() & _single_value_check(F.col("raw"))
     is_object = F.col("top").isNotNull()
@@ -144,14 +144,14 @@ def _event_struct() -> Column:
 
 
 def classify(log: DataFrame) -> DataFrame:
-    """Decode every row of ``log`` and attach its verdict.
+    """Decode every row of ``log`` and attach its validity.
 
     Adds ``raw`` (the value as text when it is UTF-8), the parsed ``json``
     VARIANT, ``reason`` (null when valid, else ``not_json``, ``not_object``
     or ``missing_field``) and ``field`` (for ``missing_field``, the first
     required field that is not a non-empty string).
     """
-    reason, first_bad = _verdict()
+    reason, first_bad = _validity()
     return (_parsed(log).withColumn("reason", reason)
             .withColumn("field", F.when(F.col("reason") == "missing_field", first_bad)))
 
@@ -164,8 +164,8 @@ def decode_events(log: DataFrame, distinct: bool = True) -> DataFrame:
     strings). The value is parsed twice, both times by the JVM: into a
     VARIANT, whose schema gives object-ness and the member types, and with
     the fixed seven-field text schema for the values. Invalid records are
-    dropped by a generator that emits the event only when the verdict is
-    clean, so no check is evaluated twice. With ``distinct`` (the default)
+    dropped by a generator that emits the event only when the record is
+    valid, so no check is evaluated twice. With ``distinct`` (the default)
     repeated rows of one ``(partition, offset)`` -- whole-record copies --
     collapse to one; that happens after decoding and projection, so only
     small decoded rows are shuffled, and the aggregation is partial, so a

@@ -75,7 +75,7 @@ def check_headers(hdr: DataFrame, required=USED_FIELDS) -> None:
     """Fail, naming the file and column, when a header lacks a used field.
 
     Aggregates to one row per missing (file, column) pair at most, so only
-    problems reach the driver.
+    problems reach the Spark driver.
     """
     missing = hdr.select("file_name", F.explode(F.array(*[
         F.when(F.array_position("header", f) == 0, F.lit(f)) for f in required])).alias("column")

@@ -66,7 +66,7 @@ CASES = [
 ]
 
 
-def test_verdicts(spark):
+def test_validity_reasons(spark):
     log = _log(spark, [c[0] for c in CASES])
     got = {r.offset: (r.reason, r.field) for r in classify(log).select("offset", "reason", "field").collect()}
     for i, (_, reason, field) in enumerate(CASES):
@@ -91,7 +91,7 @@ def test_repeated_records_collapse(spark):
     assert quarantine(_log(spark, ["42"]).unionByName(_log(spark, ["42"]))).count() == 1
 
 
-def _python_verdict(raw):
+def _python_reason(raw):
     if raw is None:
         return "not_json"
     try:
@@ -110,7 +110,7 @@ def test_odd_table_against_python_json(spark, odd_dir):
     log = table(spark, odd_dir, "event_log")
     got = classify(log).select("partition", "offset", "reason").toPandas().drop_duplicates()
     raw = pd.read_parquet(os.path.join(odd_dir, "event_log.parquet"))
-    raw["want"] = raw["value"].map(_python_verdict)
+    raw["want"] = raw["value"].map(_python_reason)
     want = raw[["partition", "offset", "want"]].drop_duplicates()
     merged = want.merge(got, on=["partition", "offset"])
     assert len(merged) == len(want)
