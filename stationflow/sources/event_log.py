@@ -40,10 +40,6 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _count(text: Column, ch: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
-
-
 def _single_value_check(text: Column) -> Column:
     """True when ``text`` holds nothing but one JSON value and white space.
 
