@@ -19,9 +19,13 @@ def spread_log(log: DataFrame) -> DataFrame:
     also places copies of a record together, so collapsing them later needs
     no second shuffle.
     """
-    spark = log.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() < cores:
+    try:
+        cores = log.sparkSession.sparkContext.defaultParallelism
+        splits = log.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local Spark context (Spark Connect) keep the scan as it is.
+        return log
+    if splits < cores:
         return log.repartition(cores, "partition", "offset")
     return log
 

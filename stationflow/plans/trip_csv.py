@@ -28,8 +28,13 @@ DEFAULT_LOG_PARTITIONS = 3
 def spread_lines(lines: DataFrame) -> DataFrame:
     """Spread a line table stored in fewer splits than the cluster has cores,
     so parsing runs on every core; a large table is left as it is."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local Spark context (Spark Connect) keep the scan as it is.
+        return lines
+    if splits < cores:
         return lines.repartition(cores, "file_name", "line_no")
     return lines
 

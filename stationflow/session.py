@@ -57,7 +57,10 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -68,16 +71,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     because executors on other hosts cannot see a machine-local path.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="stationflow-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    try:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        # Without a local Spark context the setting above is all there is.
+        pass
     return root.rstrip("/")
 
 
