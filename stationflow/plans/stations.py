@@ -32,6 +32,15 @@ SELECT station_id, COUNT(*) AS event_count FROM valid GROUP BY station_id
 ORDER BY event_count DESC, encode(station_id) DESC LIMIT 1
 """
 
+STATION_NAME_DIRECTORY_SQL = "WITH " + VALID_EVENTS_SQL + """
+SELECT station_id,
+       arg_max(station_name, "offset" * 1000000 + "partition")
+         FILTER (WHERE coalesce(station_name, '') <> '') AS station_name,
+       COUNT(DISTINCT station_name) FILTER (WHERE coalesce(station_name, '') <> '') AS distinct_names,
+       COUNT(*) AS events
+FROM valid GROUP BY station_id
+"""
+
 EVENT_TYPE_MIX_SQL = "WITH " + VALID_EVENTS_SQL + """
 SELECT station_id, event_type, COUNT(*) AS events FROM valid GROUP BY station_id, event_type
 """

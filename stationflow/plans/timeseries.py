@@ -18,6 +18,35 @@ from stationflow.functions.times import parse_event_time
 from stationflow.operators.running import hour_chunk, running_totals
 from stationflow.operators.station_state import END, START, balance_delta
 from stationflow.plans.inputs import valid_events
+from stationflow.sources.event_log import VALID_EVENTS_SQL
+
+# Reference statements (DuckDB, over the tables as views of the same names).
+_TIMED_EVENTS_SQL = VALID_EVENTS_SQL + """,
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match("timestamp",
+                   '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?(Z|[+-]\\d{2}:?\\d{2})?')
+            THEN TRY_CAST("timestamp" AS TIMESTAMPTZ) END AS t
+  FROM valid
+)
+"""
+
+HOURLY_STATION_ACTIVITY_SQL = "WITH " + _TIMED_EVENTS_SQL + """
+SELECT station_id, date_trunc('hour', t) AS window_start,
+       COUNT(*) FILTER (WHERE event_type = 'trip_start') AS starts,
+       COUNT(*) FILTER (WHERE event_type = 'trip_end') AS ends,
+       COUNT(*) FILTER (WHERE event_type NOT IN ('trip_start', 'trip_end')) AS others,
+       COUNT(*) AS total
+FROM timed WHERE t IS NOT NULL GROUP BY station_id, date_trunc('hour', t)
+"""
+
+HOURLY_NET_FLOW_SQL = "WITH " + _TIMED_EVENTS_SQL + """
+SELECT station_id, date_trunc('hour', t) AS hour_start,
+       COUNT(*) FILTER (WHERE event_type = 'trip_start') AS departures,
+       COUNT(*) FILTER (WHERE event_type = 'trip_end') AS arrivals,
+       COUNT(*) FILTER (WHERE event_type = 'trip_end') - COUNT(*) FILTER (WHERE event_type = 'trip_start') AS net
+FROM timed WHERE t IS NOT NULL AND event_type IN ('trip_start', 'trip_end')
+GROUP BY station_id, date_trunc('hour', t)
+"""
 
 # The month the trip data covers: April 2026, UTC.
 MONTH_START = datetime(2026, 4, 1, tzinfo=timezone.utc)

@@ -66,6 +66,36 @@ PAIRED_TRIPS_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """
 SELECT ride_id, trip_no, start_station_id, end_station_id, started_at, ended_at, duration_seconds FROM timed
 """
 
+OD_ROUTE_COUNTS_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """
+SELECT start_station_id, end_station_id, COUNT(*) AS trips, CAST(SUM(duration_seconds) AS BIGINT) AS total_seconds,
+       CAST(SUM(duration_seconds) AS DOUBLE) / COUNT(*) AS mean_seconds
+FROM timed WHERE duration_seconds IS NOT NULL GROUP BY start_station_id, end_station_id
+"""
+
+ROUND_TRIP_SHARE_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """
+SELECT start_station_id AS station_id, COUNT(*) AS trips,
+       COUNT(*) FILTER (WHERE end_station_id = start_station_id) AS round_trips,
+       CAST(COUNT(*) FILTER (WHERE end_station_id = start_station_id) AS DOUBLE) / COUNT(*) AS share
+FROM timed WHERE duration_seconds IS NOT NULL GROUP BY start_station_id
+"""
+
+DURATION_HISTOGRAM_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """,
+buckets(bucket, lo, hi) AS (VALUES ('negative', NULL, 0), ('0-5m', 0, 300), ('5-10m', 300, 600),
+  ('10-15m', 600, 900), ('15-30m', 900, 1800), ('30-60m', 1800, 3600), ('1-24h', 3600, 86400),
+  ('over-24h', 86400, NULL))
+SELECT b.bucket, COUNT(t.duration_seconds) AS trips
+FROM buckets b LEFT JOIN timed t
+  ON t.duration_seconds IS NOT NULL AND (b.lo IS NULL OR t.duration_seconds >= b.lo)
+  AND (b.hi IS NULL OR t.duration_seconds < b.hi)
+GROUP BY b.bucket
+"""
+
+SUSPICIOUS_TRIPS_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """
+SELECT ride_id, trip_no, start_station_id, end_station_id, duration_seconds,
+       CASE WHEN duration_seconds <= 0 THEN 'non_positive' ELSE 'over_day' END AS flag
+FROM timed WHERE duration_seconds <= 0 OR duration_seconds >= 86400
+"""
+
 TRIP_STATS_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """,
 legs AS (
   SELECT start_station_id AS station_id, 'depart' AS role, duration_seconds FROM timed

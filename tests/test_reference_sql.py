@@ -9,7 +9,7 @@ from datetime import timezone
 import duckdb
 import pytest
 
-from stationflow.plans import log_reports, stations, store, trips
+from stationflow.plans import log_reports, stations, store, timeseries, trips
 
 CASES = [
     (stations.bike_balance, stations.BIKE_BALANCE_SQL),
@@ -21,6 +21,13 @@ CASES = [
     (store.activity_ranking_upsert, store.ACTIVITY_RANKING_UPSERT_SQL),
     (trips.paired_trips, trips.PAIRED_TRIPS_SQL),
     (trips.trip_stats, trips.TRIP_STATS_SQL),
+    (trips.od_route_counts, trips.OD_ROUTE_COUNTS_SQL),
+    (trips.round_trip_share, trips.ROUND_TRIP_SHARE_SQL),
+    (trips.duration_histogram, trips.DURATION_HISTOGRAM_SQL),
+    (trips.suspicious_trips, trips.SUSPICIOUS_TRIPS_SQL),
+    (stations.station_name_directory, stations.STATION_NAME_DIRECTORY_SQL),
+    (timeseries.hourly_station_activity, timeseries.HOURLY_STATION_ACTIVITY_SQL),
+    (timeseries.hourly_net_flow, timeseries.HOURLY_NET_FLOW_SQL),
 ]
 TABLES = ("event_log", "view_updates", "activity_ranking")
 
