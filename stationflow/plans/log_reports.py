@@ -23,6 +23,28 @@ SELECT "partition", "offset", log_time, ride_id, event_type, station_id, station
        member_casual, "timestamp" FROM valid
 """
 
+LOG_DELIVERY_LAG_SQL = "WITH " + VALID_EVENTS_SQL + """,
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match("timestamp",
+                   '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?(Z|[+-]\\d{2}:?\\d{2})?')
+            THEN TRY_CAST("timestamp" AS TIMESTAMPTZ) END AS t
+  FROM valid
+),
+lags AS (SELECT CAST(t AS DATE) AS event_date, (epoch_us(log_time) - epoch_us(t)) / 1e6 AS lag
+         FROM timed WHERE t IS NOT NULL)
+SELECT event_date, COUNT(*) AS events, AVG(lag) AS mean_lag_seconds, MAX(lag) AS max_lag_seconds,
+       COUNT(*) FILTER (WHERE lag > 3600) AS late_1h, COUNT(*) FILTER (WHERE lag > 86400) AS late_24h
+FROM lags GROUP BY event_date
+"""
+
+KEY_SKEW_REPORT_SQL = """
+WITH records AS (SELECT DISTINCT ON ("partition", "offset") key FROM event_log),
+counts AS (SELECT decode(key) AS key, COUNT(*) AS records FROM records GROUP BY decode(key))
+SELECT CAST(row_number() OVER (ORDER BY records DESC, key ASC NULLS LAST) AS INTEGER) AS rank, key, records,
+       records / SUM(records) OVER () AS share
+FROM counts QUALIFY rank <= 20
+"""
+
 OFFSET_GAP_REPORT_SQL = """
 WITH records AS (
   SELECT "partition", "offset", COUNT(*) AS n, MIN("timestamp") AS t0, MAX("timestamp") AS t1

@@ -41,6 +41,28 @@ SELECT station_id,
 FROM valid GROUP BY station_id
 """
 
+BUSIEST_STATIONS_TOP10_SQL = "WITH " + VALID_EVENTS_SQL + """,
+counts AS (SELECT station_id, COUNT(*) AS event_count FROM valid GROUP BY station_id)
+SELECT CAST(row_number() OVER (ORDER BY event_count DESC, encode(station_id) DESC) AS INTEGER) AS rank,
+       station_id, event_count
+FROM counts QUALIFY rank <= 10
+"""
+
+BALANCE_EXTREMES_SQL = "WITH " + VALID_EVENTS_SQL + """,
+bal AS (
+  SELECT station_id,
+         CAST(SUM(CASE event_type WHEN 'trip_end' THEN 1 WHEN 'trip_start' THEN -1 ELSE 0 END) AS BIGINT) AS balance
+  FROM valid GROUP BY station_id
+)
+SELECT * FROM (
+  SELECT 'deficit' AS side, CAST(row_number() OVER (ORDER BY balance, encode(station_id)) AS INTEGER) AS rank,
+         station_id, balance FROM bal QUALIFY rank <= 10)
+UNION ALL
+SELECT * FROM (
+  SELECT 'surplus', CAST(row_number() OVER (ORDER BY balance DESC, encode(station_id)) AS INTEGER) AS rank,
+         station_id, balance FROM bal QUALIFY rank <= 10)
+"""
+
 EVENT_TYPE_MIX_SQL = "WITH " + VALID_EVENTS_SQL + """
 SELECT station_id, event_type, COUNT(*) AS events FROM valid GROUP BY station_id, event_type
 """

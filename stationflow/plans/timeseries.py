@@ -39,6 +39,13 @@ SELECT station_id, date_trunc('hour', t) AS window_start,
 FROM timed WHERE t IS NOT NULL GROUP BY station_id, date_trunc('hour', t)
 """
 
+HOURLY_DEPARTURE_PROFILE_SQL = "WITH " + _TIMED_EVENTS_SQL + """
+SELECT station_id, CAST(hour(t) AS INTEGER) AS hour_of_day, COUNT(*) AS departures, COUNT(*) / 30.0 AS avg_per_day
+FROM timed
+WHERE event_type = 'trip_start' AND t >= TIMESTAMPTZ '2026-04-01 00:00:00+00' AND t < TIMESTAMPTZ '2026-05-01 00:00:00+00'
+GROUP BY station_id, hour(t)
+"""
+
 HOURLY_NET_FLOW_SQL = "WITH " + _TIMED_EVENTS_SQL + """
 SELECT station_id, date_trunc('hour', t) AS hour_start,
        COUNT(*) FILTER (WHERE event_type = 'trip_start') AS departures,

@@ -96,6 +96,40 @@ SELECT ride_id, trip_no, start_station_id, end_station_id, duration_seconds,
 FROM timed WHERE duration_seconds <= 0 OR duration_seconds >= 86400
 """
 
+TOP_ROUTES_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """,
+routes AS (SELECT start_station_id, end_station_id, COUNT(*) AS trips FROM timed
+           WHERE duration_seconds IS NOT NULL GROUP BY start_station_id, end_station_id)
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, encode(start_station_id), encode(end_station_id)) AS INTEGER)
+         AS rank, start_station_id, end_station_id, trips
+FROM routes QUALIFY rank <= 20
+"""
+
+TRIP_LEGS_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """
+SELECT ride_id, trip_no, 'depart' AS role, start_station_id AS station_id, duration_seconds FROM timed
+WHERE duration_seconds IS NOT NULL
+UNION ALL
+SELECT ride_id, trip_no, 'arrive', end_station_id, duration_seconds FROM timed WHERE duration_seconds IS NOT NULL
+"""
+
+RIDE_HALF_JOIN_SQL = "WITH " + VALID_EVENTS_SQL + """,
+starts AS (SELECT * FROM valid WHERE event_type = 'trip_start'),
+ends AS (SELECT * FROM valid WHERE event_type = 'trip_end'),
+shaped AS (
+  SELECT s.ride_id, s."partition" AS start_partition, s."offset" AS start_offset,
+         e."partition" AS end_partition, e."offset" AS end_offset,
+         s.station_id AS start_station_id, e.station_id AS end_station_id,
+         s."timestamp" AS started_at, e."timestamp" AS ended_at
+  FROM starts s JOIN ends e ON s.ride_id = e.ride_id
+)
+SELECT ride_id, start_partition, start_offset, end_partition, end_offset, start_station_id, end_station_id,
+       CASE WHEN regexp_full_match(started_at, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?(Z|[+-]\\d{2}:?\\d{2})?')
+             AND regexp_full_match(ended_at, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?(Z|[+-]\\d{2}:?\\d{2})?')
+            THEN CAST(trunc((epoch_us(TRY_CAST(ended_at AS TIMESTAMPTZ))
+                             - epoch_us(TRY_CAST(started_at AS TIMESTAMPTZ))) / 1000000) AS BIGINT) END
+         AS duration_seconds
+FROM shaped
+"""
+
 TRIP_STATS_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """,
 legs AS (
   SELECT start_station_id AS station_id, 'depart' AS role, duration_seconds FROM timed

@@ -28,6 +28,14 @@ CASES = [
     (stations.station_name_directory, stations.STATION_NAME_DIRECTORY_SQL),
     (timeseries.hourly_station_activity, timeseries.HOURLY_STATION_ACTIVITY_SQL),
     (timeseries.hourly_net_flow, timeseries.HOURLY_NET_FLOW_SQL),
+    (timeseries.hourly_departure_profile, timeseries.HOURLY_DEPARTURE_PROFILE_SQL),
+    (stations.busiest_stations_top10, stations.BUSIEST_STATIONS_TOP10_SQL),
+    (stations.balance_extremes, stations.BALANCE_EXTREMES_SQL),
+    (trips.top_routes, trips.TOP_ROUTES_SQL),
+    (trips.trip_legs, trips.TRIP_LEGS_SQL),
+    (trips.ride_half_join, trips.RIDE_HALF_JOIN_SQL),
+    (log_reports.log_delivery_lag, log_reports.LOG_DELIVERY_LAG_SQL),
+    (log_reports.key_skew_report, log_reports.KEY_SKEW_REPORT_SQL),
 ]
 TABLES = ("event_log", "view_updates", "activity_ranking")
 
