@@ -25,22 +25,27 @@ from stationflow.sources.event_log import VALID_EVENTS_SQL
 # recursive fold over each ride's halves in arrival order.
 PAIRED_TRIPS_CTE = VALID_EVENTS_SQL + """,
 halves AS (
-  SELECT ride_id, event_type, station_id, "timestamp",
+  SELECT ride_id, event_type, station_id, "timestamp", rideable_type, member_casual,
          row_number() OVER (PARTITION BY ride_id ORDER BY log_time, "partition", "offset") AS k
   FROM valid WHERE event_type IN ('trip_start', 'trip_end')
 ),
 fold AS (
   SELECT ride_id, k, event_type AS slot_type, station_id AS slot_station, "timestamp" AS slot_ts,
+         rideable_type AS slot_bike, member_casual AS slot_rider,
          CAST(NULL AS VARCHAR) AS in_type, CAST(NULL AS VARCHAR) AS in_station, CAST(NULL AS VARCHAR) AS in_ts,
-         CAST(NULL AS VARCHAR) AS out_type, CAST(NULL AS VARCHAR) AS out_station, CAST(NULL AS VARCHAR) AS out_ts
+         CAST(NULL AS VARCHAR) AS in_bike, CAST(NULL AS VARCHAR) AS in_rider,
+         CAST(NULL AS VARCHAR) AS out_type, CAST(NULL AS VARCHAR) AS out_station, CAST(NULL AS VARCHAR) AS out_ts,
+         CAST(NULL AS VARCHAR) AS out_bike, CAST(NULL AS VARCHAR) AS out_rider
   FROM halves WHERE k = 1
   UNION ALL
   SELECT h.ride_id, h.k,
          CASE WHEN f.slot_type IS NULL THEN h.event_type WHEN f.slot_type = h.event_type THEN f.slot_type END,
          CASE WHEN f.slot_type IS NULL THEN h.station_id WHEN f.slot_type = h.event_type THEN f.slot_station END,
          CASE WHEN f.slot_type IS NULL THEN h."timestamp" WHEN f.slot_type = h.event_type THEN f.slot_ts END,
-         h.event_type, h.station_id, h."timestamp",
-         f.slot_type, f.slot_station, f.slot_ts
+         CASE WHEN f.slot_type IS NULL THEN h.rideable_type WHEN f.slot_type = h.event_type THEN f.slot_bike END,
+         CASE WHEN f.slot_type IS NULL THEN h.member_casual WHEN f.slot_type = h.event_type THEN f.slot_rider END,
+         h.event_type, h.station_id, h."timestamp", h.rideable_type, h.member_casual,
+         f.slot_type, f.slot_station, f.slot_ts, f.slot_bike, f.slot_rider
   FROM fold f JOIN halves h ON h.ride_id = f.ride_id AND h.k = f.k + 1
 ),
 paired AS (
@@ -49,7 +54,9 @@ paired AS (
          CASE WHEN out_type = 'trip_start' THEN out_station ELSE in_station END AS start_station_id,
          CASE WHEN out_type = 'trip_start' THEN in_station ELSE out_station END AS end_station_id,
          CASE WHEN out_type = 'trip_start' THEN out_ts ELSE in_ts END AS started_at,
-         CASE WHEN out_type = 'trip_start' THEN in_ts ELSE out_ts END AS ended_at
+         CASE WHEN out_type = 'trip_start' THEN in_ts ELSE out_ts END AS ended_at,
+         CASE WHEN out_type = 'trip_start' THEN out_bike ELSE in_bike END AS bike,
+         CASE WHEN out_type = 'trip_start' THEN out_rider ELSE in_rider END AS rider
   FROM fold WHERE out_type IS NOT NULL AND out_type <> in_type
 ),
 timed AS (
@@ -130,6 +137,51 @@ SELECT ride_id, start_partition, start_offset, end_partition, end_offset, start_
 FROM shaped
 """
 
+DAILY_TRIP_SUMMARY_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """
+SELECT CAST(TRY_CAST(started_at AS TIMESTAMPTZ) AS DATE) AS day, bike, rider, COUNT(*) AS trips,
+       CAST(SUM(duration_seconds) AS BIGINT) AS total_seconds,
+       CAST(SUM(duration_seconds) AS DOUBLE) / COUNT(*) AS mean_seconds
+FROM timed WHERE duration_seconds IS NOT NULL GROUP BY ALL
+"""
+
+TRIP_STATS_BY_BIKE_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """,
+legs AS (
+  SELECT start_station_id AS station_id, 'depart' AS role, bike, duration_seconds FROM timed
+  WHERE duration_seconds IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, 'arrive', bike, duration_seconds FROM timed WHERE duration_seconds IS NOT NULL
+)
+SELECT station_id, role, bike, COUNT(*) AS trips,
+       CAST(printf('%.2f', CAST(SUM(duration_seconds) AS DOUBLE) / COUNT(*)) AS DOUBLE) AS avg_seconds
+FROM legs GROUP BY ALL
+"""
+
+TRIP_STATS_BY_RIDER_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """,
+legs AS (
+  SELECT start_station_id AS station_id, 'depart' AS role, rider, duration_seconds FROM timed
+  WHERE duration_seconds IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, 'arrive', rider, duration_seconds FROM timed WHERE duration_seconds IS NOT NULL
+)
+SELECT station_id, role, rider, COUNT(*) AS trips,
+       CAST(printf('%.2f', CAST(SUM(duration_seconds) AS DOUBLE) / COUNT(*)) AS DOUBLE) AS avg_seconds
+FROM legs GROUP BY ALL
+"""
+
+STATION_DURATION_PERCENTILES_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """,
+ranked AS (
+  SELECT start_station_id AS station_id, duration_seconds,
+         row_number() OVER (PARTITION BY start_station_id ORDER BY duration_seconds) AS pos,
+         COUNT(*) OVER (PARTITION BY start_station_id) AS n
+  FROM timed WHERE duration_seconds IS NOT NULL
+)
+SELECT station_id, MAX(n) AS trips,
+       MAX(duration_seconds) FILTER (WHERE pos = CAST(ceil(0.5 * n) AS BIGINT)) AS p50_seconds,
+       MAX(duration_seconds) FILTER (WHERE pos = CAST(ceil(0.9 * n) AS BIGINT)) AS p90_seconds,
+       MIN(duration_seconds) AS min_seconds, MAX(duration_seconds) AS max_seconds
+FROM ranked GROUP BY station_id
+"""
+
 TRIP_STATS_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """,
 legs AS (
   SELECT start_station_id AS station_id, 'depart' AS role, duration_seconds FROM timed

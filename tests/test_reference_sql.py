@@ -36,6 +36,10 @@ CASES = [
     (trips.ride_half_join, trips.RIDE_HALF_JOIN_SQL),
     (log_reports.log_delivery_lag, log_reports.LOG_DELIVERY_LAG_SQL),
     (log_reports.key_skew_report, log_reports.KEY_SKEW_REPORT_SQL),
+    (trips.daily_trip_summary, trips.DAILY_TRIP_SUMMARY_SQL),
+    (trips.trip_stats_by_bike, trips.TRIP_STATS_BY_BIKE_SQL),
+    (trips.trip_stats_by_rider, trips.TRIP_STATS_BY_RIDER_SQL),
+    (trips.station_duration_percentiles, trips.STATION_DURATION_PERCENTILES_SQL),
 ]
 TABLES = ("event_log", "view_updates", "activity_ranking")
 
