@@ -46,6 +46,34 @@ WHERE event_type = 'trip_start' AND t >= TIMESTAMPTZ '2026-04-01 00:00:00+00' AN
 GROUP BY station_id, hour(t)
 """
 
+SLIDING_STATION_ACTIVITY_SQL = "WITH " + _TIMED_EVENTS_SQL + """,
+windows AS (
+  SELECT station_id, event_type,
+         time_bucket(INTERVAL 15 MINUTES, t) - INTERVAL 15 MINUTES * k AS window_start
+  FROM timed, range(4) r(k) WHERE t IS NOT NULL
+)
+SELECT station_id, window_start, COUNT(*) AS events,
+       CAST(SUM(CASE event_type WHEN 'trip_end' THEN 1 WHEN 'trip_start' THEN -1 ELSE 0 END) AS BIGINT) AS net
+FROM windows GROUP BY station_id, window_start
+"""
+
+STATION_BALANCE_TIMELINE_SQL = "WITH " + _TIMED_EVENTS_SQL + """,
+daily AS (
+  SELECT station_id, CAST(t AS DATE) AS day, COUNT(*) AS events_day,
+         SUM(CASE event_type WHEN 'trip_end' THEN 1 WHEN 'trip_start' THEN -1 ELSE 0 END) AS delta
+  FROM timed WHERE t IS NOT NULL GROUP BY station_id, CAST(t AS DATE)
+),
+span AS (SELECT station_id, MIN(day) AS d0, MAX(day) AS d1 FROM daily GROUP BY station_id),
+days AS (
+  SELECT station_id, CAST(g.day AS DATE) AS day
+  FROM span, generate_series(CAST(d0 AS TIMESTAMP), CAST(d1 AS TIMESTAMP), INTERVAL 1 DAY) g(day)
+)
+SELECT d.station_id, d.day,
+       CAST(SUM(coalesce(x.delta, 0)) OVER (PARTITION BY d.station_id ORDER BY d.day) AS BIGINT) AS balance_end,
+       coalesce(x.events_day, 0) AS events_day
+FROM days d LEFT JOIN daily x ON x.station_id = d.station_id AND x.day = d.day
+"""
+
 HOURLY_NET_FLOW_SQL = "WITH " + _TIMED_EVENTS_SQL + """
 SELECT station_id, date_trunc('hour', t) AS hour_start,
        COUNT(*) FILTER (WHERE event_type = 'trip_start') AS departures,

@@ -40,6 +40,8 @@ CASES = [
     (trips.trip_stats_by_bike, trips.TRIP_STATS_BY_BIKE_SQL),
     (trips.trip_stats_by_rider, trips.TRIP_STATS_BY_RIDER_SQL),
     (trips.station_duration_percentiles, trips.STATION_DURATION_PERCENTILES_SQL),
+    (timeseries.sliding_station_activity, timeseries.SLIDING_STATION_ACTIVITY_SQL),
+    (timeseries.station_balance_timeline, timeseries.STATION_BALANCE_TIMELINE_SQL),
 ]
 TABLES = ("event_log", "view_updates", "activity_ranking")
 
