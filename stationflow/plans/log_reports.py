@@ -23,6 +23,29 @@ SELECT "partition", "offset", log_time, ride_id, event_type, station_id, station
        member_casual, "timestamp" FROM valid
 """
 
+EVENT_QUARANTINE_SQL = """
+WITH records AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp" AS log_time, value FROM event_log
+),
+texts AS (SELECT *, try(decode(value)) AS raw FROM records),
+checked AS (SELECT *, raw IS NOT NULL AND json_valid(raw) AS ok FROM texts),
+typed AS (
+  SELECT *,
+    CASE WHEN ok THEN json_type(raw) END AS top,
+    CASE WHEN ok AND json_type(raw) = 'OBJECT' THEN
+      CASE WHEN NOT coalesce(json_type(raw, '$.ride_id') = 'VARCHAR' AND json_extract_string(raw, '$.ride_id') <> '', false) THEN 'ride_id'
+           WHEN NOT coalesce(json_type(raw, '$.event_type') = 'VARCHAR' AND json_extract_string(raw, '$.event_type') <> '', false) THEN 'event_type'
+           WHEN NOT coalesce(json_type(raw, '$.station_id') = 'VARCHAR' AND json_extract_string(raw, '$.station_id') <> '', false) THEN 'station_id'
+           WHEN NOT coalesce(json_type(raw, '$.timestamp') = 'VARCHAR' AND json_extract_string(raw, '$.timestamp') <> '', false) THEN 'timestamp'
+      END END AS bad_field
+  FROM checked
+)
+SELECT "partition", "offset", log_time,
+       CASE WHEN NOT ok THEN 'not_json' WHEN top <> 'OBJECT' THEN 'not_object' ELSE 'missing_field' END AS reason,
+       bad_field AS field, raw
+FROM typed WHERE NOT ok OR top <> 'OBJECT' OR bad_field IS NOT NULL
+"""
+
 LOG_DELIVERY_LAG_SQL = "WITH " + VALID_EVENTS_SQL + """,
 timed AS (
   SELECT *, CASE WHEN regexp_full_match("timestamp",

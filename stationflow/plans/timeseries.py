@@ -74,6 +74,20 @@ SELECT d.station_id, d.day,
 FROM days d LEFT JOIN daily x ON x.station_id = d.station_id AND x.day = d.day
 """
 
+DAILY_REBALANCING_NEED_SQL = "WITH " + _TIMED_EVENTS_SQL + """,
+running AS (
+  SELECT station_id, CAST(t AS DATE) AS day,
+         SUM(CASE event_type WHEN 'trip_end' THEN 1 WHEN 'trip_start' THEN -1 ELSE 0 END)
+           OVER (PARTITION BY station_id, CAST(t AS DATE) ORDER BY t, "offset", "partition"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS r,
+         CASE event_type WHEN 'trip_end' THEN 1 WHEN 'trip_start' THEN -1 ELSE 0 END AS d
+  FROM timed WHERE t IS NOT NULL
+)
+SELECT station_id, day, CAST(least(MIN(r), 0) AS BIGINT) AS min_running,
+       CAST(greatest(MAX(r), 0) AS BIGINT) AS max_running, CAST(SUM(d) AS BIGINT) AS net
+FROM running GROUP BY station_id, day
+"""
+
 HOURLY_NET_FLOW_SQL = "WITH " + _TIMED_EVENTS_SQL + """
 SELECT station_id, date_trunc('hour', t) AS hour_start,
        COUNT(*) FILTER (WHERE event_type = 'trip_start') AS departures,

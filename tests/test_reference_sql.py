@@ -42,6 +42,8 @@ CASES = [
     (trips.station_duration_percentiles, trips.STATION_DURATION_PERCENTILES_SQL),
     (timeseries.sliding_station_activity, timeseries.SLIDING_STATION_ACTIVITY_SQL),
     (timeseries.station_balance_timeline, timeseries.STATION_BALANCE_TIMELINE_SQL),
+    (timeseries.daily_rebalancing_need, timeseries.DAILY_REBALANCING_NEED_SQL),
+    (log_reports.event_quarantine, log_reports.EVENT_QUARANTINE_SQL),
 ]
 TABLES = ("event_log", "view_updates", "activity_ranking")
 
