@@ -26,12 +26,15 @@ from stationflow.sources.event_log import VALID_EVENTS_SQL
 PAIRED_TRIPS_CTE = VALID_EVENTS_SQL + """,
 halves AS (
   SELECT ride_id, event_type, station_id, "timestamp", rideable_type, member_casual,
+         "partition" AS part, "offset" AS off, log_time AS lt,
          row_number() OVER (PARTITION BY ride_id ORDER BY log_time, "partition", "offset") AS k
   FROM valid WHERE event_type IN ('trip_start', 'trip_end')
 ),
 fold AS (
   SELECT ride_id, k, event_type AS slot_type, station_id AS slot_station, "timestamp" AS slot_ts,
          rideable_type AS slot_bike, member_casual AS slot_rider,
+         part AS slot_part, off AS slot_off, lt AS slot_lt,
+         CAST(NULL AS TIMESTAMPTZ) AS in_lt, CAST(NULL AS TIMESTAMPTZ) AS out_lt,
          CAST(NULL AS VARCHAR) AS in_type, CAST(NULL AS VARCHAR) AS in_station, CAST(NULL AS VARCHAR) AS in_ts,
          CAST(NULL AS VARCHAR) AS in_bike, CAST(NULL AS VARCHAR) AS in_rider,
          CAST(NULL AS VARCHAR) AS out_type, CAST(NULL AS VARCHAR) AS out_station, CAST(NULL AS VARCHAR) AS out_ts,
@@ -44,6 +47,10 @@ fold AS (
          CASE WHEN f.slot_type IS NULL THEN h."timestamp" WHEN f.slot_type = h.event_type THEN f.slot_ts END,
          CASE WHEN f.slot_type IS NULL THEN h.rideable_type WHEN f.slot_type = h.event_type THEN f.slot_bike END,
          CASE WHEN f.slot_type IS NULL THEN h.member_casual WHEN f.slot_type = h.event_type THEN f.slot_rider END,
+         CASE WHEN f.slot_type IS NULL THEN h.part WHEN f.slot_type = h.event_type THEN f.slot_part END,
+         CASE WHEN f.slot_type IS NULL THEN h.off WHEN f.slot_type = h.event_type THEN f.slot_off END,
+         CASE WHEN f.slot_type IS NULL THEN h.lt WHEN f.slot_type = h.event_type THEN f.slot_lt END,
+         h.lt, f.slot_lt,
          h.event_type, h.station_id, h."timestamp", h.rideable_type, h.member_casual,
          f.slot_type, f.slot_station, f.slot_ts, f.slot_bike, f.slot_rider
   FROM fold f JOIN halves h ON h.ride_id = f.ride_id AND h.k = f.k + 1
@@ -56,7 +63,8 @@ paired AS (
          CASE WHEN out_type = 'trip_start' THEN out_ts ELSE in_ts END AS started_at,
          CASE WHEN out_type = 'trip_start' THEN in_ts ELSE out_ts END AS ended_at,
          CASE WHEN out_type = 'trip_start' THEN out_bike ELSE in_bike END AS bike,
-         CASE WHEN out_type = 'trip_start' THEN out_rider ELSE in_rider END AS rider
+         CASE WHEN out_type = 'trip_start' THEN out_rider ELSE in_rider END AS rider,
+         out_type AS first_half, (epoch_us(in_lt) - epoch_us(out_lt)) / 1e6 AS lag_seconds
   FROM fold WHERE out_type IS NOT NULL AND out_type <> in_type
 ),
 timed AS (
@@ -182,6 +190,17 @@ SELECT station_id, MAX(n) AS trips,
 FROM ranked GROUP BY station_id
 """
 
+RIDE_COMPLETION_LAG_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """
+SELECT ride_id, trip_no, first_half, lag_seconds FROM timed
+"""
+
+UNMATCHED_RIDE_HALVES_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """
+SELECT ride_id, slot_part AS "partition", slot_off AS "offset", slot_type AS event_type,
+       slot_station AS station_id, slot_ts AS "timestamp"
+FROM (SELECT *, MAX(k) OVER (PARTITION BY ride_id) AS last_k FROM fold)
+WHERE k = last_k AND slot_type IS NOT NULL
+"""
+
 TRIP_STATS_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """,
 legs AS (
   SELECT start_station_id AS station_id, 'depart' AS role, duration_seconds FROM timed

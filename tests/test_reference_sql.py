@@ -44,6 +44,8 @@ CASES = [
     (timeseries.station_balance_timeline, timeseries.STATION_BALANCE_TIMELINE_SQL),
     (timeseries.daily_rebalancing_need, timeseries.DAILY_REBALANCING_NEED_SQL),
     (log_reports.event_quarantine, log_reports.EVENT_QUARANTINE_SQL),
+    (trips.ride_completion_lag, trips.RIDE_COMPLETION_LAG_SQL),
+    (trips.unmatched_ride_halves, trips.UNMATCHED_RIDE_HALVES_SQL),
 ]
 TABLES = ("event_log", "view_updates", "activity_ranking")
 
