@@ -22,8 +22,9 @@ from stationflow.plans.inputs import halves, timed_trips, trips
 from stationflow.sources.event_log import VALID_EVENTS_SQL
 
 # Reference statement of the paired trips (DuckDB): the one-slot rule as a
-# recursive fold over each ride's halves in arrival order.
-PAIRED_TRIPS_CTE = VALID_EVENTS_SQL + """,
+# recursive fold over each ride's halves in arrival order. With an expiry,
+# a stored half older than it (in log time) counts as an empty slot.
+_FOLD_TEMPLATE = """,
 halves AS (
   SELECT ride_id, event_type, station_id, "timestamp", rideable_type, member_casual,
          "partition" AS part, "offset" AS off, log_time AS lt,
@@ -42,18 +43,23 @@ fold AS (
   FROM halves WHERE k = 1
   UNION ALL
   SELECT h.ride_id, h.k,
-         CASE WHEN f.slot_type IS NULL THEN h.event_type WHEN f.slot_type = h.event_type THEN f.slot_type END,
-         CASE WHEN f.slot_type IS NULL THEN h.station_id WHEN f.slot_type = h.event_type THEN f.slot_station END,
-         CASE WHEN f.slot_type IS NULL THEN h."timestamp" WHEN f.slot_type = h.event_type THEN f.slot_ts END,
-         CASE WHEN f.slot_type IS NULL THEN h.rideable_type WHEN f.slot_type = h.event_type THEN f.slot_bike END,
-         CASE WHEN f.slot_type IS NULL THEN h.member_casual WHEN f.slot_type = h.event_type THEN f.slot_rider END,
-         CASE WHEN f.slot_type IS NULL THEN h.part WHEN f.slot_type = h.event_type THEN f.slot_part END,
-         CASE WHEN f.slot_type IS NULL THEN h.off WHEN f.slot_type = h.event_type THEN f.slot_off END,
-         CASE WHEN f.slot_type IS NULL THEN h.lt WHEN f.slot_type = h.event_type THEN f.slot_lt END,
-         h.lt, f.slot_lt,
+         CASE WHEN f.slot_type IS NULL OR f.gone THEN h.event_type WHEN f.slot_type = h.event_type THEN f.slot_type END,
+         CASE WHEN f.slot_type IS NULL OR f.gone THEN h.station_id WHEN f.slot_type = h.event_type THEN f.slot_station END,
+         CASE WHEN f.slot_type IS NULL OR f.gone THEN h."timestamp" WHEN f.slot_type = h.event_type THEN f.slot_ts END,
+         CASE WHEN f.slot_type IS NULL OR f.gone THEN h.rideable_type WHEN f.slot_type = h.event_type THEN f.slot_bike END,
+         CASE WHEN f.slot_type IS NULL OR f.gone THEN h.member_casual WHEN f.slot_type = h.event_type THEN f.slot_rider END,
+         CASE WHEN f.slot_type IS NULL OR f.gone THEN h.part WHEN f.slot_type = h.event_type THEN f.slot_part END,
+         CASE WHEN f.slot_type IS NULL OR f.gone THEN h.off WHEN f.slot_type = h.event_type THEN f.slot_off END,
+         CASE WHEN f.slot_type IS NULL OR f.gone THEN h.lt WHEN f.slot_type = h.event_type THEN f.slot_lt END,
+         h.lt, CASE WHEN NOT f.gone THEN f.slot_lt END,
          h.event_type, h.station_id, h."timestamp", h.rideable_type, h.member_casual,
-         f.slot_type, f.slot_station, f.slot_ts, f.slot_bike, f.slot_rider
-  FROM fold f JOIN halves h ON h.ride_id = f.ride_id AND h.k = f.k + 1
+         CASE WHEN NOT f.gone THEN f.slot_type END, CASE WHEN NOT f.gone THEN f.slot_station END,
+         CASE WHEN NOT f.gone THEN f.slot_ts END, CASE WHEN NOT f.gone THEN f.slot_bike END,
+         CASE WHEN NOT f.gone THEN f.slot_rider END
+  FROM (SELECT f0.*, h0.ride_id AS h_ride, h0.k AS h_k,
+               f0.slot_type IS NOT NULL AND __EXPIRED__ AS gone
+        FROM fold f0 JOIN halves h0 ON h0.ride_id = f0.ride_id AND h0.k = f0.k + 1) f
+  JOIN halves h ON h.ride_id = f.h_ride AND h.k = f.h_k
 ),
 paired AS (
   SELECT ride_id,
@@ -77,6 +83,15 @@ timed AS (
 )
 """
 
+
+def _paired_trips_cte(expiry_seconds: int | None = None) -> str:
+    expired = ("false" if expiry_seconds is None
+               else f"(epoch_us(h0.lt) - epoch_us(f0.slot_lt)) > {int(expiry_seconds) * 1_000_000}")
+    return VALID_EVENTS_SQL + _FOLD_TEMPLATE.replace("__EXPIRED__", expired)
+
+
+PAIRED_TRIPS_CTE = _paired_trips_cte()
+
 PAIRED_TRIPS_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """
 SELECT ride_id, trip_no, start_station_id, end_station_id, started_at, ended_at, duration_seconds FROM timed
 """
@@ -201,6 +216,10 @@ FROM (SELECT *, MAX(k) OVER (PARTITION BY ride_id) AS last_k FROM fold)
 WHERE k = last_k AND slot_type IS NOT NULL
 """
 
+PENDING_HALVES_TTL_SQL = "WITH RECURSIVE " + _paired_trips_cte(24 * 3600) + """
+SELECT ride_id, trip_no, start_station_id, end_station_id, started_at, ended_at, duration_seconds FROM timed
+"""
+
 TRIP_STATS_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """,
 legs AS (
   SELECT start_station_id AS station_id, 'depart' AS role, duration_seconds FROM timed

@@ -46,6 +46,7 @@ CASES = [
     (log_reports.event_quarantine, log_reports.EVENT_QUARANTINE_SQL),
     (trips.ride_completion_lag, trips.RIDE_COMPLETION_LAG_SQL),
     (trips.unmatched_ride_halves, trips.UNMATCHED_RIDE_HALVES_SQL),
+    (trips.pending_halves_ttl, trips.PENDING_HALVES_TTL_SQL),
 ]
 TABLES = ("event_log", "view_updates", "activity_ranking")
 
