@@ -27,6 +27,49 @@ from stationflow.plans.inputs import event_log, valid_events
 from stationflow.session import work_dir
 from stationflow.sources.event_log import decode_events
 from stationflow.sources.view_tables import publish_views, read_current
+from stationflow.plans.trips import PAIRED_TRIPS_CTE
+from stationflow.sources.event_log import VALID_EVENTS_SQL
+
+# Reference statements (DuckDB, over the tables as views of the same names).
+STATION_VIEWS_REBUILD_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """,
+state AS (
+  SELECT station_id,
+         arg_max("timestamp", "offset" * 1000000 + "partition") AS last_timestamp,
+         arg_max(event_type, "offset" * 1000000 + "partition") AS last_event_type,
+         CAST(SUM(CASE event_type WHEN 'trip_end' THEN 1 WHEN 'trip_start' THEN -1 ELSE 0 END) AS BIGINT) AS balance,
+         COUNT(*) AS event_count
+  FROM valid GROUP BY station_id
+),
+legs AS (
+  SELECT start_station_id AS station_id, 'depart' AS role, duration_seconds FROM timed
+  WHERE duration_seconds IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, 'arrive', duration_seconds FROM timed WHERE duration_seconds IS NOT NULL
+),
+totals AS (
+  SELECT station_id,
+         CAST(coalesce(SUM(duration_seconds) FILTER (WHERE role = 'depart'), 0) AS BIGINT) AS depart_sum,
+         COUNT(*) FILTER (WHERE role = 'depart') AS depart_count,
+         CAST(coalesce(SUM(duration_seconds) FILTER (WHERE role = 'arrive'), 0) AS BIGINT) AS arrive_sum,
+         COUNT(*) FILTER (WHERE role = 'arrive') AS arrive_count
+  FROM legs GROUP BY station_id
+)
+SELECT s.station_id, s.last_timestamp, s.last_event_type, s.balance, s.event_count,
+       coalesce(t.depart_sum, 0) AS depart_sum, coalesce(t.depart_count, 0) AS depart_count,
+       coalesce(t.arrive_sum, 0) AS arrive_sum, coalesce(t.arrive_count, 0) AS arrive_count
+FROM state s LEFT JOIN totals t ON s.station_id = t.station_id
+"""
+
+STATION_STATE_CHANGELOG_SQL = "WITH " + VALID_EVENTS_SQL + """
+SELECT station_id, "partition", "offset",
+       CAST(SUM(CASE event_type WHEN 'trip_end' THEN 1 WHEN 'trip_start' THEN -1 ELSE 0 END)
+            OVER w AS BIGINT) AS balance,
+       COUNT(*) OVER w AS event_count,
+       "timestamp" AS last_timestamp, event_type AS last_event_type
+FROM valid
+WINDOW w AS (PARTITION BY station_id ORDER BY "offset", "partition"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
 
 
 def views_from_events(events: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import timezone
 import duckdb
 import pytest
 
-from stationflow.plans import log_reports, stations, store, timeseries, trips
+from stationflow.plans import log_reports, stations, store, timeseries, trips, views
 
 CASES = [
     (stations.bike_balance, stations.BIKE_BALANCE_SQL),
@@ -47,6 +47,8 @@ CASES = [
     (trips.ride_completion_lag, trips.RIDE_COMPLETION_LAG_SQL),
     (trips.unmatched_ride_halves, trips.UNMATCHED_RIDE_HALVES_SQL),
     (trips.pending_halves_ttl, trips.PENDING_HALVES_TTL_SQL),
+    (views.station_views_rebuild, views.STATION_VIEWS_REBUILD_SQL),
+    (views.station_state_changelog, views.STATION_STATE_CHANGELOG_SQL),
 ]
 TABLES = ("event_log", "view_updates", "activity_ranking")
 
