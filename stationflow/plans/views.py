@@ -60,6 +60,9 @@ SELECT s.station_id, s.last_timestamp, s.last_event_type, s.balance, s.event_cou
 FROM state s LEFT JOIN totals t ON s.station_id = t.station_id
 """
 
+VIEWS_AS_OF_TIME_SQL = STATION_VIEWS_REBUILD_SQL.replace(
+    "FROM event_log", "FROM (SELECT * FROM event_log WHERE \"timestamp\" <= TIMESTAMPTZ '2026-04-15 00:00:00+00')")
+
 STATION_STATE_CHANGELOG_SQL = "WITH " + VALID_EVENTS_SQL + """
 SELECT station_id, "partition", "offset",
        CAST(SUM(CASE event_type WHEN 'trip_end' THEN 1 WHEN 'trip_start' THEN -1 ELSE 0 END)

@@ -49,6 +49,7 @@ CASES = [
     (trips.pending_halves_ttl, trips.PENDING_HALVES_TTL_SQL),
     (views.station_views_rebuild, views.STATION_VIEWS_REBUILD_SQL),
     (views.station_state_changelog, views.STATION_STATE_CHANGELOG_SQL),
+    (views.views_as_of_time, views.VIEWS_AS_OF_TIME_SQL),
 ]
 TABLES = ("event_log", "view_updates", "activity_ranking")
 
