@@ -88,6 +88,23 @@ SELECT station_id, day, CAST(least(MIN(r), 0) AS BIGINT) AS min_running,
 FROM running GROUP BY station_id, day
 """
 
+STATION_ACTIVITY_SESSIONS_SQL = "WITH " + _TIMED_EVENTS_SQL + """,
+gaps AS (
+  SELECT station_id, t,
+         CASE WHEN lag(t) OVER (PARTITION BY station_id ORDER BY t) IS NULL
+                OR epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY station_id ORDER BY t)) > 1800000000
+              THEN 1 ELSE 0 END AS new_session
+  FROM timed WHERE t IS NOT NULL
+),
+numbered AS (
+  SELECT *, SUM(new_session) OVER (PARTITION BY station_id ORDER BY t
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM gaps
+)
+SELECT station_id, MIN(t) AS session_start, MAX(t) + INTERVAL 30 MINUTES AS session_end, COUNT(*) AS events
+FROM numbered GROUP BY station_id, session
+"""
+
 HOURLY_NET_FLOW_SQL = "WITH " + _TIMED_EVENTS_SQL + """
 SELECT station_id, date_trunc('hour', t) AS hour_start,
        COUNT(*) FILTER (WHERE event_type = 'trip_start') AS departures,

@@ -36,6 +36,7 @@ fold AS (
          rideable_type AS slot_bike, member_casual AS slot_rider,
          part AS slot_part, off AS slot_off, lt AS slot_lt,
          CAST(NULL AS TIMESTAMPTZ) AS in_lt, CAST(NULL AS TIMESTAMPTZ) AS out_lt,
+         CAST(NULL AS INTEGER) AS in_part, CAST(NULL AS BIGINT) AS in_off,
          CAST(NULL AS VARCHAR) AS in_type, CAST(NULL AS VARCHAR) AS in_station, CAST(NULL AS VARCHAR) AS in_ts,
          CAST(NULL AS VARCHAR) AS in_bike, CAST(NULL AS VARCHAR) AS in_rider,
          CAST(NULL AS VARCHAR) AS out_type, CAST(NULL AS VARCHAR) AS out_station, CAST(NULL AS VARCHAR) AS out_ts,
@@ -51,7 +52,7 @@ fold AS (
          CASE WHEN f.slot_type IS NULL OR f.gone THEN h.part WHEN f.slot_type = h.event_type THEN f.slot_part END,
          CASE WHEN f.slot_type IS NULL OR f.gone THEN h.off WHEN f.slot_type = h.event_type THEN f.slot_off END,
          CASE WHEN f.slot_type IS NULL OR f.gone THEN h.lt WHEN f.slot_type = h.event_type THEN f.slot_lt END,
-         h.lt, CASE WHEN NOT f.gone THEN f.slot_lt END,
+         h.lt, CASE WHEN NOT f.gone THEN f.slot_lt END, h.part, h.off,
          h.event_type, h.station_id, h."timestamp", h.rideable_type, h.member_casual,
          CASE WHEN NOT f.gone THEN f.slot_type END, CASE WHEN NOT f.gone THEN f.slot_station END,
          CASE WHEN NOT f.gone THEN f.slot_ts END, CASE WHEN NOT f.gone THEN f.slot_bike END,
@@ -70,7 +71,8 @@ paired AS (
          CASE WHEN out_type = 'trip_start' THEN in_ts ELSE out_ts END AS ended_at,
          CASE WHEN out_type = 'trip_start' THEN out_bike ELSE in_bike END AS bike,
          CASE WHEN out_type = 'trip_start' THEN out_rider ELSE in_rider END AS rider,
-         out_type AS first_half, (epoch_us(in_lt) - epoch_us(out_lt)) / 1e6 AS lag_seconds
+         out_type AS first_half, (epoch_us(in_lt) - epoch_us(out_lt)) / 1e6 AS lag_seconds,
+         in_lt AS done_lt, in_part AS done_part, in_off AS done_off
   FROM fold WHERE out_type IS NOT NULL AND out_type <> in_type
 ),
 timed AS (

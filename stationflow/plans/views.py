@@ -60,6 +60,24 @@ SELECT s.station_id, s.last_timestamp, s.last_event_type, s.balance, s.event_cou
 FROM state s LEFT JOIN totals t ON s.station_id = t.station_id
 """
 
+TRIP_TOTALS_CHANGELOG_SQL = "WITH RECURSIVE " + PAIRED_TRIPS_CTE + """,
+legs AS (
+  SELECT start_station_id AS station_id, ride_id, trip_no, 'depart' AS role, 0 AS role_order, duration_seconds,
+         done_lt, done_part, done_off FROM timed WHERE duration_seconds IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, ride_id, trip_no, 'arrive', 1, duration_seconds, done_lt, done_part, done_off
+  FROM timed WHERE duration_seconds IS NOT NULL
+)
+SELECT station_id, ride_id, trip_no, role,
+       CAST(SUM(CASE WHEN role = 'depart' THEN duration_seconds ELSE 0 END) OVER w AS BIGINT) AS depart_sum,
+       CAST(SUM(CASE WHEN role = 'depart' THEN 1 ELSE 0 END) OVER w AS BIGINT) AS depart_count,
+       CAST(SUM(CASE WHEN role = 'arrive' THEN duration_seconds ELSE 0 END) OVER w AS BIGINT) AS arrive_sum,
+       CAST(SUM(CASE WHEN role = 'arrive' THEN 1 ELSE 0 END) OVER w AS BIGINT) AS arrive_count
+FROM legs
+WINDOW w AS (PARTITION BY station_id ORDER BY done_lt, done_part, done_off, role_order
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 VIEWS_AS_OF_TIME_SQL = STATION_VIEWS_REBUILD_SQL.replace(
     "FROM event_log", "FROM (SELECT * FROM event_log WHERE \"timestamp\" <= TIMESTAMPTZ '2026-04-15 00:00:00+00')")
 

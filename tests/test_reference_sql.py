@@ -50,6 +50,8 @@ CASES = [
     (views.station_views_rebuild, views.STATION_VIEWS_REBUILD_SQL),
     (views.station_state_changelog, views.STATION_STATE_CHANGELOG_SQL),
     (views.views_as_of_time, views.VIEWS_AS_OF_TIME_SQL),
+    (views.trip_totals_changelog, views.TRIP_TOTALS_CHANGELOG_SQL),
+    (timeseries.station_activity_sessions, timeseries.STATION_ACTIVITY_SESSIONS_SQL),
 ]
 TABLES = ("event_log", "view_updates", "activity_ranking")
 
