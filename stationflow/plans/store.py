@@ -32,6 +32,69 @@ SELECT coalesce(l.station_id, r.station_id) AS station_id, coalesce(l.score, r.s
 FROM activity_ranking r FULL OUTER JOIN latest l ON r.station_id = l.station_id
 """
 
+_STORE_CELLS_SQL = """
+updates AS (SELECT DISTINCT ON (batch_id, seq) * FROM view_updates),
+stored AS (SELECT key, unnest(map_entries(fields)) AS e FROM view_store),
+updated AS (
+  SELECT 'station:' || station_id || ':' || CASE kind WHEN 'station_state' THEN 'state' ELSE 'trip_stats' END AS key,
+         batch_id, seq, unnest(map_entries(fields)) AS e
+  FROM updates WHERE kind IN ('station_state', 'trip_stats')
+),
+cells AS (
+  SELECT key, e.key AS field, e.value AS value, 0 AS src, 0 AS b, 0 AS s FROM stored
+  UNION ALL
+  SELECT key, e.key, e.value, 1, batch_id, seq FROM updated
+),
+latest AS (
+  SELECT key, field, value FROM cells
+  QUALIFY row_number() OVER (PARTITION BY key, field ORDER BY src DESC, b DESC, s DESC) = 1
+),
+all_keys AS (SELECT key FROM view_store UNION SELECT key FROM updated),
+station_keys AS (
+  SELECT key, regexp_extract(key, '^station:(.*):([^:]*)$', 1) AS station_id,
+         regexp_extract(key, '^station:(.*):([^:]*)$', 2) AS suffix
+  FROM all_keys WHERE regexp_full_match(key, 'station:(.*):([^:]*)')
+),
+typed AS (
+  SELECT k.station_id,
+    MAX(CASE WHEN k.suffix = 'state' AND l.field = 'last_timestamp' THEN l.value END) AS last_timestamp,
+    MAX(CASE WHEN k.suffix = 'state' AND l.field = 'last_event_type' THEN l.value END) AS last_event_type,
+    MAX(CASE WHEN k.suffix = 'state' AND l.field = 'balance' AND regexp_full_match(l.value, '[+-]?[0-9]+')
+             THEN TRY_CAST(l.value AS BIGINT) END) AS balance,
+    MAX(CASE WHEN k.suffix = 'state' AND l.field = 'event_count' AND regexp_full_match(l.value, '[+-]?[0-9]+')
+             THEN TRY_CAST(l.value AS BIGINT) END) AS event_count,
+    MAX(CASE WHEN k.suffix = 'trip_stats' AND l.field = 'depart_sum' AND regexp_full_match(l.value, '[+-]?[0-9]+')
+             THEN TRY_CAST(l.value AS BIGINT) END) AS depart_sum,
+    MAX(CASE WHEN k.suffix = 'trip_stats' AND l.field = 'depart_count' AND regexp_full_match(l.value, '[+-]?[0-9]+')
+             THEN TRY_CAST(l.value AS BIGINT) END) AS depart_count,
+    MAX(CASE WHEN k.suffix = 'trip_stats' AND l.field = 'arrive_sum' AND regexp_full_match(l.value, '[+-]?[0-9]+')
+             THEN TRY_CAST(l.value AS BIGINT) END) AS arrive_sum,
+    MAX(CASE WHEN k.suffix = 'trip_stats' AND l.field = 'arrive_count' AND regexp_full_match(l.value, '[+-]?[0-9]+')
+             THEN TRY_CAST(l.value AS BIGINT) END) AS arrive_count
+  FROM station_keys k LEFT JOIN latest l ON l.key = k.key
+  WHERE k.suffix IN ('state', 'trip_stats')
+  GROUP BY k.station_id
+)
+"""
+
+VIEW_STORE_TYPED_SQL = "WITH " + _STORE_CELLS_SQL + """
+SELECT station_id, last_timestamp, last_event_type, balance, event_count, depart_sum, depart_count,
+       arrive_sum, arrive_count FROM typed
+"""
+
+STORE_STATION_ANSWERS_SQL = "WITH " + _STORE_CELLS_SQL + """
+SELECT station_id, last_timestamp, last_event_type, balance,
+       CASE WHEN depart_count <> 0 THEN CAST(printf('%.2f', CAST(depart_sum AS DOUBLE) / depart_count) AS DOUBLE)
+            END AS avg_departure_seconds,
+       CASE WHEN arrive_count <> 0 THEN CAST(printf('%.2f', CAST(arrive_sum AS DOUBLE) / arrive_count) AS DOUBLE)
+            END AS avg_arrival_seconds,
+       depart_count AS departure_trips, arrive_count AS arrival_trips
+FROM typed
+"""
+
+STORE_BUSIEST_STATION_SQL = "SELECT station_id, CAST(score AS BIGINT) AS event_count FROM (" + \
+    ACTIVITY_RANKING_UPSERT_SQL + ") ORDER BY score DESC, encode(station_id) DESC LIMIT 1"
+
 # Update kinds and the store key each one targets.
 KIND_SUFFIX = {"station_state": "state", "trip_stats": "trip_stats"}
 

@@ -52,8 +52,11 @@ CASES = [
     (views.views_as_of_time, views.VIEWS_AS_OF_TIME_SQL),
     (views.trip_totals_changelog, views.TRIP_TOTALS_CHANGELOG_SQL),
     (timeseries.station_activity_sessions, timeseries.STATION_ACTIVITY_SESSIONS_SQL),
+    (store.view_store_typed, store.VIEW_STORE_TYPED_SQL),
+    (store.store_station_answers, store.STORE_STATION_ANSWERS_SQL),
+    (store.store_busiest_station, store.STORE_BUSIEST_STATION_SQL),
 ]
-TABLES = ("event_log", "view_updates", "activity_ranking")
+TABLES = ("event_log", "view_updates", "activity_ranking", "view_store")
 
 
 def _norm(v):
