@@ -95,6 +95,23 @@ FROM typed
 STORE_BUSIEST_STATION_SQL = "SELECT station_id, CAST(score AS BIGINT) AS event_count FROM (" + \
     ACTIVITY_RANKING_UPSERT_SQL + ") ORDER BY score DESC, encode(station_id) DESC LIMIT 1"
 
+RANKING_STORE_CONSISTENCY_SQL = "WITH " + _STORE_CELLS_SQL + """,
+with_state AS (SELECT DISTINCT station_id FROM station_keys WHERE suffix = 'state'),
+ranked AS (SELECT * FROM (""" + ACTIVITY_RANKING_UPSERT_SQL + """)),
+joined AS (
+  SELECT coalesce(r.station_id, w.station_id) AS station_id, r.score, w.station_id IS NOT NULL AS has_state
+  FROM ranked r FULL OUTER JOIN with_state w ON r.station_id = w.station_id
+),
+checked AS (
+  SELECT j.station_id, j.score, t.event_count,
+         CASE WHEN NOT j.has_state THEN 'no_state' WHEN j.score IS NULL THEN 'no_score'
+              WHEN t.event_count IS NULL THEN 'bad_count'
+              WHEN j.score <> CAST(t.event_count AS DOUBLE) THEN 'mismatch' END AS issue
+  FROM joined j LEFT JOIN typed t ON t.station_id = j.station_id
+)
+SELECT station_id, score, event_count, issue FROM checked WHERE issue IS NOT NULL
+"""
+
 # Update kinds and the store key each one targets.
 KIND_SUFFIX = {"station_state": "state", "trip_stats": "trip_stats"}
 

@@ -55,6 +55,7 @@ CASES = [
     (store.view_store_typed, store.VIEW_STORE_TYPED_SQL),
     (store.store_station_answers, store.STORE_STATION_ANSWERS_SQL),
     (store.store_busiest_station, store.STORE_BUSIEST_STATION_SQL),
+    (store.ranking_store_consistency, store.RANKING_STORE_CONSISTENCY_SQL),
 ]
 TABLES = ("event_log", "view_updates", "activity_ranking", "view_store")
 
