@@ -105,12 +105,15 @@ def rebuild_views(spark: SparkSession, log: DataFrame, views_root: str) -> str:
     Writes the station view, the trip-totals view and the activity ranking
     as one new version and then commits it; returns the version path.
     """
-    # Three tables are written from one result, so it is computed once.
-    views = views_from_events(decode_events(log)).persist()
+    # The decoded events feed two branches (station state and pairing) and
+    # three tables are written from one result, so both are computed once.
+    events = decode_events(log).persist()
+    views = views_from_events(events).persist()
     try:
         return publish_views(spark, views, views_root)
     finally:
         views.unpersist()
+        events.unpersist()
 
 
 def station_views_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
