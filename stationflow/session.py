@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,29 +65,36 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir``. Only a local session without that
-    setting gets a fresh private folder; a cluster must name a shared one,
-    because executors on other hosts cannot see a machine-local path.
+    Taken from ``spark.checkpoint.dir``, or from the context's checkpoint
+    folder where a program has set one. Only a local session without either
+    gets a fresh private folder; a cluster must name a shared one, because
+    executors on other hosts cannot see a machine-local path.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not _is_local(spark):
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not root and not _is_local(spark):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="stationflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        # Without a local Spark context the setting above is all there is.
-        pass
-    return root.rstrip("/")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="stationflow-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique path under the checkpoint root for one run of a job.
+
+    The folder itself is made by whatever writes there, on the file system
+    that the path names.
+    """
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared folder and read it back.
+
+    Cuts the lineage: a lost executor costs the tasks it was running, not the
+    work before this point.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,8 +18,6 @@ from stationflow.session import build_session
 def spark():
     session = build_session("stationflow-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stationflow-tests-"))
     yield session
     session.stop()
 
