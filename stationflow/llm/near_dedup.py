@@ -8,7 +8,8 @@ decide on each, and a distributed union-find makes the groups.
 
 Large groups stay cheap: a band's documents are first compared with one leader
 only. What that leaves apart is then compared across groups, never within one,
-so no link between groups is lost and no group's pairs are listed.
+and inside the join itself, so no link between groups is lost and no pair is
+listed unless it is a link.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm.grouping import linked_groups
@@ -99,27 +100,25 @@ def _shingle_table(shingle_words: int):
     return run
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose full sets are similar enough.
+def _shingles(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """``id, shingles`` of the documents in ``ids``, written to the shared folder.
 
-    Only the documents in ``pairs`` are shuffled, but for a few that a
-    fixed-size filter lets through.
+    Only their texts are shuffled, and a few more that a filter of fixed size
+    lets through.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     cell = F.pmod(F.xxhash64("id"), F.lit(FILTER_CELLS))
     block, place = F.bitmap_bucket_number(cell), F.bitmap_bit_position(cell)
     cells = ids.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(place).alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
     wanted = (texts.withColumn("block", block).join(F.broadcast(cells), "block")
               .filter(F.getbit(byte, (place % 8).cast("int")) == 1).select("id", "text"))
-    sets = (wanted.mapInArrow(_shingle_table(shingle_words), "id long, shingles array<bigint>")
-            .join(ids, "id", "left_semi"))
-    sets = stored(sets, "shingles")
-    shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-            .filter(shared >= threshold * (F.size("x") + F.size("y") - shared))
-            .select("a", "b").distinct())
+    sets = wanted.mapInArrow(_shingle_table(shingle_words), "id long, shingles array<bigint>")
+    return stored(sets.join(ids, "id", "left_semi"), "shingles")
+
+
+def _similar(x: str, y: str, threshold: float) -> Column:
+    shared = F.size(F.array_intersect(x, y))
+    return shared >= threshold * (F.size(x) + F.size(y) - shared)
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -140,31 +139,31 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     copies = signed.filter("n > 0 and id is not null").groupBy("set_key").agg(F.min("id").alias("rep"))
     distinct = signed.join(copies.select(F.col("rep").alias("id"), "set_key"), ["id", "set_key"], "left_semi")
-    members = distinct.select("id", "n", "s0", "s1", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader < last")
-    members = stored(members.join(shared, "band"), "band-members")
+    members = distinct.select("id", F.explode("bands").alias("band"))
+    leaders = members.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader < last")
+    votes = stored(members.join(leaders, "band").groupBy("id", "leader").count(), "votes")
+    sets = _shingles(texts, votes.select("id").distinct(), shingle_words)
 
     # One leader for each document: that with which it shares most bands.
-    votes = members.filter("id > leader").groupBy("id", "leader").count()
-    pairs = votes.groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader"))
-    links = stored(_confirmed(texts, pairs.select(F.col("id").alias("a"), F.col("leader").alias("b")),
-                              threshold, shingle_words), "leader-links")
+    pairs = (votes.filter("id > leader").groupBy("id")
+             .agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")))
+    links = stored(pairs.join(sets.withColumnRenamed("shingles", "x"), "id")
+                   .join(sets.select(F.col("id").alias("leader"), F.col("shingles").alias("y")), "leader")
+                   .filter(_similar("x", "y", threshold))
+                   .select(F.col("id").alias("a"), F.col("leader").alias("b")), "leader-links")
     groups = linked_groups(links)
 
-    # What leaders leave apart: members of one band in different groups.
-    placed = (members.select("band", "id", "n", "s0", "s1")
-              .join(groups.select(F.col("node").alias("id"), "root"), "id", "left")
+    # What leaders leave apart: documents that share a band, and so a leader, in different groups.
+    placed = (votes.select("id", "leader").join(groups.select(F.col("node").alias("id"), "root"), "id", "left")
               .withColumn("root", F.coalesce("root", "id")))
-    split = placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi")
-    placed = placed.join(split.select("band"), "band", "left_semi")
+    split = placed.groupBy("leader").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi")
+    placed = (placed.join(split.select("leader"), "leader", "left_semi")
+              .join(distinct.select("id", "s0", "s1"), "id").join(sets, "id"))
     x, y = placed.alias("x"), placed.alias("y")
     differing = F.bit_count(F.expr("x.s0 ^ y.s0")) + F.bit_count(F.expr("x.s1 ^ y.s1"))
-    across = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
-                     & (F.least("x.n", "y.n") >= threshold * F.greatest("x.n", "y.n"))
-                     & (differing <= SKETCH_BITS))
-              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    more = _confirmed(texts, stored(across, "cross-pairs"), threshold, shingle_words)
-    groups = linked_groups(links.union(more))
+    across = x.join(y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.root") < F.col("y.root"))
+                    & (differing <= SKETCH_BITS) & _similar("x.shingles", "y.shingles", threshold))
+    groups = linked_groups(links.union(across.select("x.id", "y.id")))
 
     roots = (copies.join(groups.select(F.col("node").alias("rep"), "root"), "rep", "left")
              .select("set_key", F.coalesce("root", "rep").alias("root")))
