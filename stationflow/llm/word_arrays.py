@@ -18,6 +18,8 @@ SLICE_BYTES = 2 << 20
 
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_LETTERS = np.zeros(256, dtype=bool)
+_LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -63,6 +65,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case bytes with every run of other signs than letters as one space."""
+    data, bounds = text_bytes(pc.utf8_lower(texts))
+    letter = _LETTERS[data]
+    keep = letter.copy()
+    keep[1:] |= letter[:-1]
+    kept = np.concatenate([[0], np.cumsum(keep)])
+    return np.where(letter, data, np.uint8(0x20))[keep], kept[bounds]
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte of every word, and for every text the index of its first
     word (one more entry closes the last text)."""
@@ -75,15 +87,34 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.searchsorted(starts, bounds)
 
 
+def _placed_codes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    powers = np.cumprod(np.full(int(lengths.max()), _STEP, dtype=np.uint64))
+    place = np.arange(int(starts[0]), len(data), dtype=np.int64) - np.repeat(starts, lengths)
+    return _CODES[data[int(starts[0]):]] * powers[place]
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every word (polynomial over random byte codes)."""
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
     lengths = np.diff(np.append(starts, len(data)))
-    powers = np.cumprod(np.full(int(lengths.max()), _STEP, dtype=np.uint64))
-    lead = int(starts[0])
-    place = np.arange(lead, len(data), dtype=np.int64) - np.repeat(starts, lengths)
-    return mix(np.add.reduceat(_CODES[data[lead:]] * powers[place], starts - lead))
+    return mix(np.add.reduceat(_placed_codes(data, starts, lengths), starts - starts[0]))
+
+
+def word_and_stem_hashes(data: np.ndarray, starts: np.ndarray,
+                         stems: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(word indexes, hashes)``: first of whole words, then of the first k
+    bytes of every longer word for each k in ``stems``."""
+    if not len(starts):
+        return
+    lengths = np.diff(np.append(starts, len(data)))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_placed_codes(data, starts, lengths))])
+    begins = starts - starts[0]
+    letters = np.add.reduceat((~_SPACES[data[starts[0]:]]).astype(np.int64), begins)
+    yield np.arange(len(starts)), mix(total[begins + lengths] - total[begins])
+    for k in stems:
+        longer = np.flatnonzero(letters > k)
+        yield longer, mix(total[begins[longer] + k] - total[begins[longer]] + np.uint64(k))
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
