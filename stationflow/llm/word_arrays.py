@@ -20,6 +20,8 @@ _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+_LETTERS_AND_DIGITS = _LETTERS.copy()
+_LETTERS_AND_DIGITS[0x30:0x3A] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -65,10 +67,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case bytes with every run of other signs than letters as one space."""
+def folded_bytes(texts: pa.Array, digits: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case bytes with every run of other signs than letters (and
+    ``digits``) as one space."""
     data, bounds = text_bytes(pc.utf8_lower(texts))
-    letter = _LETTERS[data]
+    letter = (_LETTERS_AND_DIGITS if digits else _LETTERS)[data]
     keep = letter.copy()
     keep[1:] |= letter[:-1]
     kept = np.concatenate([[0], np.cumsum(keep)])
