@@ -1,20 +1,65 @@
-"""Turns raw documents into packed training sequences, stage by stage."""
+"""Turns raw documents into packed training sequences, stage by stage.
+
+Every stage takes ``(spark, docs, sf_dir)`` and works on what the one before
+it kept. All but the last return the columns of ``documents``. Rows with null
+ids or repeated rows pass through like any others; an empty table stays empty.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationflow.llm import near_dedup
+from stationflow.llm import decontamination, language_id, line_rules, near_dedup, packing
 from stationflow.session import stored, table
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the documents in ``ids`` (``id``), which are few beside them."""
+    dropped = stored(ids.select(F.col("id").alias("dropped id")).distinct(), "dropped-ids")
+    return docs.join(dropped, F.col("doc_id") == F.col("dropped id"), "left_anti")
+
+
+def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents in no language: those without a text or a letter."""
+    texts = docs.select(F.col("doc_id").alias("id"), "text", "lang")
+    found = language_id.identify_languages(texts, language_id.learn_languages(texts))
+    return _without(docs, found.filter(F.col("language") == language_id.UNKNOWN)).filter("text is not null")
+
+
+def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove failing lines and drop the documents that the line rules reject."""
+    ruled = line_rules.apply_line_rules(docs).filter(F.col("line rules.kept"))
+    text = F.col("line rules.clean_text")
+    changed = {"text": text, "n_chars": F.when(text == F.col("text"), F.col("n_chars")).otherwise(F.length(text))}
+    return ruled.select(*(changed[c].cast(kind).alias(c) if c in changed else F.col(f"`{c}`") for c, kind in docs.dtypes))
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates."""
     return near_dedup.without_near_duplicates(docs)
 
 
+def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of the benchmark, edited or not."""
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    return _without(docs, decontamination.find_contamination(texts, table(spark, sf_dir, "benchmark")))
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of all documents in training sequences, a row for each piece."""
+    return (packing.pack_examples(docs.select(F.col("doc_id").alias("id"), "text"), os.environ["TOKENIZER_DIR"])
+            .withColumnsRenamed({"id": "doc_id", "example_tokens": "doc_tokens"}))
+
+
 STAGES = [
-    ("near_duplicates", drop_near_duplicates),
+    ("language", keep_readable),
+    ("quality", keep_well_written),
+    ("near_duplicates", keep_one_of_each),
+    ("benchmark", keep_clean_of_benchmark),
+    ("packing", pack),
 ]
 
 
