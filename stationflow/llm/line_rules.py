@@ -77,27 +77,32 @@ def apply_line_rules(docs: DataFrame, text_column: str = "text", most_lost: floa
     ``clean_text`` has the passing lines. A null text counts as empty, is
     rejected and has a null ``clean_text``; blank lines always pass.
     """
+    def counts(parts: Column) -> Column:
+        text, words, lines = parts["text"], parts["words"], parts["lines"]
+        filled = F.filter(lines, lambda x: x.rlike(_WORD_SIGN))
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            _length_without(text, _NO_SYMBOLS).cast("long").alias("n_symbols"),
+            _let(filled, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            _repeat_words(words).alias("n_repeat_words"),
+            text.alias("text"), F.array_join(F.filter(lines, _good_line), "\n").alias("clean_text"))
+
+    def verdicts(facts: Column) -> Column:
+        base_failed = (facts["n_words"] < LEAST_WORDS) | (100 * facts["n_repeat_words"] > MOST_REPEATED * facts["n_words"])
+        left = (F.when(facts["clean_text"] == facts["text"], facts["word_chars"])
+                .otherwise(_length_without(facts["clean_text"], _BREAKS)))
+        return F.struct(
+            *(facts[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+            base_failed.alias("base_failed"),
+            (~base_failed & (left >= (1 - most_lost) * facts["word_chars"])).alias("kept"),
+            F.when(F.col(text_column).isNotNull(), facts["clean_text"]).alias("clean_text"))
+
     text = F.coalesce(F.col(text_column), F.lit(""))
-    facts = docs.withColumn("line rules", F.struct(
-        F.array_remove(F.split(text, _BREAKS), "").alias("words"), F.split(text, "\n").alias("lines")))
-    words, lines = F.col("line rules.words"), F.col("line rules.lines")
-    filled = F.filter(lines, lambda x: x.rlike(_WORD_SIGN))
-    facts = facts.withColumn("line rules", F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        _length_without(text, _NO_SYMBOLS).cast("long").alias("n_symbols"),
-        _let(filled, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        _repeat_words(words).alias("n_repeat_words"),
-        F.array_join(F.filter(lines, _good_line), "\n").alias("clean_text")))
-    rules = F.col("line rules")
-    base_failed = (rules["n_words"] < LEAST_WORDS) | (100 * rules["n_repeat_words"] > MOST_REPEATED * rules["n_words"])
-    left = (F.when(rules["clean_text"] == text, rules["word_chars"])
-            .otherwise(_length_without(rules["clean_text"], _BREAKS)))
-    return facts.withColumn("line rules", F.struct(
-        *(rules[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-        base_failed.alias("base_failed"),
-        (~base_failed & (left >= (1 - most_lost) * rules["word_chars"])).alias("kept"),
-        F.when(F.col(text_column).isNotNull(), rules["clean_text"]).alias("clean_text")))
+    parts = F.struct(text.alias("text"), F.array_remove(F.split(text, _BREAKS), "").alias("words"),
+                     F.split(text, "\n").alias("lines"))
+    # A generator computes its rows once, whatever later filters and projections use of them.
+    return docs.select("*", F.explode(F.transform(F.transform(F.array(parts), counts), verdicts)).alias("line rules"))
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
