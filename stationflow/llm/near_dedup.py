@@ -167,7 +167,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     roots = (copies.join(groups.select(F.col("node").alias("rep"), "root"), "rep", "left")
              .select("set_key", F.coalesce("root", "rep").alias("root")))
-    group = F.coalesce("root", "id")
+    group = F.when(F.col("id").isNotNull(), F.coalesce("root", "id"))
     return (signed.select("id", "n", "set_key").join(roots, "set_key", "left")
             .select("id", F.col("n").alias("n_shingles"), group.alias("group_id"), group.eqNullSafe(F.col("id")).alias("kept")))
 
