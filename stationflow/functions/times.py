@@ -10,23 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time as event producers write it: date, 'T' or a space, time
-# with optional seconds and a 1 to 6 digit fraction, then 'Z', a +HH:MM
-# offset, or nothing (meaning UTC).
-_ISO_SHAPE = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?"
-              r"(Z|[+-]\d{2}:?\d{2})?$")
-_HAS_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
+# ISO-8601 date-time as most producers write it.
+_COMMON_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
+# Every other form: without separators, with a space for the 'T', without
+# seconds, with a fraction of any length after a point or comma, with a short
+# offset, or with none (meaning UTC).
+_ISO_SHAPE = (r"^(\d{4})(?:-(\d{2})-(\d{2})|(\d{2})(\d{2}))[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
+              r"(?:Z|([+-]\d{2})(?::?(\d{2}))?)?\z")
 
 
 def parse_event_time(text: Column) -> Column:
     """Parse an event's ISO-8601 time to TIMESTAMP; null when it does not parse.
 
     'Z' and numeric offsets are honoured, and a time without a zone is read
-    as UTC. The shape is checked first because a plain cast would also accept
-    fragments such as a bare year.
+    as UTC. Digits beyond microseconds are cut off. The shape is checked first
+    because a plain cast would also accept fragments such as a bare year.
     """
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_ISO_SHAPE), zoned.try_cast("timestamp"))
+    def part(i: int, default: str = "") -> Column:
+        value = F.regexp_extract(text, _ISO_SHAPE, i)
+        return F.when(value == "", F.lit(default)).otherwise(value) if default else value
+
+    full = F.concat(part(1), F.lit("-"), part(2), part(4), F.lit("-"), part(3), part(5), F.lit("T"), part(6), F.lit(":"),
+                    part(7, "00"), F.lit(":"), part(8, "00"), F.lit("."), F.substring(part(9, "0"), 1, 6),
+                    part(10, "+00"), F.lit(":"), part(11, "00"))
+    return F.when(text.rlike(_COMMON_SHAPE), text.try_cast("timestamp")).when(text.rlike(_ISO_SHAPE), full.try_cast("timestamp"))
 
 
 def duration_seconds(start: Column, end: Column) -> Column:
@@ -43,7 +50,7 @@ def duration_seconds(start: Column, end: Column) -> Column:
 # hour:minute:second with an optional 1 to 6 digit fraction; month, day,
 # hour, minute and second may have one or two digits.
 _WALL_SHAPE = (r"^(\d{4})-(\d{1,2})-(\d{1,2}) +(\d{1,2}):(\d{1,2}):(\d{1,2})"
-               r"(?:\.(\d{1,6}))?$")
+               r"(?:\.(\d{1,6}))?\z")
 
 
 def parse_wall_time(text: Column) -> Column:

@@ -56,6 +56,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         dangling = stats["dangling"] or 0.0
         if stats["moved"] is None or stats["moved"] <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move after {max_iter} rounds")
     return ranks.select("id", "rank")
 
 
@@ -82,6 +84,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         labels = new.drop("changed")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still change after {max_iter} rounds")
     return labels
 
 

@@ -197,7 +197,7 @@ def activity_ranking_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _station_keys(store: DataFrame) -> DataFrame:
     """Split ``station:{id}:{suffix}`` keys; the id is the text between the
     first and the last colon."""
-    pattern = r"^station:(.*):([^:]*)$"
+    pattern = r"(?s)^station:(.*):([^:]*)\z"
     return (store.filter(F.col("key").rlike(pattern))
             .select(F.regexp_extract("key", pattern, 1).alias("station_id"),
                     F.regexp_extract("key", pattern, 2).alias("suffix"), "fields")

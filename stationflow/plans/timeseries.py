@@ -168,13 +168,11 @@ def station_activity_sessions(spark: SparkSession, tables_dir: str, idle_minutes
     windows, then the chunk sessions of a station -- at most a few per hour
     -- are chained in time order, starting a new session where a chunk
     session begins more than ``idle_minutes`` after the previous one ended.
-    Session windows split when the gap reaches the window's gap, so the gap
-    is one microsecond longer: a gap of exactly ``idle_minutes`` stays in
-    the session, as event times have microsecond precision.
+    A gap of exactly ``idle_minutes`` stays in the session.
     """
     gap_micros = idle_minutes * 60 * 1_000_000
     ev = timed_events(spark, tables_dir).withColumn("_chunk", hour_chunk("t"))
-    local = (ev.groupBy("station_id", "_chunk", F.session_window("t", f"{gap_micros + 1} microseconds").alias("s"))
+    local = (ev.groupBy("station_id", "_chunk", F.session_window("t", f"{gap_micros} microseconds").alias("s"))
              .agg(F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("station_id").orderBy("first", "last")
     prev_last = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))

@@ -66,7 +66,8 @@ def publish_events(events: DataFrame, log_path: str, topic: str = DEFAULT_TOPIC,
     Each event is keyed by its station id and lands in the log partition the
     key hashes to, so a station's events stay in one partition; offsets are
     the event positions, which increase in publishing order within every
-    partition (gaps are allowed, as in any log).
+    partition (gaps are allowed, as in any log). Log times rise with the
+    position too, by a microsecond, so the order holds across partitions.
     """
     log = events.select(
         F.lit(topic).alias("topic"),
@@ -74,7 +75,7 @@ def publish_events(events: DataFrame, log_path: str, topic: str = DEFAULT_TOPIC,
         F.col("position").alias("offset"),
         F.col("station_id").cast("binary").alias("key"),
         event_json(events).cast("binary").alias("value"),
-        F.current_timestamp().alias("timestamp"))
+        F.timestamp_micros(F.unix_micros(F.current_timestamp()) + F.col("position")).alias("timestamp"))
     log.sortWithinPartitions("partition", "offset").write.mode("errorifexists").parquet(log_path)
 
 

@@ -81,50 +81,27 @@ def _depth_step(acc: Column, c: Column) -> Column:
         F.struct(depth.alias("d"), ((depth == 0) & closes).alias("closed"), acc["ok"].alias("ok")))
 
 
-# Nested type groups are cut out of a schema text in this many passes; an
-# object nested deeper keeps its inner text, which the type lookup then skips.
-_NESTING_PASSES = 4
-_EVENT_SCHEMA = ", ".join(f"{f} STRING" for f in EVENT_FIELDS)
-
-
-def _top_level_types(schema_text: Column) -> Column:
-    """``", name: TYPE, name: TYPE,"`` for the top-level members of an
-    ``OBJECT<...>`` schema text, with nested ``<...>`` groups removed, so a
-    member's type can be found with a plain substring search. A flat object
-    (no nested group) needs only substring operations."""
-    inner = F.substr(schema_text, F.lit(8), F.length(schema_text) - F.lit(8))
-    flat = F.instr(inner, "<") == 0
-    nested = inner
-    for _ in range(_NESTING_PASSES):
-        nested = F.regexp_replace(nested, r"<[^<>]*>", "")
-    return F.concat(F.lit(", "), F.when(flat, inner).otherwise(nested), F.lit(","))
-
-
-def _is_string(top: Column, name: str) -> Column:
-    return F.instr(top, f", {name}: STRING,") > 0
+def _text_field(name: str) -> Column:
+    """A top-level member's value when it is a JSON string, else null."""
+    member = F.try_variant_get("json", f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get("json", f"$.{name}", "string"))
 
 
 def _parsed(log: DataFrame) -> DataFrame:
-    """Add ``raw`` (UTF-8 text or null), ``json`` (parsed VARIANT or null),
-    ``top`` (its top-level member types when it is an object) and ``vals``
-    (the seven event fields read as text)."""
+    """Add ``raw`` (UTF-8 text or null), ``json`` (parsed VARIANT or null) and
+    ``vals`` (the seven event fields, null unless they are JSON strings)."""
     configure(log.sparkSession)
     text = F.col("value").cast("string")
-    df = log.withColumn("raw", F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), text))
-    df = df.withColumn("json", F.try_parse_json(F.col("raw")))
-    # Each expensive result is its own column, so later expressions read it
-    # instead of recomputing it.
-    df = df.withColumn("_schema", F.schema_of_variant(F.col("json")))
-    return (df.withColumn("top", F.when(F.col("_schema").startswith("OBJECT<"), _top_level_types(F.col("_schema"))))
-            .withColumn("vals", F.from_json(F.col("raw"), _EVENT_SCHEMA))
-            .drop("_schema"))
+    return (log.withColumn("raw", F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), text))
+            .withColumn("json", F.try_parse_json(F.col("raw")))
+            .withColumn("vals", F.struct(*[_text_field(f).alias(f) for f in EVENT_FIELDS])))
 
 
 def _validity() -> tuple[Column, Column]:
     """``reason`` and ``field`` expressions over the columns of :func:`_parsed`."""
     single = F.col("json").isNotNull() & _single_value_check(F.col("raw"))
-    is_object = F.col("top").isNotNull()
-    good = [_is_string(F.col("top"), f) & (F.col("vals")[f] != F.lit("")) for f in REQUIRED_FIELDS]
+    is_object = F.schema_of_variant("json").startswith("OBJECT<")
+    good = [F.coalesce(F.col("vals")[f] != F.lit(""), F.lit(False)) for f in REQUIRED_FIELDS]
     first_bad = F.coalesce(*[F.when(~g, F.lit(f)) for g, f in zip(good, REQUIRED_FIELDS)])
     reason = (F.when(~single, F.lit("not_json"))
               .when(~is_object, F.lit("not_object"))
@@ -136,7 +113,7 @@ _EVENTS_TYPE = "array<struct<" + ",".join(f"{f}:string" for f in EVENT_FIELDS) +
 
 
 def _event_struct() -> Column:
-    return F.struct(*[F.when(_is_string(F.col("top"), f), F.col("vals")[f]).alias(f) for f in EVENT_FIELDS])
+    return F.struct(*[F.col("vals")[f].alias(f) for f in EVENT_FIELDS])
 
 
 def classify(log: DataFrame) -> DataFrame:
@@ -157,9 +134,8 @@ def decode_events(log: DataFrame, distinct: bool = True) -> DataFrame:
 
     Columns: ``partition, offset, log_time`` and the seven event fields as
     decoded text (escapes resolved; optional fields null when absent or not
-    strings). The value is parsed twice, both times by the JVM: into a
-    VARIANT, whose schema gives object-ness and the member types, and with
-    the fixed seven-field text schema for the values. Invalid records are
+    strings). The value is parsed once, into a VARIANT from which every field is
+    read by its path and type, whatever other members hold. Invalid records are
     dropped by a generator that emits the event only when the record is
     valid, so no check is evaluated twice. With ``distinct`` (the default)
     repeated rows of one ``(partition, offset)`` -- whole-record copies --

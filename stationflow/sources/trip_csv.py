@@ -24,11 +24,8 @@ USED_FIELDS = ("ride_id", "rideable_type", "started_at", "ended_at",
                "start_station_name", "start_station_id", "end_station_name", "end_station_id",
                "member_casual")
 COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
-# Widest row parsed; columns past this are ignored.
-MAX_COLUMNS = 32
 
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_CSV_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_COLUMNS))
 
 
 class MissingColumnError(ValueError):
@@ -60,15 +57,21 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                     "line"))
 
 
-def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_COLUMNS)])
+def _fields(line: Column, width: int) -> Column:
+    parsed = F.from_csv(line, ", ".join(f"c{i} STRING" for i in range(width)), _CSV_OPTIONS)
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def _width(lines: DataFrame) -> int:
+    """Columns that hold every header: one more than its commas, quoted ones included."""
+    commas = F.length(F.regexp_replace("line", "[^,]+", ""))
+    return 1 + (lines.filter(F.col("line_no") == 1).agg(F.max(commas)).first()[0] or 0)
+
+
+def headers(lines: DataFrame, width: int | None = None) -> DataFrame:
     """One row per file: ``file_name`` and its header names, stripped."""
     return (lines.filter(F.col("line_no") == 1)
-            .select("file_name", F.transform(_fields(F.col("line")), lambda c: py_strip(c)).alias("header")))
+            .select("file_name", F.transform(_fields(F.col("line"), width or _width(lines)), lambda c: py_strip(c)).alias("header")))
 
 
 def check_headers(hdr: DataFrame, required=USED_FIELDS) -> None:
@@ -93,10 +96,11 @@ def bound_lines(lines: DataFrame, check: bool = True) -> DataFrame:
     (blank or absent gives ""). The per-file header table is one row per file;
     the join lets adaptive execution broadcast it when it is small.
     """
-    hdr = headers(lines)
+    width = _width(lines)
+    hdr = headers(lines, width)
     if check:
         check_headers(hdr)
-    data = lines.filter(F.col("line_no") != 1).select("file_name", "line_no", _fields(F.col("line")).alias("v"))
+    data = lines.filter(F.col("line_no") != 1).select("file_name", "line_no", _fields(F.col("line"), width).alias("v"))
     joined = data.join(hdr, "file_name", "inner")
 
     def field(name: str) -> Column:

@@ -31,7 +31,7 @@ def _halves(spark, seqs, gap=timedelta(minutes=1)):
             et = "trip_start" if c == "S" else "trip_end"
             # Each half's time depends only on its type and its rank among
             # halves of that type, not on the arrival order.
-            ts = (T0 + timedelta(minutes=12 * (c == "E") + seen[c])).strftime("%Y-%m-%dT%H:%M:%S+00:00")
+            ts = (T0 + timedelta(minutes=7 * (c == "E") + seen[c])).strftime("%Y-%m-%dT%H:%M:%S+00:00")
             seen[c] += 1
             rows.append((ride, et, f"{ride}-{c}", ts, T0 + gap * n, 0, n, "classic_bike", "member"))
     return spark.createDataFrame(rows, HALF_SCHEMA)
@@ -118,8 +118,8 @@ def test_legs_and_equi_join(spark):
     df = _halves(spark, {"a": "SE", "b": "SSEE"})
     legs = trip_legs(pair_rides(df)).collect()
     assert sorted((r.ride_id, r.role, r.station_id, r.duration_seconds) for r in legs) == [
-        ("a", "arrive", "a-E", 720), ("a", "depart", "a-S", 720),
-        ("b", "arrive", "b-E", 720), ("b", "depart", "b-S", 720)]
+        ("a", "arrive", "a-E", 420), ("a", "depart", "a-S", 420),
+        ("b", "arrive", "b-E", 420), ("b", "depart", "b-S", 420)]
     assert ride_half_join(df).filter("ride_id = 'b'").count() == 4
 
 

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from stationflow.plans.trip_csv import ingest_trip_csv, positioned_events
+from stationflow.plans.trips import paired_trips
 from stationflow.session import table
 from stationflow.sources.trip_csv import (
     MissingColumnError,
@@ -142,3 +143,16 @@ def test_table_against_python_reading(spark, odd_dir):
                  for r in positioned_events(classified).collect())
     assert got == want
     assert sorted((r.file_name, r.line_no) for r in rejects(classified).collect()) == sorted(rejected)
+
+
+def test_wide_files_and_reused_rides_survive_publishing(spark, scratch):
+    """A used column past 30 others binds, and the published log pairs as its order says."""
+    names = [*(f"extra {i}" for i in range(30)), "ride_id", "rideable_type", "started_at", "ended_at", "start_station_name",
+             "start_station_id", "end_station_name", "end_station_id", "member_casual"]
+    lines = [("f.csv", 1, ",".join(names))] + [
+        ("f.csv", i + 2, "," * 30 + f"ride {i % 8},bike,2026-04-02 {i:02d}:00:00,2026-04-02 {i:02d}:30:00,A,a{i % 3},B,b{i % 5},member")
+        for i in range(16)]
+    ingest_trip_csv(spark.createDataFrame(lines, "file_name string, line_no long, line string"), f"{scratch}/event_log.parquet",
+                    f"{scratch}/rejects").count()
+    trips = paired_trips(spark, scratch)
+    assert [r.duration_seconds for r in trips.collect()] == [1800] * 16

@@ -18,8 +18,7 @@ def _write_log(spark, path, events):
     """events: (station_id, ride_id, event_type, iso time); one record each, in arrival order."""
     rows = []
     for i, (sid, ride, et, ts) in enumerate(events):
-        value = json.dumps({"ride_id": ride, "event_type": et, "station_id": sid, "station_name": "Test Station",
-                            "rideable_type": "classic_bike", "member_casual": "member", "timestamp": ts})
+        value = json.dumps({"ride_id": ride, "event_type": et, "station_id": sid, "timestamp": ts})
         rows.append(("bike-events", 0, i, sid.encode(), value.encode(), T0 + timedelta(seconds=i)))
     spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{path}/event_log.parquet")
     return path
@@ -31,24 +30,24 @@ def _t(h, m=0, s=0):
 
 def test_station_cases(spark, scratch):
     d = _write_log(spark, scratch, [
-        ("S1", "R1", "trip_start", _t(8)), ("S1", "R2", "trip_start", _t(8)), ("S1", "R3", "trip_start", _t(8)),
-        ("S2", "R1", "trip_end", _t(8, 12)),
+        ("S1", "R1", "trip_start", _t(8)), ("S1", "R1", "trip_start", _t(8)), ("S1", "R2", "TRIP_START", _t(8)),
+        ("S1", "R6", "trip_end", _t(8)), ("S2", "R1", "trip_end", _t(7, 59, 30)),
         ("S3", "R4", "trip_end", _t(9)), ("S3", "R5", "trip_start", _t(8)),
         ("S4", "M1", "maintenance", _t(7)),
         ("10", "X1", "trip_start", _t(7)), ("10", "X2", "trip_end", _t(7)), ("9", "X3", "trip_start", _t(7)),
         ("9", "X4", "trip_end", _t(7)),
     ])
     bal = {r.station_id: r.balance for r in stations.bike_balance(spark, d).collect()}
-    assert bal["S1"] == -3 and bal["S2"] == 1 and bal["S4"] == 0
+    assert bal["S1"] == -1 and bal["S2"] == 1 and bal["S4"] == 0
     last = {r.station_id: (r.timestamp, r.event_type) for r in stations.last_activity(spark, d).collect()}
     assert last["S3"] == (_t(8), "trip_start")  # last to arrive, not the latest time
     assert last["S4"] == (_t(7), "maintenance")
     assert stations.last_activity(spark, d, station_id="NOPE").count() == 0
     busiest = stations.busiest_station(spark, d).first()
-    assert (busiest.station_id, busiest.event_count) == ("S1", 3)
+    assert (busiest.station_id, busiest.event_count) == ("S1", 4)
     stats = {r.station_id: r for r in trips.trip_stats(spark, d).collect()}
-    assert (stats["S1"].departure_trips, stats["S1"].avg_departure_seconds, stats["S1"].arrival_trips) == (1, 720.0, 0)
-    assert stats["S2"].avg_departure_seconds is None and stats["S2"].avg_arrival_seconds == 720.0
+    assert (stats["S1"].departure_trips, stats["S1"].avg_departure_seconds, stats["S1"].arrival_trips) == (1, -30.0, 0)
+    assert stats["S2"].avg_departure_seconds is None and stats["S2"].avg_arrival_seconds == -30.0
     assert "S3" not in stats and "S4" not in stats
 
 
