@@ -85,12 +85,13 @@ def _telling_terms(texts: list[str], labels: np.ndarray) -> np.ndarray:
         for label in (0, 1):
             counts[label] += np.bincount(once[marks[once >> _CELL_BITS] == label] & ((1 << _CELL_BITS) - 1),
                                          minlength=1 << _CELL_BITS).astype(np.int32)
-    n = counts.sum(axis=0)
+    cells = np.flatnonzero(counts.any(axis=0))
+    clean, toxic = counts[:, cells].astype(np.float64)
     with np.errstate(divide="ignore", invalid="ignore"):
-        evidence = 2 * sum(np.where(c > 0, c * np.log(c / (n * share)), 0)
-                           for c, share in ((counts[1], base), (counts[0], 1 - base)))
-    telling = np.flatnonzero(evidence >= _LEAST_EVIDENCE)
-    telling = telling[np.argsort(-evidence[telling], kind="stable")][:_MOST_TERMS]
+        evidence = 2 * sum(np.where(c > 0, c * np.log(c / ((clean + toxic) * share)), 0)
+                           for c, share in ((toxic, base), (clean, 1 - base)))
+    order = np.argsort(-evidence, kind="stable")[:_MOST_TERMS]
+    telling = cells[order[evidence[order] >= _LEAST_EVIDENCE]]
     wanted = np.zeros(1 << _CELL_BITS, dtype=bool)
     wanted[telling] = True
     return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(h[wanted[c]]) for _, _, h, c in parts())]))
@@ -135,7 +136,7 @@ def learn_toxicity(texts: list[str], labels: list[int], identity_terms: tuple[st
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - y) / len(y) + penalty @ w
-        curve = (x * (p * (1 - p))[:, None]).T @ x / len(y) + penalty + 1e-8 * np.eye(len(w))
+        curve = (x * (p * (1 - p)).astype(np.float32)[:, None]).T @ x / len(y) + penalty + 1e-8 * np.eye(len(w))
         move = np.linalg.solve(curve, slope)
         w -= move * min(1.0, 5.0 / max(1e-12, np.abs(move).max()))
         if np.abs(move).max() < 1e-5:
