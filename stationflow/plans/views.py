@@ -26,7 +26,7 @@ from stationflow.operators.station_state import (
 from stationflow.plans.inputs import event_log, valid_events
 from stationflow.session import work_dir
 from stationflow.sources.event_log import decode_events
-from stationflow.sources.view_tables import publish_views, read_current
+from stationflow.streaming.station_views import read_views, replay_log
 from stationflow.plans.trips import PAIRED_TRIPS_CTE
 from stationflow.sources.event_log import VALID_EVENTS_SQL
 
@@ -99,25 +99,14 @@ def views_from_events(events: DataFrame) -> DataFrame:
     return station_views(station_state(events), trip_totals(legs)).select(*VIEW_COLUMNS)
 
 
-def rebuild_views(spark: SparkSession, log: DataFrame, views_root: str) -> str:
-    """Replay ``log`` from the start into fresh views under ``views_root``.
+def station_views_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild lost views by replaying the whole log as one batch.
 
-    Writes the station view, the trip-totals view and the activity ranking
-    as one new version and then commits it; returns the version path.
+    The views are those of the streaming job, which can continue on them.
     """
-    # Three tables are written from one result, so it is computed once.
-    views = views_from_events(decode_events(log)).persist()
-    try:
-        return publish_views(spark, views, views_root)
-    finally:
-        views.unpersist()
-
-
-def station_views_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild lost views by replaying the whole log as one batch."""
     root = work_dir(spark, "views-rebuild")
-    rebuild_views(spark, event_log(spark, tables_dir), root)
-    return read_current(spark, root)
+    replay_log(event_log(spark, tables_dir), root)
+    return read_views(spark, root)
 
 
 def views_as_of_time(spark: SparkSession, tables_dir: str,

@@ -16,12 +16,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from stationflow.operators.station_state import VIEW_COLUMNS
-
-STATE_COLUMNS = ("station_id", "last_timestamp", "last_event_type", "balance", "event_count")
-TOTALS_COLUMNS = ("station_id", "depart_sum", "depart_count", "arrive_sum", "arrive_count")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -89,18 +83,12 @@ def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]
     return version
 
 
-def view_tables(views: DataFrame) -> dict[str, DataFrame]:
-    """Split combined views into the state view, trip view and ranking."""
-    return {
-        "station_state": views.select(*STATE_COLUMNS),
-        "trip_totals": views.select(*TOTALS_COLUMNS),
-        "activity_ranking": views.select("station_id", F.col("event_count").cast("double").alias("score")),
-    }
-
-
-def publish_views(spark: SparkSession, views: DataFrame, root: str, seq: int | None = None) -> str:
-    """Publish combined station views as a new committed version."""
-    return publish_version(spark, root, view_tables(views), seq)
+def read_appended(spark: SparkSession, root: str, table_name: str, schema: str) -> DataFrame:
+    """All rows of a table to which every committed version adds its own."""
+    versions = [read_text(spark, f"{root}/_commits/{seq:020d}") for seq in committed_sequence(spark, root)]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{root}/{v}/{table_name}" for v in versions])
 
 
 def read_table(spark: SparkSession, root: str, table_name: str) -> DataFrame | None:
@@ -108,15 +96,3 @@ def read_table(spark: SparkSession, root: str, table_name: str) -> DataFrame | N
     if name is None:
         return None
     return spark.read.parquet(f"{root}/{name}/{table_name}")
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The committed views under ``root`` joined into one row per station."""
-    state = read_table(spark, root, "station_state")
-    totals = read_table(spark, root, "trip_totals")
-    if state is None:
-        raise FileNotFoundError(f"no committed views under {root}")
-    joined = state.join(totals, "station_id", "left")
-    return joined.select(*[
-        F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) if c in TOTALS_COLUMNS[1:] else F.col(c)
-        for c in VIEW_COLUMNS])

@@ -5,8 +5,8 @@ Two flavours:
 * :func:`start_hourly_activity` keeps every hour open: each micro-batch's
   counts per (station, hour) are added into the committed hourly table, so a
   late event updates its old hour and nothing is dropped. The table is the
-  window state; it is versioned and committed under the batch id, so a
-  replayed batch is not counted twice.
+  window state; it is versioned and committed with the positions of the events
+  it counts, so a repeated record or batch is not counted twice.
 * :func:`start_watermarked_hourly` uses Spark's event-time watermark: events
   more than the allowed lateness behind the latest event time seen are
   dropped, and an hour is emitted once, when the watermark passes its end.
@@ -22,8 +22,8 @@ from stationflow.functions.times import parse_event_time
 from stationflow.operators.station_state import END, START
 from stationflow.session import configure
 from stationflow.sources.event_log import decode_events
-from stationflow.sources.view_tables import committed_sequence, current_version, publish_version
-from stationflow.streaming.log_stream import read_log_files
+from stationflow.sources.view_tables import current_version, publish_version, read_appended
+from stationflow.streaming.applied import APPLIED_SCHEMA, not_applied, positions
 
 HOURLY_SCHEMA = ("station_id STRING, window_start TIMESTAMP, starts BIGINT, ends BIGINT, "
                  "others BIGINT, total BIGINT")
@@ -49,9 +49,15 @@ class HourlyActivityJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure(spark)
-        if batch_id in set(committed_sequence(spark, self.table_root)):
-            return
-        changed = _counts(decode_events(batch))
+        events = not_applied(decode_events(batch), read_appended(spark, self.table_root, "applied", APPLIED_SCHEMA)).persist()
+        try:
+            if not events.isEmpty():
+                self._add(spark, events)
+        finally:
+            events.unpersist()
+
+    def _add(self, spark: SparkSession, events: DataFrame) -> None:
+        changed = _counts(events)
         version = current_version(spark, self.table_root)
         if version is None:
             merged = changed
@@ -61,15 +67,14 @@ class HourlyActivityJob:
                           ["station_id", "window_start"], "full")
             merged = j.select("station_id", "window_start", *[
                 (F.coalesce(c, F.lit(0)) + F.coalesce(f"b_{c}", F.lit(0))).cast("long").alias(c) for c in COUNTS])
-        publish_version(spark, self.table_root, {"hourly": merged}, seq=batch_id)
+        publish_version(spark, self.table_root, {"hourly": merged, "applied": positions(events)})
 
 
-def start_hourly_activity(spark: SparkSession, log_path: str, checkpoint_dir: str, table_root: str,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_hourly_activity(log_stream: DataFrame, checkpoint_dir: str, table_root: str) -> StreamingQuery:
     """Maintain hourly per-station counts, updating earlier hours on late events."""
-    configure(spark)
+    configure(log_stream.sparkSession)
     job = HourlyActivityJob(table_root)
-    return (read_log_files(spark, log_path, max_files_per_trigger).writeStream
+    return (log_stream.writeStream
             .foreachBatch(job.process_batch)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
@@ -100,11 +105,11 @@ def watermarked_hourly(stream: DataFrame, lateness: str = "2 hours") -> DataFram
             .select("station_id", F.col("w.start").alias("window_start"), *COUNTS))
 
 
-def start_watermarked_hourly(spark: SparkSession, log_path: str, checkpoint_dir: str, output_dir: str,
-                             lateness: str = "2 hours", max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_watermarked_hourly(log_stream: DataFrame, checkpoint_dir: str, output_dir: str,
+                             lateness: str = "2 hours") -> StreamingQuery:
     """Append finalized hourly counts to Parquet as the watermark passes them."""
-    configure(spark)
-    out = watermarked_hourly(read_log_files(spark, log_path, max_files_per_trigger), lateness)
+    configure(log_stream.sparkSession)
+    out = watermarked_hourly(log_stream, lateness)
     return (out.writeStream.outputMode("append").format("parquet")
             .option("path", output_dir).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())

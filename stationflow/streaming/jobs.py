@@ -10,60 +10,82 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.session import configure, work_dir
-from stationflow.streaming.hourly import read_hourly, start_hourly_activity, start_watermarked_hourly
-from stationflow.streaming.station_views import read_table, read_trips, read_views, start_station_views
+from stationflow.session import configure, table, work_dir
+from stationflow.streaming.hourly import HOURLY_SCHEMA, read_hourly, start_hourly_activity, start_watermarked_hourly
+from stationflow.streaming.log_stream import land_in_log_order, read_log_files
+from stationflow.streaming.station_views import (
+    read_skipped,
+    read_table,
+    read_trips,
+    read_views,
+    replay_log,
+    start_station_views,
+)
+
+
+def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_log_files(configure(spark), f"{tables_dir.rstrip('/')}/event_log.parquet")
+
+
+def _caught_up_views(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Run the view job over the log until it has caught up; returns the views root."""
+    root = work_dir(spark, name)
+    start_station_views(_log_stream(spark, tables_dir), f"{root}/checkpoint", f"{root}/views").awaitTermination()
+    return f"{root}/views"
 
 
-def _log(tables_dir: str) -> str:
-    return f"{tables_dir.rstrip('/')}/event_log.parquet"
+def station_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station views kept by the streaming job after reading the whole log."""
+    return read_views(spark, _caught_up_views(spark, tables_dir, "stream-views"))
 
 
-def run_station_views(spark: SparkSession, log_path: str, root: str,
-                      max_files_per_trigger: int | None = None) -> str:
-    """Run the view job over ``log_path`` until it has caught up; returns the
-    views root."""
-    q = start_station_views(spark, log_path, f"{root}/checkpoint", f"{root}/views",
-                            max_files_per_trigger=max_files_per_trigger)
-    q.awaitTermination()
-    return f"{root}/views"
+def station_views_restart(spark: SparkSession, tables_dir: str, parts: int = 3) -> DataFrame:
+    """Station views of a job that stops after every micro-batch and restarts.
 
+    The log arrives in ``parts``, and the job is started anew from its checkpoint
+    for each. Each part is also delivered a second time, as after a crash
+    between the write of the views and the commit of the stream.
+    """
+    root = work_dir(configure(spark), "stream-restart")
+    for part in land_in_log_order(table(spark, tables_dir, "event_log"), f"{root}/log", parts):
+        start_station_views(read_log_files(spark, f"{root}/log/*"), f"{root}/checkpoint", f"{root}/views").awaitTermination()
+        replay_log(spark.read.parquet(part), f"{root}/views")
+    return read_views(spark, f"{root}/views")
 
-def station_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station views kept by the streaming job after reading the whole log."""
-    configure(spark)
-    views = run_station_views(spark, _log(tables_dir), work_dir(spark, "stream-views"))
-    return read_views(spark, views)
+
+def stream_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that the streaming job skipped, each once, with the reason."""
+    return read_skipped(spark, _caught_up_views(spark, tables_dir, "stream-skipped"))
 
 
 def stream_paired_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips appended by the streaming job, each once, as its halves meet."""
-    configure(spark)
-    views = run_station_views(spark, _log(tables_dir), work_dir(spark, "stream-trips"))
-    return read_trips(spark, views)
+    return read_trips(spark, _caught_up_views(spark, tables_dir, "stream-trips"))
 
 
 def stream_busiest_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The busiest station as maintained by the streaming job."""
-    configure(spark)
-    views = run_station_views(spark, _log(tables_dir), work_dir(spark, "stream-busiest"))
-    return read_table(spark, views, "busiest_station")
+    return read_table(spark, _caught_up_views(spark, tables_dir, "stream-busiest"), "busiest_station",
+                      "station_id STRING, event_count BIGINT")
 
 
 def stream_hourly_station_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly per-station counts kept by the stream, with late events
     updating earlier hours."""
-    configure(spark)
     root = work_dir(spark, "stream-hourly")
-    start_hourly_activity(spark, _log(tables_dir), f"{root}/checkpoint", f"{root}/hourly").awaitTermination()
+    start_hourly_activity(_log_stream(spark, tables_dir), f"{root}/checkpoint", f"{root}/hourly").awaitTermination()
     return read_hourly(spark, f"{root}/hourly")
 
 
-def watermark_late_drop(spark: SparkSession, tables_dir: str, lateness: str = "2 hours") -> DataFrame:
-    """Hourly per-station counts finalized behind a two-hour watermark;
-    events later than that are dropped."""
-    configure(spark)
-    root = work_dir(spark, "stream-watermark")
-    start_watermarked_hourly(spark, _log(tables_dir), f"{root}/checkpoint", f"{root}/out",
-                             lateness).awaitTermination()
-    return spark.read.parquet(f"{root}/out")
+def watermark_late_drop(spark: SparkSession, tables_dir: str, lateness: str = "2 hours", parts: int = 8) -> DataFrame:
+    """Hourly per-station counts finalized behind a two-hour watermark.
+
+    The log arrives in ``parts`` in the order of log time. An event more than
+    ``lateness`` older than the latest one of the parts before is dropped, and
+    hours that no watermark has passed yet are not in the result.
+    """
+    root = work_dir(configure(spark), "stream-watermark")
+    for _ in land_in_log_order(table(spark, tables_dir, "event_log"), f"{root}/log", parts):
+        start_watermarked_hourly(read_log_files(spark, f"{root}/log/*"), f"{root}/checkpoint", f"{root}/out",
+                                 lateness).awaitTermination()
+    return spark.read.schema(HOURLY_SCHEMA).parquet(f"{root}/out")

@@ -1,7 +1,8 @@
 """The streaming view job: event log in, upserted station views out.
 
-Each micro-batch is decoded and validated (invalid records are logged and
-skipped), repeated rows of one log position are collapsed, and the batch is
+Each micro-batch is decoded and validated. Invalid records are logged and kept
+with the reason; records that the views already hold are left out, whether
+they are repeated within the batch or come again in a later one. The rest is
 merged into the views:
 
 * station state: counts and balances add up, and the last event is the one
@@ -15,11 +16,11 @@ merged into the views:
 All of this is ordinary Spark batch work on the micro-batch and on the
 previous version of the views, which hold one row per station and one row
 per ride seen within the expiry window. The new views, the ranking, the
-ride slots and the batch's trips are written as one version and committed
-under the batch id. A batch that is replayed after a crash -- whether it
-died before or after its own commit -- is therefore applied at most once,
-and together with the stream's checkpointed offsets every record counts
-exactly once.
+ride slots, the batch's trips, its skipped records and the positions of all its
+records are written as one version with one commit. A batch that is delivered
+again after a crash, before or after that commit, is therefore applied once. A
+stream may also start, with a checkpoint of its own, on views that another
+stream or :func:`replay_log` has made: it adds what they lack.
 """
 
 from __future__ import annotations
@@ -40,17 +41,11 @@ from stationflow.operators.pairing import (
     ride_halves,
     trip_legs,
 )
-from stationflow.operators.station_state import VIEW_COLUMNS, balance_delta, trip_totals
+from stationflow.operators.station_state import VIEW_COLUMNS, balance_delta, station_views, trip_totals
 from stationflow.session import configure
-from stationflow.sources.event_log import classify, decode_events
-from stationflow.sources.view_tables import (
-    committed_sequence,
-    current_version,
-    list_names,
-    publish_version,
-    read_text,
-)
-from stationflow.streaming.log_stream import read_log_files
+from stationflow.sources.event_log import EVENT_FIELDS, classify
+from stationflow.sources.view_tables import current_version, publish_version, read_appended
+from stationflow.streaming.applied import APPLIED_SCHEMA, not_applied, positions
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +60,17 @@ _HALF = ("struct<event_type:string,station_id:string,timestamp:string,log_time:t
 RIDES_SCHEMA = f"ride_id STRING, slot {_HALF}, stored_at DOUBLE, trips_done BIGINT, touched_at DOUBLE"
 TRIPS_SCHEMA = ("ride_id STRING, trip_no BIGINT, start_station_id STRING, end_station_id STRING, "
                 "started_at STRING, ended_at STRING, duration_seconds BIGINT")
+SKIPPED_SCHEMA = ("partition INT, offset BIGINT, log_time TIMESTAMP, reason STRING, field STRING, raw STRING, "
+                  "batch_id BIGINT")
+
+
+def _checked_records(log_rows: DataFrame) -> DataFrame:
+    """One row per record: its event fields if it is valid, else the reason and its text."""
+    invalid = F.col("reason").isNotNull()
+    row = F.struct("reason", "field", F.when(invalid, F.col("raw")).alias("raw"),
+                   *[F.when(~invalid, F.col("vals")[f]).alias(f) for f in EVENT_FIELDS])
+    return (classify(log_rows).select("partition", "offset", F.col("timestamp").alias("log_time"), F.inline(F.array(row)))
+            .distinct())
 
 
 class StationViewsJob:
@@ -82,40 +88,41 @@ class StationViewsJob:
 
     # -- reading the previous version ---------------------------------------------------
     def _previous(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
-        version = current_version(spark, self.views_root)
-        if version is None or name not in list_names(spark, f"{self.views_root}/{version}"):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(f"{self.views_root}/{version}/{name}")
+        return read_table(spark, self.views_root, name, schema)
 
     # -- one micro-batch ----------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure(spark)
-        if batch_id in set(committed_sequence(spark, self.views_root)):
-            log.info("batch %d already applied; skipping", batch_id)
-            return
         now = float(self.clock())
-        bad = classify(batch).filter(F.col("reason").isNotNull()).groupBy("reason").count().collect()
-        for row in bad:
-            log.warning("batch %d: skipped %d records (%s)", batch_id, row["count"], row["reason"])
-
-        events = decode_events(batch).persist()
+        applied = read_appended(spark, self.views_root, "applied", APPLIED_SCHEMA)
+        records = not_applied(_checked_records(batch), applied).persist()
         try:
-            state = self._merge_state(spark, events)
+            if records.isEmpty():
+                log.info("batch %d holds nothing new", batch_id)
+                return
+            skipped = records.filter("reason is not null")
+            for row in skipped.groupBy("reason").count().collect():
+                log.warning("batch %d: skipped %d records (%s)", batch_id, row["count"], row["reason"])
+            events = records.filter("reason is null").drop("reason", "field", "raw")
+            state = self._merge_state(spark, events).persist()
             rides, trips = self._pair(spark, events, now)
             trips = trips.persist()
-            totals = self._merge_totals(spark, trips)
             ranking = state.select("station_id", F.col("event_count").cast("double").alias("score"))
             busiest = (state.orderBy(F.col("event_count").desc(), F.col("station_id").cast("binary").desc())
                        .limit(1).select("station_id", "event_count"))
             publish_version(spark, self.views_root, {
-                "station_state": state, "trip_totals": totals, "activity_ranking": ranking,
+                "station_state": state, "trip_totals": self._merge_totals(spark, trips), "activity_ranking": ranking,
                 "busiest_station": busiest, "ride_slots": rides,
                 "trips": trips.select(*[c.split(" ")[0] for c in TRIPS_SCHEMA.split(", ")]),
-            }, seq=batch_id)
+                "skipped": skipped.select("partition", "offset", "log_time", "reason", "field", "raw",
+                                          F.lit(batch_id).cast("long").alias("batch_id")),
+                "applied": positions(records),
+            })
+            state.unpersist()
             trips.unpersist()
         finally:
-            events.unpersist()
+            records.unpersist()
 
     def _merge_state(self, spark: SparkSession, events: DataFrame) -> DataFrame:
         key = F.struct(F.col("offset"), F.col("partition"))
@@ -193,45 +200,46 @@ class StationViewsJob:
             for c in ("depart_sum", "depart_count", "arrive_sum", "arrive_count")])
 
 
-def start_station_views(spark: SparkSession, log_path: str, checkpoint_dir: str, views_root: str,
-                        max_files_per_trigger: int | None = None, available_now: bool = True,
+def start_station_views(log_stream: DataFrame, checkpoint_dir: str, views_root: str, available_now: bool = True,
                         ttl_seconds: int = PENDING_TTL_SECONDS) -> StreamingQuery:
-    """Start the view job: read the log from the earliest records (or the
-    checkpointed offsets), decode with the fixed seven-field schema, and
-    upsert the station views, trip totals and ranking after every batch."""
-    configure(spark)
+    """Start the view job on a stream of log records, from files or a topic.
+
+    It goes on from the checkpointed offsets, or from the stream's earliest
+    records without any, and upserts the station views, trip totals and ranking
+    after every batch. ``available_now`` stops it once it has caught up.
+    """
+    configure(log_stream.sparkSession)
     job = StationViewsJob(views_root, ttl_seconds)
-    writer = (read_log_files(spark, log_path, max_files_per_trigger).writeStream
-              .foreachBatch(job.process_batch)
-              .option("checkpointLocation", checkpoint_dir)
-              .queryName(f"station-views-{abs(hash(views_root)) % 10**8}"))
+    writer = log_stream.writeStream.foreachBatch(job.process_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def read_views(spark: SparkSession, views_root: str) -> DataFrame:
-    """The committed views as one row per station with a valid event."""
-    version = current_version(spark, views_root)
-    state = spark.read.parquet(f"{views_root}/{version}/station_state")
-    totals = spark.read.parquet(f"{views_root}/{version}/trip_totals")
-    j = state.join(totals, "station_id", "left")
-    return j.select(*[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
-                      if c.startswith(("depart", "arrive")) else F.col(c) for c in VIEW_COLUMNS])
+def replay_log(log_rows: DataFrame, views_root: str) -> None:
+    """Make the views under ``views_root`` from a stored log, as one batch. A
+    stream started on them continues where the log ends."""
+    StationViewsJob(views_root).process_batch(log_rows, 0)
 
 
-def read_table(spark: SparkSession, views_root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, views_root: str, name: str, schema: str) -> DataFrame:
+    """A table of the current version; empty before the first commit."""
     version = current_version(spark, views_root)
-    return spark.read.parquet(f"{views_root}/{version}/{name}")
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{views_root}/{version}/{name}")
+
+
+def read_views(spark: SparkSession, views_root: str) -> DataFrame:
+    """The committed views as one row per station with a valid event."""
+    return station_views(read_table(spark, views_root, "station_state", STATE_SCHEMA),
+                         read_table(spark, views_root, "trip_totals", TOTALS_SCHEMA)).select(*VIEW_COLUMNS)
 
 
 def read_trips(spark: SparkSession, views_root: str) -> DataFrame:
     """Every trip appended by the committed batches, each exactly once."""
-    committed = [_version_of(spark, views_root, seq) for seq in committed_sequence(spark, views_root)]
-    paths = [f"{views_root}/{name}/trips" for name in committed if name]
-    if not paths:
-        return spark.createDataFrame([], TRIPS_SCHEMA)
-    return spark.read.schema(TRIPS_SCHEMA).parquet(*paths)
+    return read_appended(spark, views_root, "trips", TRIPS_SCHEMA)
 
 
-def _version_of(spark: SparkSession, root: str, seq: int) -> str | None:
-    return read_text(spark, f"{root}/_commits/{seq:020d}")
+def read_skipped(spark: SparkSession, views_root: str) -> DataFrame:
+    """Every record that the job could not use, with the reason and its first batch."""
+    return read_appended(spark, views_root, "skipped", SKIPPED_SCHEMA)

@@ -1,88 +1,111 @@
-"""The streaming view job equals the batch replay, survives restarts and
-forgets waiting halves after the expiry."""
+"""The streaming jobs equal the batch replay, survive restarts and repeated
+records, and forget waiting halves after the expiry."""
 
 from __future__ import annotations
 
-import time
+import json
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from stationflow.plans.views import views_from_events
+from stationflow.functions.times import parse_event_time
 from stationflow.operators.pairing import TRIP_COLUMNS, pair_rides, ride_halves
-from stationflow.sources.event_log import decode_events
-from stationflow.sources.view_tables import committed_sequence
-from stationflow.streaming.hourly import read_hourly, start_hourly_activity
+from stationflow.plans.timeseries import hourly_counts
+from stationflow.plans.views import views_from_events
+from stationflow.sources.event_log import LOG_SCHEMA, decode_events, quarantine
+from stationflow.streaming import jobs
+from stationflow.streaming.hourly import HourlyActivityJob, read_hourly
+from stationflow.streaming.log_stream import land_in_log_order, read_log_files
 from stationflow.streaming.station_views import (
     StationViewsJob,
+    read_skipped,
     read_trips,
     read_views,
+    replay_log,
     start_station_views,
 )
-from stationflow.plans.timeseries import hourly_counts
-from stationflow.functions.times import parse_event_time
 
+NOON = datetime(2026, 4, 1, 12)
+
+
+def _record(offset, event_type="trip_start", ride="R1", station="S1", at=NOON, value=None):
+    """A log record made up for the tests."""
+    event = {"ride_id": ride, "event_type": event_type, "station_id": station, "timestamp": at.isoformat() + "Z"}
+    return "bike-events", 0, offset, station.encode(), value or json.dumps(event).encode(), at
 
-def _segments(spark, odd_dir, landing, first, last, parts=5):
-    log = spark.read.parquet(f"{odd_dir}/event_log.parquet")
-    edges = log.agg(F.min("timestamp"), F.max("timestamp")).first()
-    step = (edges[1] - edges[0]) / parts
-    for i in range(first, last):
-        seg = log.filter(F.col("timestamp") >= F.lit(edges[0] + step * i))
-        if i < parts - 1:
-            seg = seg.filter(F.col("timestamp") < F.lit(edges[0] + step * (i + 1)))
-        seg.coalesce(1).write.parquet(f"{landing}/seg-{i:03d}")
-        time.sleep(0.05)
+
+def _log(spark, *records):
+    return spark.createDataFrame(list(records), LOG_SCHEMA)
 
 
 def _rows(df, cols=None):
     return sorted(tuple(r) for r in (df.select(*cols) if cols else df).collect())
 
 
-def test_stream_with_restart_equals_batch(spark, odd_dir, scratch):
-    landing, ck, root = f"{scratch}/landing", f"{scratch}/ck", f"{scratch}/views"
-    _segments(spark, odd_dir, landing, 0, 2)
-    start_station_views(spark, f"{landing}/*", ck, root, max_files_per_trigger=1).awaitTermination()
-    applied = committed_sequence(spark, root)
-    assert len(applied) == 2
-    before = _rows(read_views(spark, root))
-    # The same batch delivered again after its commit changes nothing.
-    StationViewsJob(root).process_batch(spark.read.parquet(f"{landing}/seg-001"), applied[-1])
-    assert _rows(read_views(spark, root)) == before
-    _segments(spark, odd_dir, landing, 2, 5)
-    start_station_views(spark, f"{landing}/*", ck, root, max_files_per_trigger=1).awaitTermination()
-    assert len(committed_sequence(spark, root)) == 5
-    ev = decode_events(spark.read.parquet(f"{odd_dir}/event_log.parquet"))
-    assert _rows(read_views(spark, root)) == _rows(views_from_events(ev))
-    assert _rows(read_trips(spark, root)) == _rows(pair_rides(ride_halves(ev)), list(TRIP_COLUMNS))
-
-
-def test_hourly_stream_equals_batch(spark, odd_dir, scratch):
-    landing = f"{scratch}/landing"
-    _segments(spark, odd_dir, landing, 0, 5)
-    start_hourly_activity(spark, f"{landing}/*", f"{scratch}/ck", f"{scratch}/hourly",
-                          max_files_per_trigger=2).awaitTermination()
-    ev = decode_events(spark.read.parquet(f"{odd_dir}/event_log.parquet"))
-    ev = ev.withColumn("t", parse_event_time(F.col("timestamp"))).filter(F.col("t").isNotNull())
-    assert _rows(read_hourly(spark, f"{scratch}/hourly")) == _rows(hourly_counts(ev))
+def test_stream_with_restarts_equals_batch(spark, odd_dir, scratch):
+    log, root = spark.read.parquet(f"{odd_dir}/event_log.parquet"), f"{scratch}/views"
+    for part in land_in_log_order(log, f"{scratch}/log", 3):
+        start_station_views(read_log_files(spark, f"{scratch}/log/*"), f"{scratch}/checkpoint", root).awaitTermination()
+        replay_log(spark.read.parquet(part), root)
+    events = decode_events(log)
+    assert _rows(read_views(spark, root)) == _rows(views_from_events(events))
+    assert _rows(read_trips(spark, root)) == _rows(pair_rides(ride_halves(events)), list(TRIP_COLUMNS))
+    bad = ["partition", "offset", "reason"]
+    assert _rows(read_skipped(spark, root), bad) == _rows(quarantine(log), bad)
 
 
-def test_waiting_half_expires_by_processing_time(spark, scratch):
-    from stationflow.sources.event_log import LOG_SCHEMA
-    from datetime import datetime
-    import json
+def test_record_repeated_in_a_later_batch_counts_once(spark, scratch):
+    start, end, other = _record(0), _record(40000, "trip_end"), _record(32768, ride="R2")
+    broken = _record(7, value=b"{")
+    job, hourly = StationViewsJob(f"{scratch}/views"), HourlyActivityJob(f"{scratch}/hourly")
+    for i, batch in enumerate([(start, end, broken), (start, end, broken, other), (end,)]):
+        job.process_batch(_log(spark, *batch), i)
+        hourly.process_batch(_log(spark, *batch), i)
+    view = read_views(spark, f"{scratch}/views").first()
+    assert (view.event_count, view.balance, view.depart_count, view.arrive_count) == (3, -1, 1, 1)
+    assert [(r.offset, r.batch_id) for r in read_skipped(spark, f"{scratch}/views").collect()] == [(7, 0)]
+    assert [(r.starts, r.ends) for r in read_hourly(spark, f"{scratch}/hourly").collect()] == [(2, 1)]
 
-    def batch(offset, et):
-        value = json.dumps({"ride_id": "R1", "event_type": et, "station_id": "S1",
-                            "timestamp": "2026-04-01T08:00:00+00:00"}).encode()
-        return spark.createDataFrame([("bike-events", 0, offset, b"S1", value, datetime(2026, 4, 1, 8))],
-                                     LOG_SCHEMA)
 
+def test_stream_continues_on_replayed_views(spark, scratch):
+    root = f"{scratch}/views"
+    replay_log(_log(spark, _record(0)), root)
+    _log(spark, _record(0), _record(1, "trip_end", station="S2")).write.parquet(f"{scratch}/log")
+    start_station_views(read_log_files(spark, f"{scratch}/log"), f"{scratch}/checkpoint", root).awaitTermination()
+    assert _rows(read_views(spark, root), ["station_id", "event_count", "depart_count", "arrive_count"]) == [
+        ("S1", 1, 1, 0), ("S2", 1, 0, 1)]
+
+
+def test_streams_over_an_empty_log_give_empty_results(spark, scratch):
+    _log(spark).write.parquet(f"{scratch}/event_log.parquet")
+    for query in (jobs.station_views_stream, jobs.station_views_restart, jobs.stream_busiest_station,
+                  jobs.stream_hourly_station_activity, jobs.watermark_late_drop):
+        assert query(spark, scratch).count() == 0
+
+
+def test_watermark_drops_late_events_only(spark, scratch):
+    hours = [_record(i, ride=f"R{i}", at=NOON + timedelta(hours=i)) for i in range(9)]
+    arrived = NOON + timedelta(hours=7)
+    late = (*_record(20, ride="late", at=NOON)[:5], arrived)
+    in_time = (*_record(21, ride="in time", at=NOON + timedelta(hours=5, minutes=30))[:5], arrived)
+    _log(spark, *hours, late, in_time).write.parquet(f"{scratch}/event_log.parquet")
+    found = {r.window_start.hour: r.total for r in jobs.watermark_late_drop(spark, scratch).collect()}
+    assert found == {12: 1, 13: 1, 14: 1, 15: 1, 16: 1, 17: 2}
+
+
+def test_hourly_stream_equals_batch(spark, odd_dir):
+    events = decode_events(spark.read.parquet(f"{odd_dir}/event_log.parquet"))
+    timed = events.withColumn("t", parse_event_time(F.col("timestamp"))).filter(F.col("t").isNotNull())
+    assert _rows(jobs.stream_hourly_station_activity(spark, odd_dir)) == _rows(hourly_counts(timed))
+
+
+def test_waiting_half_expires_by_processing_time(spark, scratch):
     clock = {"now": 1000.0}
     job = StationViewsJob(f"{scratch}/views", ttl_seconds=3600, clock=lambda: clock["now"])
-    job.process_batch(batch(0, "trip_start"), 0)
+    job.process_batch(_log(spark, _record(0)), 0)
     clock["now"] += 3601
-    job.process_batch(batch(1, "trip_end"), 1)
+    job.process_batch(_log(spark, _record(1, "trip_end")), 1)
     assert read_trips(spark, f"{scratch}/views").count() == 0  # the start was forgotten
     clock["now"] += 10
-    job.process_batch(batch(2, "trip_start"), 2)
+    job.process_batch(_log(spark, _record(2)), 2)
     assert read_trips(spark, f"{scratch}/views").count() == 1  # the waiting end pairs
