@@ -37,4 +37,4 @@ def round_half_even_2(x: Column) -> Column:
 
 def parse_decimal_long(text: Column) -> Column:
     """Parse plain decimal integer text (optional sign) to BIGINT, else null."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))

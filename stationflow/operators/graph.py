@@ -89,33 +89,35 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     return labels
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 20) -> DataFrame:
+def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     """Weighted label propagation over undirected ``edges`` (``src, dst, w``).
 
-    Every node starts with its own id; each round every node takes the label
-    carrying the most edge weight among its neighbours, ties to the least
-    label, and keeps its label when it has no neighbours. Stops when no
-    label changes or after ``max_iter`` rounds. Returns ``id, label``.
+    Every node starts with its own id and moves to the label that carries the
+    most edge weight among its neighbours, ties to the least label, if that is
+    more than its own label carries. In each round only the nodes picked by a
+    hash of node and round may move, so that neighbours do not swap labels for
+    ever. Ends when no node at all wants to move. Returns ``id, label``.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(nodes.sparkSession)
     both = (edges.select("src", "dst", "w")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
             .filter(F.col("src") != F.col("dst"))
             .groupBy("src", "dst").agg(F.sum("w").alias("w")).checkpoint(eager=True))
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
+    for turn in range(max_iter):
         votes = (both.join(labels.select(F.col("id").alias("src"), "label"), "src")
-                 .groupBy(F.col("dst").alias("id"), "label").agg(F.sum("w").alias("weight")))
-        top = votes.groupBy("id").agg(F.max("weight").alias("top"))
-        best = (votes.join(top, "id").filter(F.col("weight") == F.col("top"))
-                .groupBy("id").agg(F.min("label").alias("best")))
+                 .groupBy(F.col("dst").alias("id"), "label").agg(F.sum("w").alias("weight"))
+                 .join(labels.select("id", F.col("label").alias("own")), "id"))
+        best = votes.groupBy("id").agg(
+            F.min(F.struct(-F.col("weight"), "label")).alias("best"),
+            F.coalesce(F.max(F.when(F.col("label") == F.col("own"), F.col("weight"))), F.lit(0.0)).alias("held"))
+        best = best.select("id", F.when(-F.col("best.col1") > F.col("held"), F.col("best.label")).alias("wanted"))
+        picked = F.xxhash64("id", F.lit(turn)) % 2 == 0
         new = (labels.join(best, "id", "left")
-               .select("id", F.coalesce("best", "label").alias("label"),
-                       (F.coalesce("best", "label") != F.col("label")).alias("changed"))
+               .select("id", F.when(picked, F.coalesce("wanted", "label")).otherwise(F.col("label")).alias("label"),
+                       F.col("wanted").isNotNull().alias("unsettled"))
                .checkpoint(eager=True))
-        changed = new.filter("changed").limit(1).count()
-        labels = new.drop("changed")
-        if changed == 0:
-            break
-    return labels
+        labels = new.drop("unsettled")
+        if new.filter("unsettled").isEmpty():
+            return labels
+    raise RuntimeError(f"labels still change after {max_iter} rounds")

@@ -11,6 +11,7 @@ from stationflow.plans.inputs import event_log, valid_events
 from stationflow.session import work_dir
 from stationflow.sources.event_log import (
     EVENT_FIELDS,
+    REQUIRED_FIELDS,
     VALID_EVENTS_SQL,
     classify,
     distinct_records,
@@ -185,3 +186,58 @@ def log_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.max("lag").alias("max_lag_seconds"),
                  F.count_if(F.col("lag") > 3600).cast("long").alias("late_1h"),
                  F.count_if(F.col("lag") > 86400).cast("long").alias("late_24h")))
+
+
+def log_health(log: DataFrame) -> DataFrame:
+    """Per log partition and hour: records, invalid ones, greatest delivery lag and longest wait.
+
+    A wait is the time since the partition's record before, in whatever hour
+    that was. Waits are found within each minute first and then between
+    minutes, so no task sorts a whole log partition.
+    """
+    event_time = parse_event_time(F.when(F.col("reason").isNull(), F.col("vals.timestamp")))
+    records = (classify(log).select("partition", "offset", F.unix_micros("timestamp").alias("at"),
+                                    F.col("reason").isNotNull().alias("bad"), F.unix_micros(event_time).alias("event_at"))
+               .distinct().withColumn("minute", F.floor(F.col("at") / 60_000_000)))
+    within = Window.partitionBy("partition", "minute").orderBy("at")
+    minutes = (records.withColumn("wait", F.col("at") - F.lag("at").over(within)).groupBy("partition", "minute")
+               .agg(F.count(F.lit(1)).alias("records"), F.count_if("bad").alias("invalid"), F.max("wait").alias("wait"),
+                    F.max(F.col("at") - F.col("event_at")).alias("lag"), F.min("at").alias("first"), F.max("at").alias("last")))
+    before = F.lag("last").over(Window.partitionBy("partition").orderBy("minute"))
+    return (minutes.withColumn("wait", F.greatest("wait", F.col("first") - before))
+            .groupBy("partition", F.timestamp_seconds(F.floor(F.col("minute") / 60) * 3600).alias("hour_start"))
+            .agg(F.sum("records").alias("records"), F.sum("invalid").alias("invalid"),
+                 (F.max("lag") / 1e6).alias("max_lag_seconds"), (F.max("wait") / 1e6).alias("idle_seconds")))
+
+
+def log_health_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Is the log keeping up, are there errors, did a partition stand still: hour by hour."""
+    return log_health(event_log(spark, tables_dir))
+
+
+def schema_versions(log: DataFrame) -> DataFrame:
+    """Every set of top-level field names and types among the log's JSON objects,
+    with its number of records, first and last time, and whether the view job can
+    read such events."""
+    objects = classify(log).filter("reason is null or reason = 'missing_field'")
+    members = F.map_entries(F.variant_get("json", "$", "map<string,variant>"))
+
+    def typed(member):
+        kind = F.schema_of_variant(member["value"])
+        name = (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+                .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+        return F.struct(member["key"].alias("name"), name.alias("type"))
+
+    shapes = objects.select("partition", "offset", "timestamp", F.array_sort(F.transform(members, typed)).alias("shape")).distinct()
+    readable = F.lit(True)
+    for field in REQUIRED_FIELDS:
+        readable &= F.array_contains("shape", F.struct(F.lit(field).alias("name"), F.lit("string").alias("type")))
+    text = F.array_join(F.transform("shape", lambda m: F.concat(m["name"], F.lit(":"), m["type"])), ",")
+    return (shapes.groupBy(text.alias("schema"), readable.alias("readable"))
+            .agg(F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
+            .select("schema", "records", "first_time", "last_time", "readable"))
+
+
+def event_schema_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every shape of event that producers have sent, since when, and whether it is readable."""
+    return schema_versions(event_log(spark, tables_dir))

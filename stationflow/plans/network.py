@@ -5,26 +5,34 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.graph import connected_components, label_propagation, pagerank
 from stationflow.operators.station_state import END, START
 from stationflow.plans.inputs import trips
 from stationflow.plans.timeseries import timed_events
+from stationflow.session import stored
 
 
 def _flow(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Nodes (stations that start or end a trip) and directed edges weighted
-    by trip counts, from all paired trips."""
+    by trip counts, from all paired trips. The edges are stored, so the log is
+    paired once however often they are read."""
     t = trips(spark, tables_dir)
-    edges = (t.groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
-             .agg(F.count(F.lit(1)).cast("double").alias("w")))
+    edges = stored(t.groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
+                   .agg(F.count(F.lit(1)).cast("double").alias("w")), "flow-edges")
     nodes = (edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
              .distinct())
     return nodes, edges
 
 
+def _with_group_size(labels: DataFrame, group: str, size: str) -> DataFrame:
+    """Stations with their group's name and size; a group of any size stays spread over tasks."""
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias(size))
+    return labels.join(sizes, "label").select(F.col("id").alias("station_id"), F.col("label").alias(group), size)
+
+
 def station_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations ranked by PageRank over trips, edges weighted by trip counts."""
     nodes, edges = _flow(spark, tables_dir)
@@ -35,20 +43,14 @@ def station_flow_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of the undirected flow graph, named by their
     least station id, with their size."""
     nodes, edges = _flow(spark, tables_dir)
-    labels = connected_components(nodes, edges)
-    return labels.select(
-        F.col("id").alias("station_id"), F.col("label").alias("component_id"),
-        F.count(F.lit(1)).over(Window.partitionBy("label")).alias("component_size"))
+    return _with_group_size(connected_components(nodes, edges), "component_id", "component_size")
 
 
 def station_label_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Communities of stations that exchange many trips, by weighted label
     propagation; each named by the label it converged to."""
     nodes, edges = _flow(spark, tables_dir)
-    labels = label_propagation(nodes, edges)
-    return labels.select(
-        F.col("id").alias("station_id"), F.col("label").alias("community_id"),
-        F.count(F.lit(1)).over(Window.partitionBy("label")).alias("community_size"))
+    return _with_group_size(label_propagation(nodes, edges), "community_id", "community_size")
 
 
 # Hours counted as commuting peaks when labelling profile clusters.

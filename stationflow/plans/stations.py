@@ -175,13 +175,12 @@ def approx_distinct_rides(spark: SparkSession, tables_dir: str, rsd: float = 0.0
             .agg(F.approx_count_distinct("ride_id", rsd).cast("double").alias("rides_estimate")))
 
 
-def approx_top_stations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` busiest stations by event count.
+def approx_top_stations(spark: SparkSession, tables_dir: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` busiest stations by event count, from frequent-item sketches.
 
-    Counts are combined map-side per station, so each task keeps one counter
-    per station it has seen -- memory bounded by the number of stations, not
-    by the events -- and the estimates are exact.
+    Every task keeps at most ``tracked`` counters, however many stations there
+    are, and the sketches merge. Estimates are off by less than 0.05 % of all
+    events with the default, and exact while all stations fit.
     """
-    counts = _event_counts(spark, tables_dir)
-    return (counts.orderBy(F.col("event_count").desc(), _utf8_key("station_id").desc()).limit(k)
-            .select("station_id", F.col("event_count").alias("count_estimate")))
+    top = valid_events(spark, tables_dir).agg(F.expr(f"approx_top_k(station_id, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top").alias("station_id", "count_estimate"))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.numbers import parse_decimal_long, round_half_even_2
+from stationflow.plans.inputs import valid_events
+from stationflow.plans.views import views_from_events
 from stationflow.session import configure, table, work_dir
 from stationflow.sources.view_tables import publish_version, read_table
 
@@ -160,15 +162,23 @@ def upserted_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_updates(table(spark, tables_dir, "view_store"), table(spark, tables_dir, "view_updates"))
 
 
-def view_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the delivered update batches to the store and publish the new
-    store as one committed version, so readers never see half a batch."""
+def publish_updates(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Apply the delivered update batches to the store and to the activity
+    ranking and publish both as one version under ``root``: a reader sees both
+    with an update or both without it."""
     configure(spark)
     updates = table(spark, tables_dir, "view_updates")
-    for row in unknown_kinds(updates).collect():
-        log.warning("skipped %d updates of unknown kind %r", row.skipped, row.kind)
+    unknown = unknown_kinds(updates).agg(F.count("*").alias("kinds"), F.sum("skipped").alias("skipped")).first()
+    if unknown.kinds:
+        log.warning("skipped %d updates of %d unknown kinds", unknown.skipped, unknown.kinds)
+    publish_version(spark, root, {"store": apply_updates(table(spark, tables_dir, "view_store"), updates),
+                                  "activity_ranking": ranked(spark, tables_dir)})
+
+
+def view_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The view store after all delivered update batches."""
     root = work_dir(spark, "store")
-    publish_version(spark, root, {"store": apply_updates(table(spark, tables_dir, "view_store"), updates)})
+    publish_updates(spark, tables_dir, root)
     return read_table(spark, root, "store")
 
 
@@ -189,9 +199,11 @@ def ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def activity_ranking_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Maintain the activity ranking from station_state updates; scores are
-    absolute, so replays converge."""
-    return ranked(spark, tables_dir)
+    """The activity ranking after all delivered update batches, published with
+    the store; scores are absolute, so replays converge."""
+    root = work_dir(spark, "store")
+    publish_updates(spark, tables_dir, root)
+    return read_table(spark, root, "activity_ranking")
 
 
 def _station_keys(store: DataFrame) -> DataFrame:
@@ -264,3 +276,76 @@ def ranking_store_consistency(spark: SparkSession, tables_dir: str) -> DataFrame
              .when(F.col("score") != count.cast("double"), F.lit("mismatch")))
     return (both.select("station_id", "score", count.alias("event_count"), issue.alias("issue"))
             .filter(F.col("issue").isNotNull()))
+
+
+_STATE_FIELDS = ("last_timestamp", "last_event_type", "balance", "event_count")
+_TRIP_FIELDS = ("depart_sum", "depart_count", "arrive_sum", "arrive_count")
+
+
+def differing_fields(store: DataFrame, views: DataFrame) -> DataFrame:
+    """``station_id, field, stored, replayed`` where ``store`` differs from ``views``.
+
+    Values are compared as text. What either side lacks is null, or 0 for the
+    four trip fields, and stations that only one side knows are compared too.
+    """
+    keys = _station_keys(store)
+
+    def stored_text(suffix: str, fields: tuple[str, ...]) -> list:
+        return [F.max(F.when(F.col("suffix") == suffix, F.col("fields").getItem(f))).alias(f) for f in fields]
+
+    held = keys.groupBy("station_id").agg(*stored_text("state", _STATE_FIELDS), *stored_text("trip_stats", _TRIP_FIELDS))
+    both = held.alias("s").join(views.alias("v"), "station_id", "full")
+
+    def text(side: str, f: str):
+        value = F.col(f"{side}.{f}").cast("string")
+        return F.coalesce(value, F.lit("0")) if f in _TRIP_FIELDS else value
+
+    cells = F.array(*[F.struct(F.lit(f).alias("field"), text("s", f).alias("stored"), text("v", f).alias("replayed"))
+                      for f in _STATE_FIELDS + _TRIP_FIELDS])
+    return both.select("station_id", F.inline(cells)).filter(~F.col("stored").eqNullSafe(F.col("replayed")))
+
+
+def station_views_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the upserted store that differs from a replay of the whole log."""
+    return differing_fields(upserted_store(spark, tables_dir), views_from_events(valid_events(spark, tables_dir)))
+
+
+def look_up_stations(store: DataFrame, ids: DataFrame) -> DataFrame:
+    """Answers from ``store`` for each distinct ``station_id`` of ``ids``.
+
+    ``has_`` columns tell a station without an answer from one whose answer is
+    0. A null value, or a number that is not a decimal integer, is no answer.
+    """
+    def hashes(name: str) -> DataFrame:
+        return store.select(F.col("key").alias(f"{name}_key"), F.col("fields").alias(name))
+
+    def key(suffix: str):
+        return F.concat(F.lit("station:"), F.col("station_id"), F.lit(f":{suffix}"))
+
+    def number(name: str, f: str):
+        return parse_decimal_long(F.col(name).getItem(f))
+
+    found = (ids.select("station_id").distinct()
+             .join(hashes("s"), key("state") == F.col("s_key"), "left")
+             .join(hashes("t"), key("trip_stats") == F.col("t_key"), "left"))
+    active = F.coalesce(F.col("s").getItem("last_timestamp") != "", F.lit(False))
+    travelled = F.coalesce(F.exists(F.map_values("t"), lambda v: v.isNotNull()), F.lit(False))
+    found = found.select(
+        "station_id", active.alias("has_activity"), travelled.alias("has_trip_stats"), number("s", "balance").alias("balance"),
+        *[F.when(active, F.col("s").getItem(f)).alias(f) for f in ("last_timestamp", "last_event_type")],
+        *[number("t", f).alias(f) for f in ("depart_sum", "arrive_sum")],
+        *[F.when(travelled, F.coalesce(number("t", f), F.lit(0))).alias(f) for f in ("depart_count", "arrive_count")])
+    return found.select(
+        "station_id", "has_activity", "last_timestamp", "last_event_type", F.col("balance").isNotNull().alias("has_balance"),
+        "balance", "has_trip_stats", _mean("depart_sum", "depart_count").alias("avg_departure_seconds"),
+        _mean("arrive_sum", "arrive_count").alias("avg_arrival_seconds"),
+        F.col("depart_count").alias("departure_trips"), F.col("arrive_count").alias("arrival_trips"))
+
+
+def station_answer_lookup(spark: SparkSession, tables_dir: str, station_ids: list[str] | None = None) -> DataFrame:
+    """Answers from the stored views for ``station_ids``, by default for every
+    station that the update batches name."""
+    configure(spark)
+    ids = (table(spark, tables_dir, "view_updates") if station_ids is None
+           else spark.createDataFrame([(i,) for i in station_ids], "station_id string"))
+    return look_up_stations(table(spark, tables_dir, "view_store"), ids)

@@ -106,7 +106,7 @@ class StationViewsJob:
                 log.warning("batch %d: skipped %d records (%s)", batch_id, row["count"], row["reason"])
             events = records.filter("reason is null").drop("reason", "field", "raw")
             state = self._merge_state(spark, events).persist()
-            rides, trips = self._pair(spark, events, now)
+            rides, trips, pairing = self._pair(spark, events, now)
             trips = trips.persist()
             ranking = state.select("station_id", F.col("event_count").cast("double").alias("score"))
             busiest = (state.orderBy(F.col("event_count").desc(), F.col("station_id").cast("binary").desc())
@@ -119,8 +119,8 @@ class StationViewsJob:
                                           F.lit(batch_id).cast("long").alias("batch_id")),
                 "applied": positions(records),
             })
-            state.unpersist()
-            trips.unpersist()
+            for cached in (state, trips, pairing):
+                cached.unpersist()
         finally:
             records.unpersist()
 
@@ -148,7 +148,8 @@ class StationViewsJob:
             pick(F.col("l.offset"), F.col("last_offset")).alias("last_offset"),
             pick(F.col("l.partition"), F.col("last_partition")).alias("last_partition"))
 
-    def _pair(self, spark: SparkSession, events: DataFrame, now: float) -> tuple[DataFrame, DataFrame]:
+    def _pair(self, spark: SparkSession, events: DataFrame, now: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The new ride slots, the batch's trips, and the cached pairing that both come from."""
         ttl = float(self.ttl_seconds)
         prev = self._previous(spark, "ride_slots", RIDES_SCHEMA)
         # Expiry: a stored half older than the TTL is forgotten; a ride with an
@@ -161,7 +162,7 @@ class StationViewsJob:
         waiting = (touched.filter(F.col("slot").isNotNull())
                    .select("ride_id", *[F.col(f"slot.{c}").alias(c) for c in HALF_FIELDS])
                    .withColumn("_prior", F.lit(True)))
-        marked = _marked(waiting.unionByName(halves))
+        marked = _marked(waiting.unionByName(halves)).persist()
         done = touched.select("ride_id", "trips_done", "stored_at")
         completing = (marked.filter(F.col("_completes"))
                       .select("ride_id", "trip_no", F.col("_pending").alias("stored"),
@@ -187,7 +188,7 @@ class StationViewsJob:
             (F.coalesce("trips_done", F.lit(0)) + F.col("n_done")).cast("long").alias("trips_done"),
             F.lit(now).alias("touched_at"))
         kept = prev.join(batch_rides, "ride_id", "left_anti")
-        return kept.unionByName(new_rows), trips
+        return kept.unionByName(new_rows), trips, marked
 
     def _merge_totals(self, spark: SparkSession, trips: DataFrame) -> DataFrame:
         batch = trip_totals(trip_legs(trips))
