@@ -16,6 +16,7 @@ from stationflow.sources.trip_csv import (
     HEADER_FIELDS,
     bound_lines,
     classify_lines,
+    read_csv_lines,
     rejects,
     trip_events,
     typed_trips,
@@ -92,12 +93,18 @@ def ingest_trip_csv(lines: DataFrame, log_path: str, rejects_path: str, topic: s
     try:
         rejects(classified).write.mode("errorifexists").parquet(rejects_path)
         events = positioned_events(classified)
+        publish_events(events, log_path, topic, partitions)
     finally:
         classified.unpersist()
-    publish_events(events, log_path, topic, partitions)
     return events.select("position", *EVENT_FIELDS)
 
 
+def ingest_trip_files(spark: SparkSession, paths: str | list[str], log_path: str, rejects_path: str,
+                      topic: str = DEFAULT_TOPIC, partitions: int = DEFAULT_LOG_PARTITIONS) -> DataFrame:
+    """:func:`ingest_trip_csv` straight from CSV files, each with its own header."""
+    return ingest_trip_csv(read_csv_lines(configure(spark), paths), log_path, rejects_path, topic, partitions)
+
+
 def trip_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn the trip CSV lines into chronological start and end events and
     publish them to a keyed event log."""

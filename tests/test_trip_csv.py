@@ -10,9 +10,11 @@ from datetime import datetime, timezone
 import pandas as pd
 import pytest
 
-from stationflow.plans.trip_csv import ingest_trip_csv, positioned_events
+from stationflow.operators.pairing import pair_rides, ride_halves
+from stationflow.plans.trip_csv import ingest_trip_csv, ingest_trip_files, positioned_events
 from stationflow.plans.trips import paired_trips
 from stationflow.session import table
+from stationflow.sources.event_log import decode_events
 from stationflow.sources.trip_csv import (
     MissingColumnError,
     bound_lines,
@@ -156,3 +158,20 @@ def test_wide_files_and_reused_rides_survive_publishing(spark, scratch):
                     f"{scratch}/rejects").count()
     trips = paired_trips(spark, scratch)
     assert [r.duration_seconds for r in trips.collect()] == [1800] * 16
+
+
+def test_files_become_a_log_that_pairs_reused_ride_ids(spark, scratch):
+    # Trips made up for the test: two files with different column orders, one ride id used by every trip.
+    names = ["ride_id", "rideable_type", "started_at", "ended_at", "start_station_name", "start_station_id",
+             "end_station_name", "end_station_id", "member_casual"]
+    trips = [["R", "bike", f"2026-04-01 {h:02}:00:00", f"2026-04-01 {h:02}:{h + 1:02}:00", "A, north", "a", "B", "b", "member"]
+             for h in range(8)]
+    os.makedirs(f"{scratch}/files")
+    for name, order, rows in (("1.csv", 1, trips[::2]), ("2.csv", -1, trips[1::2] + [["R", "bike", "soon", *trips[0][3:]]])):
+        with open(f"{scratch}/files/{name}", "w", encoding="utf-8", newline="") as out:
+            csv.writer(out).writerows(row[::order] for row in [names, *rows])
+    events = ingest_trip_files(spark, f"{scratch}/files", f"{scratch}/log", f"{scratch}/rejects")
+    assert [r.event_type for r in events.orderBy("position").collect()] == ["trip_start", "trip_end"] * 8
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [("2.csv", 6, "bad_started_at", "soon")]
+    paired = pair_rides(ride_halves(decode_events(spark.read.parquet(f"{scratch}/log")))).collect()
+    assert sorted(t.duration_seconds for t in paired) == [60 * (h + 1) for h in range(8)]
