@@ -5,10 +5,14 @@ MinHash values; an edited window shares each value with a chance of its
 similarity. With eight values a similarity of one half is found with a chance
 of 99.6 percent at a single place, and a notice has many. Every place found is
 then decided by how many of the template's shingles the text really has there.
+A notice shorter than a shingle is one shingle of its own length.
+
+Of notices that overlap in a text only the fullest counts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -19,13 +23,16 @@ from pyspark.sql import functions as F
 from stationflow.llm.word_arrays import folded_bytes, gram_hashes, mix, text_slices, word_hashes, word_spans
 from stationflow.session import table
 
+#: Name of the notice that stands before license identifiers; the identifiers are the licenses found.
+SPDX = "SPDX"
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met")
 #: License identifiers and the notices that declare them.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "You may not use this file except in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-                     "the following conditions are met"),
+    ("BSD-3-Clause", _BSD),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -37,18 +44,38 @@ NOTICES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("All-Rights-Reserved", "All rights reserved."),
+    (SPDX, "SPDX-License-Identifier:"),
 )
+_IDENTIFIER = r"\(* *[A-Za-z0-9][A-Za-z0-9.+-]* *\)*"
+_TAG = re.compile(rf"(?i:SPDX-License-Identifier) *:[ \t]*({_IDENTIFIER}(?: *\b(?:AND|OR|WITH) +{_IDENTIFIER})*)")
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.75
 _VALUES = 8
 _SALTS = mix(np.arange(1, _VALUES + 1, dtype=np.uint64))
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle hashes from every word on, and the first word of each text."""
-    data, bounds = folded_bytes(texts, digits=True)
-    starts, first = word_spans(data, bounds)
-    return gram_hashes(word_hashes(data, starts), SHINGLE_WORDS), first
+class _Words:
+    """The folded words of texts: bytes, hashes and the first word of each text."""
+
+    def __init__(self, texts: pa.Array):
+        self.data, bounds = folded_bytes(texts, digits=True)
+        self.starts, self.first = word_spans(self.data, bounds)
+        self.hashes = word_hashes(self.data, self.starts)
+
+
+def declared_identifiers(text: str) -> Iterator[tuple[str, int]]:
+    """License identifiers after SPDX tags, and the word at which each tag begins.
+
+    All licenses of an expression count, exceptions to them do not. ``-only``,
+    ``-or-later`` and ``+`` are left out, as other notices do not tell them.
+    """
+    for tag in _TAG.finditer(text):
+        word = len(re.findall(rb"[A-Za-z0-9\x80-\xff]+", text[:tag.start()].encode()))
+        expression = re.sub(r"\bWITH +[^\s()]+", " ", tag[1])
+        for name in re.findall(r"[^\s()]+", expression):
+            if name not in ("AND", "OR"):
+                yield re.sub(r"(?:-only|-or-later|\+)?\.?$", "", name, count=1), word
 
 
 def _window_values(shingles: np.ndarray, widths: Sequence[int]) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -63,19 +90,37 @@ def _window_values(shingles: np.ndarray, widths: Sequence[int]) -> Iterator[tupl
             least, width = np.minimum(least[:-width], least[width:]), 2 * width
 
 
+def _stretches(places: list[int], shingles: list[int], size: int) -> Iterator[tuple[int, int, int]]:
+    """``(distinct shingles, first place, last place)`` of every stretch that holds enough of a notice's ``size`` shingles."""
+    for i, begin in enumerate(places):
+        seen, last = set(), begin
+        for place, shingle in zip(places[i:], shingles[i:]):
+            if place > begin + 2 * size or len(seen) == size:
+                break
+            if shingle not in seen:
+                seen.add(shingle)
+                last = place
+        if len(seen) >= LEAST_CONTAINMENT * size:
+            yield len(seen), begin, last
+
+
 class Templates:
     """Shingle sets of notices, and an index from window values to notices."""
 
     def __init__(self, notices: Sequence[tuple[str, str]]):
-        self.names, self.sets, index = [], [], {}
+        self.names, self.sets, self.short, index = [], [], {}, {}
         for name, text in notices:
-            shingles, _ = _shingles(pa.array([text], pa.string()))
-            if not len(shingles):
-                raise ValueError(f"notice of fewer than {SHINGLE_WORDS} words: {text!r}")
-            width = 1 << (len(shingles).bit_length() - 1)
-            for w, k, least in _window_values(shingles, [width]):
-                for value in least.tolist():
-                    index.setdefault((w, k), []).append((value, len(self.names)))
+            words = _Words(pa.array([text], pa.string())).hashes
+            if not len(words):
+                raise ValueError(f"notice without a word: {text!r}")
+            shingles = gram_hashes(words, min(SHINGLE_WORDS, len(words)))
+            if len(words) < SHINGLE_WORDS:
+                self.short.setdefault(len(words), []).append((shingles[0], len(self.names)))
+            else:
+                width = 1 << (len(shingles).bit_length() - 1)
+                for w, k, least in _window_values(shingles, [width]):
+                    for value in least.tolist():
+                        index.setdefault((w, k), []).append((value, len(self.names)))
             self.names.append(name), self.sets.append(np.unique(shingles))
         self.widths = sorted({w for w, _ in index})
         self.index = {}
@@ -85,9 +130,17 @@ class Templates:
             cells[np.array(values, dtype=np.uint64) >> np.uint64(48)] = True
             self.index[key] = np.array(values, dtype=np.uint64), np.array(owners), cells
 
-    def found(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
-        """``(text, notice, containment, first word)``, the best place of each notice in each text."""
-        shingles, first = _shingles(texts)
+    def _candidates(self, words: _Words) -> Iterator[tuple[int, int, float, int, int]]:
+        """``(text, notice, containment, first word, end)`` of every place that holds enough of a notice."""
+        first = words.first
+        for n, notices in self.short.items():
+            grams = gram_hashes(words.hashes, n)
+            for value, owner in notices:
+                for at in np.flatnonzero(grams == value).tolist():
+                    text = int(np.searchsorted(first, at, side="right")) - 1
+                    if at + n <= first[text + 1]:
+                        yield text, owner, 1.0, at, at + n
+        shingles = gram_hashes(words.hashes, SHINGLE_WORDS)
         places: set[tuple[int, int]] = set()
         for width, k, least in _window_values(shingles, self.widths) if self.widths else ():
             values, owners, cells = self.index[width, k]
@@ -96,29 +149,41 @@ class Templates:
             for at, a, b in zip(near[low < high].tolist(), low[low < high].tolist(), high[low < high].tolist()):
                 # Neighbouring windows point to one place.
                 places.update((int(owner), at // (1 + len(self.sets[owner]) // 2)) for owner in owners[a:b])
-        best: dict[tuple[int, int], tuple[float, int]] = {}
         for owner, cell in places:
             size = len(self.sets[owner])
             middle = cell * (1 + size // 2)
             for text in {int(np.searchsorted(first, m, side="right")) - 1 for m in (middle, middle + size // 2)}:
-                if not 0 <= text < len(texts):
+                if not 0 <= text < len(first) - 1:
                     continue
                 a = max(int(first[text]), middle - size)
-                b = min(int(first[text + 1]) - SHINGLE_WORDS + 1, middle + 2 * size + 1)
-                hits = np.flatnonzero(np.isin(shingles[a:max(a, b)], self.sets[owner]))
-                if len(hits):
-                    share = len(np.unique(shingles[a:b][hits])) / size
-                    best[text, owner] = max(best.get((text, owner), (0.0, 0)), (share, -(a + int(hits[0]) - int(first[text]))))
-        for (text, owner), (share, word) in sorted(best.items()):
-            if share >= LEAST_CONTAINMENT:
-                yield text, owner, share, -word
+                b = max(a, min(int(first[text + 1]) - SHINGLE_WORDS + 1, middle + 2 * size + 1))
+                hits = a + np.flatnonzero(np.isin(shingles[a:b], self.sets[owner]))
+                for n, begin, last in _stretches(hits.tolist(), shingles[hits].tolist(), size):
+                    yield text, owner, n / size, begin, last + SHINGLE_WORDS
+
+    def found(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
+        """``(text, notice, containment, first word)``, the best place of each notice in each text."""
+        words = _Words(texts)
+        by_text: dict[int, list[tuple]] = {}
+        for text, owner, share, begin, end in set(self._candidates(words)):
+            by_text.setdefault(text, []).append((-round(share * len(self.sets[owner])), -share, owner, begin, end))
+        for text, candidates in sorted(by_text.items()):
+            taken: list[tuple[int, int]] = []
+            best: dict[int, tuple[float, int]] = {}
+            for _, share, owner, begin, end in sorted(candidates):
+                if all(end <= a or b <= begin for a, b in taken):
+                    taken.append((begin, end))
+                    best[owner] = min(best.get(owner, (0.0, 0)), (share, begin - int(words.first[text])))
+            for owner, (share, word) in sorted(best.items()):
+                yield text, owner, -share, word
 
 
 def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
     """``id, license, notice, containment, first_word`` for every notice in ``docs`` (``id, text``).
 
-    ``notice`` counts the notices from 0. Case and punctuation do not matter. A null,
-    empty or very short text has no notice; repeated rows are scanned each.
+    ``notice`` counts the notices from 0. Case and punctuation do not matter. A
+    notice named :data:`SPDX` gives a row for every license identifier that follows
+    it. A null or empty text has no notice; repeated rows are scanned each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Templates(notices))
 
@@ -126,8 +191,13 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES)
         templates = shared.value
         for batch in batches:
             for part in text_slices(batch, "text"):
-                rows = [(part.column("id")[text].as_py(), templates.names[owner], owner, share, word)
-                        for text, owner, share, word in templates.found(part.column("text"))]
+                rows = []
+                for text, owner, share, word in templates.found(part.column("text")):
+                    licenses = {templates.names[owner]: word}
+                    if templates.names[owner] == SPDX:
+                        # Reversed, so that the first place of each identifier stays.
+                        licenses = dict(reversed([*declared_identifiers(part.column("text")[text].as_py())]))
+                    rows += [(part.column("id")[text].as_py(), name, owner, share, at) for name, at in licenses.items()]
                 columns = list(zip(*rows)) or [[]] * 5
                 kinds = (pa.int64(), pa.string(), pa.int64(), pa.float64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

@@ -185,6 +185,14 @@ def test_license_notices_survive_reflow_and_small_edits(spark):
     assert {(r.id, r.license) for r in found} == {(1, "MIT"), (2, "GPL-3.0")}
 
 
+def test_short_license_notices_are_found(spark):
+    docs = [(1, f"{prose(1)}\nAll rights reserved."), (2, f"# SPDX-License-Identifier: MIT\n{prose(2)}"), (3, "all rights"), (4, "reserved"),
+            (5, f"{prose(3)}\n// SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR MIT-0\n{prose(4)}")]
+    found = license_scan.scan_licenses(spark.createDataFrame(docs, "id long, text string").coalesce(1)).collect()
+    assert {(r.id, r.license, r.first_word) for r in found} == {
+        (1, "All-Rights-Reserved", 80), (2, "MIT", 0), (5, "GPL-2.0", 80), (5, "MIT-0", 80)}
+
+
 def test_line_field_separates_made_up_junk(spark):
     good = [f"{prose(i, 30).capitalize()}.\n{prose(i + 1, 12).capitalize()}." for i in range(60)]
     junk = [" | ".join(prose(i, 30).split()) + "\n" + prose(i, 12).upper() + "!!" for i in range(60)]
