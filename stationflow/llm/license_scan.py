@@ -7,7 +7,8 @@ of 99.6 percent at a single place, and a notice has many. Every place found is
 then decided by how many of the template's shingles the text really has there.
 A notice shorter than a shingle is one shingle of its own length.
 
-Of notices that overlap in a text only the fullest counts.
+Related licenses share most of their notices. The words that tell them apart
+must be there, and of notices that overlap in a text only the fullest counts.
 """
 
 from __future__ import annotations
@@ -27,7 +28,30 @@ from stationflow.session import table
 SPDX = "SPDX"
 _BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met")
-#: License identifiers and the notices that declare them.
+#: Licenses of the GNU family: title, the word after "GNU" that tells it apart, and versions.
+_GNU = {
+    "GPL": ("General Public License", r"(?!lesser|library|affero)\w+", ("1.0", "2.0", "3.0")),
+    "LGPL": ("Lesser General Public License", "(?:lesser|library)", ("2.0", "2.1", "3.0")),
+    "AGPL": ("Affero General Public License", "affero", ("3.0",)),
+}
+_GNU_GRANT = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+              "by the Free Software Foundation")
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    """Notices with each version, then those without: on equal terms the first one counts."""
+    for name, (title, _, versions) in _GNU.items():
+        for version in versions:
+            number = version.removesuffix(".0")
+            yield f"{name}-{version}", f"Licensed under the GNU {title}, version {number}."
+            yield f"{name}-{version}", f"{_GNU_GRANT.format(title)}, either version {number} of the License"
+    for name, (title, _, _) in _GNU.items():
+        yield name, f"Licensed under the GNU {title}."
+        yield name, _GNU_GRANT.format(title)
+
+
+#: License identifiers and the notices that declare them. A family's name stands for a notice
+#: that does not say which of its licenses it means.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "You may not use this file except in compliance with the License. You may obtain a copy of the License at "
@@ -46,7 +70,28 @@ NOTICES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("All-Rights-Reserved", "All rights reserved."),
     (SPDX, "SPDX-License-Identifier:"),
+    ("BSD-4-Clause", _BSD), ("BSD-2-Clause", _BSD), ("BSD", _BSD),
+    *_gnu_notices(),
 )
+
+
+def _gnu_words(word: str, version: str) -> str:
+    """Pattern for the first GNU license named and its version, on either side of the name."""
+    number = version.replace(".0", "(?! [1-9])").replace(".", " ")
+    return (rf"(?:(?!\bgnu\b).)*(?:\bversion {number}(?: 0)?(?: only)? of the gnu {word}|"
+            rf"\bgnu {word}(?: (?!version\b|v\d)\w+){{0,14}}? (?:version |v ?){number}\b)")
+
+
+#: What the words from a notice's beginning on must match, where its shingles do not tell the license.
+TELLING_WORDS = {
+    "BSD-4-Clause": "(?=.*advertising materials mentioning).*endorse or promote",
+    "BSD-3-Clause": "(?!.*advertising materials mentioning).*endorse or promote",
+    "BSD-2-Clause": "(?!.*endorse or promote).*this software is provided",
+    **{name: rf"(?:(?!\bgnu\b).)*\bgnu {word}" for name, (_, word, _) in _GNU.items()},
+    **{f"{name}-{v}": _gnu_words(word, v) for name, (_, word, versions) in _GNU.items() for v in versions},
+}
+#: Words after a notice's beginning that may tell the license: the conditions of the BSD licenses have about 200.
+_TELLING_SPAN = 250
 _IDENTIFIER = r"\(* *[A-Za-z0-9][A-Za-z0-9.+-]* *\)*"
 _TAG = re.compile(rf"(?i:SPDX-License-Identifier) *:[ \t]*({_IDENTIFIER}(?: *\b(?:AND|OR|WITH) +{_IDENTIFIER})*)")
 SHINGLE_WORDS = 5
@@ -63,6 +108,10 @@ class _Words:
         self.starts, self.first = word_spans(self.data, bounds)
         self.hashes = word_hashes(self.data, self.starts)
 
+    def between(self, a: int, b: int) -> str:
+        end = self.starts[b] if b < len(self.starts) else len(self.data)
+        return self.data[self.starts[a]:end].tobytes().decode("utf-8", "replace")
+
 
 def declared_identifiers(text: str) -> Iterator[tuple[str, int]]:
     """License identifiers after SPDX tags, and the word at which each tag begins.
@@ -122,6 +171,7 @@ class Templates:
                     for value in least.tolist():
                         index.setdefault((w, k), []).append((value, len(self.names)))
             self.names.append(name), self.sets.append(np.unique(shingles))
+        self.telling = [re.compile(TELLING_WORDS.get(name, "")) for name in self.names]
         self.widths = sorted({w for w, _ in index})
         self.index = {}
         for key, entries in index.items():
@@ -166,7 +216,10 @@ class Templates:
         words = _Words(texts)
         by_text: dict[int, list[tuple]] = {}
         for text, owner, share, begin, end in set(self._candidates(words)):
-            by_text.setdefault(text, []).append((-round(share * len(self.sets[owner])), -share, owner, begin, end))
+            context = words.between(begin, min(int(words.first[text + 1]), max(end, begin + _TELLING_SPAN)))
+            if self.telling[owner].match(context):
+                size = len(self.sets[owner])
+                by_text.setdefault(text, []).append((-round(share * size), -share, owner, begin, end))
         for text, candidates in sorted(by_text.items()):
             taken: list[tuple[int, int]] = []
             best: dict[int, tuple[float, int]] = {}

@@ -185,6 +185,11 @@ def test_license_notices_survive_reflow_and_small_edits(spark):
     assert {(r.id, r.license) for r in found} == {(1, "MIT"), (2, "GPL-3.0")}
 
 
+def licenses_in(text: str) -> set[str]:
+    templates = license_scan.Templates(license_scan.NOTICES)
+    return {templates.names[owner] for _, owner, _, _ in templates.found(pa.array([prose(1), text, prose(2)]))}
+
+
 def test_short_license_notices_are_found(spark):
     docs = [(1, f"{prose(1)}\nAll rights reserved."), (2, f"# SPDX-License-Identifier: MIT\n{prose(2)}"), (3, "all rights"), (4, "reserved"),
             (5, f"{prose(3)}\n// SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR MIT-0\n{prose(4)}")]
@@ -193,6 +198,25 @@ def test_short_license_notices_are_found(spark):
         (1, "All-Rights-Reserved", 80), (2, "MIT", 0), (5, "GPL-2.0", 80), (5, "MIT-0", 80)}
 
 
+def test_related_licenses_are_told_apart():
+    grant = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the "
+             "Free Software Foundation; either version {2} of the License, or (at your option) any later version. This {0} is "
+             "distributed in the hope that it will be useful. See the GNU {1} for more details.")
+    titles = {"GPL": "General Public License", "LGPL": "Lesser General Public License", "AGPL": "Affero General Public License"}
+    for family, version in (("GPL", "2"), ("GPL", "3"), ("LGPL", "2.1"), ("LGPL", "3"), ("AGPL", "3")):
+        name = f"{family}-{version if '.' in version else version + '.0'}"
+        assert licenses_in(grant.format("library" if family == "LGPL" else "program", titles[family], version)) == {name}
+        for form in ("This work is licensed under the GNU {}, version {}.", "Licensed under the GNU {} version {}"):
+            assert licenses_in(f"{prose(5)} {form.format(titles[family], version)} {prose(6)}") == {name}
+    assert licenses_in("This work is licensed under the GNU General Public License.") == {"GPL"}
+    assert licenses_in("This work is licensed under the GNU General Public License, v3.") == {"GPL-3.0"}
+    both = "This work is licensed under the GNU General Public License, version {}.\n"
+    assert licenses_in(both.format(2) + both.format(3)) == {"GPL-2.0", "GPL-3.0"}
+    bsd, promote = license_scan.NOTICES[2][1], "Neither name may be used to endorse or promote products. "
+    assert licenses_in(f"{bsd}: {promote} This software is provided as is") == {"BSD-3-Clause"}
+    assert licenses_in(f"{bsd}: This software is provided as is") == {"BSD-2-Clause"}
+
+
 def test_line_field_separates_made_up_junk(spark):
     good = [f"{prose(i, 30).capitalize()}.\n{prose(i + 1, 12).capitalize()}." for i in range(60)]
     junk = [" | ".join(prose(i, 30).split()) + "\n" + prose(i, 12).upper() + "!!" for i in range(60)]
