@@ -8,6 +8,7 @@ version line that holds a sound record and reports the bytes in between.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -53,6 +54,14 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
 
 
+def _sha1_digest(value: str) -> bytes | None:
+    """The digest that ``value`` spells in base32 (32 characters) or hexadecimal, if it does."""
+    try:
+        return base64.b32decode(value, casefold=True) if len(value) == 32 else bytes.fromhex(value)
+    except ValueError:
+        return None
+
+
 def _plain_record(data: bytes, at: int) -> Record | str:
     """The record that begins at ``at``, or the check that it fails."""
     version = _VERSION.match(data, at)
@@ -77,7 +86,7 @@ def _plain_record(data: bytes, at: int) -> Record | str:
         size = int(length) if length.isdecimal() else len(payload)
     digest = headers.get("warc-payload-digest", "")
     if headers.get("warc-type") != "revisit" and digest.startswith("sha1:") and \
-            hashlib.sha1(payload).hexdigest() != digest[5:].lower():
+            hashlib.sha1(payload).digest() != _sha1_digest(digest[5:]):
         return "wrong payload digest"
     return Record(at, end + 4, headers, payload, size)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import os
 import random
 import re
@@ -289,6 +291,15 @@ def test_salvage_reader_recovers_records_after_damage():
     assert list(web_archive.read_records(b"")) == []
 
 
+def test_payload_digests_in_base32_and_hexadecimal_are_checked():
+    digest = hashlib.sha1(b"body").digest()
+    for value in (base64.b32encode(digest).decode(), digest.hex(), digest.hex().upper()):
+        record = f"WARC/1.0\r\nWARC-Payload-Digest: sha1:{value}\r\nContent-Length: 4\r\n\r\n%s\r\n\r\n"
+        sound, damaged = (list(web_archive.read_records((record % body).encode())) for body in ("body", "b0dy"))  # damaged on purpose
+        assert [type(x) for x in sound] == [web_archive.Record]
+        assert [x.problem for x in damaged] == ["wrong payload digest"]
+
+
 def test_operators_accept_an_empty_table(spark):
     docs = spark.createDataFrame([], "id long, doc_id long, text string, item_id long")
     assert near_dedup.near_duplicate_groups(docs).count() == 0
