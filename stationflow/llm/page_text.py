@@ -166,8 +166,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``id, url, text`` for every row of ``pages`` (``id, url, html``).
 
     Pages are range-partitioned by host and path, so a host of any size
-    spreads over tasks; the first page of a task compares with the one after
-    it. A null page is an empty one and has an empty text; pages without a URL
+    spreads over tasks; the first page of a host in a task compares with the
+    one after it. A null page is an empty one and has an empty text; pages without a URL
     or alone on their host are compared with none.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
@@ -175,7 +175,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("id", "url", "html", F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, before = None, None  # the task's first page until its neighbour is known; the page before
+        held, before = None, None  # a host's first page until its neighbour is known; the page before
 
         def output(rows: list[tuple]) -> pa.RecordBatch:
             ids, urls, texts = zip(*rows) if rows else ((), (), ())
@@ -190,8 +190,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 if held:
                     done.append((*held[:2], main_text(held[3], page[3] if host and held[2] == host else None)))
                     held = None
-                if near or before:
-                    done.append((key, url, main_text(page[3], near[3] if near else None)))
+                if near:
+                    done.append((key, url, main_text(page[3], near[3])))
                 else:
                     held = page
                 before = page

@@ -112,7 +112,7 @@ def test_page_text_keeps_marked_article_and_drops_shared_blocks(spark):
         spark.createDataFrame(pages, "id long, url string, html string").coalesce(1)).collect())
     by_id = dict(found)
     assert len(found) == 7
-    assert by_id[1] in ("First story\nIt was&is bold", "Open every day\nFirst story\nIt was&is bold\nCall us")
+    assert (by_id[1], by_id[2]) == ("First story\nIt was&is bold", "Second story")
     assert by_id[3] == "Title\nOpen every day\nEnd"
     assert (by_id[4], by_id[5], by_id[6]) == ("", "", "plain <text")
 
