@@ -1,8 +1,9 @@
-"""Main text of web pages by comparison with the nearest page of the site.
+"""Main text of web pages by comparison with the nearest other page of the site.
 
-Pages are sorted by host and URL path, so the page before is the nearest one.
-The text blocks of both are aligned by their longest common subsequence, and
-blocks that both share are the site's frame, not the page's text.
+Pages are sorted by host and URL path, so the page before is the nearest one,
+unless it is a near copy: one page under two query strings, say, or with
+another date. The text blocks of both are aligned by their longest common
+subsequence, and blocks that both share are the site's frame, not the page's text.
 
 What a page marks itself is taken at its word: menus, forms, adverts, comments
 and the like never count, and where a page marks its article, that is the text
@@ -13,8 +14,9 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,9 @@ _FRAME_WORDS = frozenset(
 #: The same where no article is open: an article's own heading belongs to it.
 _OUTER_WORDS = frozenset("header masthead".split())
 _ARTICLE_MARKS = frozenset(("main", "articlebody"))
+#: Share of the longer page's text from which on two pages are near copies.
+COPY_SHARE = 0.75
+BATCH_ROWS = 1000
 
 
 def _marks(attributes: str) -> tuple[set[str], bool]:
@@ -162,42 +167,69 @@ def main_text(blocks: list[tuple[str, bool]], nearest: list[tuple[str, bool]] |
     return "\n".join(t for i, t in enumerate(lines) if i not in shared or len(shared) == len(lines))
 
 
+def near_copies(page: list[tuple[str, bool]], other: list[tuple[str, bool]]) -> bool:
+    """Whether two pages have most of their text in common, whatever its order."""
+    a, b = {text for text, _ in page}, {text for text, _ in other}
+    return sum(map(len, a & b)) >= COPY_SHARE * max(sum(map(len, a)), sum(map(len, b)))
+
+
+def main_texts(pages: Iterable[tuple[int, str, str, list[tuple[str, bool]]]]) -> Iterator[tuple[int, str, str]]:
+    """``(id, url, text)`` of sorted pages ``(id, url, host, blocks)``.
+
+    A page is compared with the last one before it on its host that is no near
+    copy of it, or else with the first such page after it. Where a host has
+    none, nothing tells frame from text, and all text stays.
+    """
+    site, before, unlike = "", None, None  # ``unlike``: the last page that ``before`` is no near copy of
+    waiting: list[tuple[int, str, list[tuple[str, bool]]]] = []
+    for key, url, host, blocks in pages:
+        if not host or host != site:
+            yield from ((k, u, main_text(b, None)) for k, u, b in waiting)
+            site, before, unlike, waiting = host, None, None, []
+        if not blocks:
+            yield key, url, ""
+            continue
+        copy = before is not None and near_copies(blocks, before)
+        if copy:
+            # Near copies may wait in great number: equal blocks are held once.
+            held = {block: block for block in before}
+            blocks = [held.get(block, block) for block in blocks]
+        elif before is not None:
+            unlike, still = before, []
+            for page in waiting:
+                if near_copies(page[2], blocks):
+                    still.append(page)
+                else:
+                    yield *page[:2], main_text(page[2], blocks)
+            waiting = still
+        nearest = None if unlike is None or (copy and near_copies(blocks, unlike)) else unlike
+        if nearest or any(inside for _, inside in blocks):
+            yield key, url, main_text(blocks, nearest)
+        else:
+            waiting.append((key, url, blocks))
+        before = blocks
+    yield from ((k, u, main_text(b, None)) for k, u, b in waiting)
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``id, url, text`` for every row of ``pages`` (``id, url, html``).
 
     Pages are range-partitioned by host and path, so a host of any size
-    spreads over tasks; the first page of a host in a task compares with the
-    one after it. A null page is an empty one and has an empty text; pages without a URL
-    or alone on their host are compared with none.
+    spreads over tasks, and :func:`main_texts` compares those of one task. A
+    null page is an empty one and has an empty text; pages without a URL or
+    alone on their host are compared with none.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
     rows = pages.select("id", "url", "html", F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, before = None, None  # a host's first page until its neighbour is known; the page before
-
-        def output(rows: list[tuple]) -> pa.RecordBatch:
-            ids, urls, texts = zip(*rows) if rows else ((), (), ())
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())],
-                                              ["id", "url", "text"])
-
-        for batch in batches:
-            done = []
-            for key, url, html, host in zip(*(batch.column(c).to_pylist() for c in ("id", "url", "html", "host"))):
-                page = key, url, host, text_blocks(html or "")
-                near = before if before and host and before[2] == host else None
-                if held:
-                    done.append((*held[:2], main_text(held[3], page[3] if host and held[2] == host else None)))
-                    held = None
-                if near:
-                    done.append((key, url, main_text(page[3], near[3])))
-                else:
-                    held = page
-                before = page
-            yield output(done)
-        if held:
-            yield output([(*held[:2], main_text(held[3], None))])
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("id", "url", "host", "html"))))
+        texts = main_texts((key, url, host, text_blocks(html or "")) for key, url, host, html in rows)
+        while done := list(islice(texts, BATCH_ROWS)):
+            ids, urls, found = zip(*done)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(found, pa.string())],
+                                             ["id", "url", "text"])
 
     return (rows.repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id")
             .select("id", "url", "html", "host").mapInArrow(run, "id long, url string, text string"))

@@ -117,6 +117,25 @@ def test_page_text_keeps_marked_article_and_drops_shared_blocks(spark):
     assert (by_id[4], by_id[5], by_id[6]) == ("", "", "plain <text")
 
 
+def test_near_copies_of_a_page_do_not_delete_its_text():
+    def page(key: int, seed: int, date: str, host: str = "a") -> tuple:
+        story = [prose(seed, 20), prose(seed + 100, 20)]
+        return key, f"http://{host}/{seed}?{key}", host, [(t, False) for t in ("Open every day", date, *story, "Call us")]
+
+    def texts(*pages: tuple) -> dict[int, str]:
+        return {key: text for key, _, text in page_text.main_texts(pages)}
+
+    def story(seed: int, date: str) -> str:
+        return "\n".join((date, prose(seed, 20), prose(seed + 100, 20)))
+
+    first, other = [page(i, 1, f"{i} May") for i in range(3)], [page(i, 2, f"{i} May") for i in range(3, 6)]
+    expected = {i: story(1 if i < 3 else 2, f"{i} May") for i in range(6)}
+    assert texts(*first, *other) == expected
+    assert texts(*first, (9, "http://a/1/empty", "a", []), *other) == expected | {9: ""}
+    alone = texts(*first, page(7, 3, "7 May", "b"))
+    assert alone == {i: f"Open every day\n{story(1 if i < 3 else 3, f'{i} May')}\nCall us" for i in (0, 1, 2, 7)}
+
+
 def test_common_blocks_is_a_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(50):
