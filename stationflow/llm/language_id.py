@@ -111,19 +111,28 @@ class CrossParser:
         return bits, sizes
 
 
-def learn_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES) -> CrossParser:
-    """Parser for the languages in ``docs`` (``id, text, lang``).
+def language_samples(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES) -> dict[str, str]:
+    """Sample text of every language in ``docs`` (``id, text, lang``).
 
-    A language's sample is the whole texts of about ``sample_rows`` documents,
-    chosen by a hash of the id, up to ``sample_bytes`` in all. Rows without a
-    text, a language or an id teach nothing.
+    About ``sample_rows`` documents of a language, chosen by a hash of the id,
+    share ``sample_bytes`` equally; what short texts leave goes to the longer
+    ones. Rows without a text, a language or an id are left out.
     """
     known = docs.filter("text is not null and lang is not null and id is not null")
     rows = hashed_sample(known.select("id", "lang"), sample_rows, by="lang").select("id")
     texts = (known.join(F.broadcast(rows.distinct()), "id")
-             .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct(F.xxhash64("id").alias("h"), "text"))).alias("rows"))
-             .select("lang", F.substring(F.array_join("rows.text", "\n"), 1, sample_bytes).alias("sample")))
-    return CrossParser({r["lang"]: r["sample"] for r in texts.collect()})
+             .select("lang", F.xxhash64("id").alias("h"), F.substring("text", 1, sample_bytes).alias("text"))
+             .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct(F.length("text").alias("size"), "h", "text"))).alias("rows"))
+             # From the shortest text on, each takes its share of the room that is left.
+             .select("lang", F.expr(f"""aggregate(rows, named_struct('sample', '', 'n', size(rows)), (s, x) -> named_struct(
+                 'sample', concat(s.sample, substring(x.text, 1, int(({sample_bytes} - length(s.sample)) / s.n) - 1), '\\n'),
+                 'n', s.n - 1), s -> s.sample)""").alias("sample")))
+    return {r["lang"]: r["sample"] for r in texts.collect()}
+
+
+def learn_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES) -> CrossParser:
+    """Parser for the languages in ``docs`` (``id, text, lang``), from their :func:`language_samples`."""
+    return CrossParser(language_samples(docs, sample_rows, sample_bytes))
 
 
 def identify_languages(docs: DataFrame, parser: CrossParser) -> DataFrame:

@@ -261,6 +261,14 @@ def test_languages_are_told_apart(spark):
     assert {(r.language, r.score) for r in language_id.identify_languages(tests, nothing).collect()} == {("und", 0.0)}
 
 
+def test_every_chosen_document_has_a_share_of_the_language_sample(spark):
+    rows = [(i, chr(97 + i) * (50_000 if i % 2 else 100), "xx") for i in range(20)]
+    sample = language_id.language_samples(spark.createDataFrame(rows, "id long, text string, lang string"), sample_bytes=10_000)["xx"]
+    counts = Counter(sample)
+    assert len(sample) == 10_000
+    assert all(counts[chr(97 + i)] == 100 if i % 2 == 0 else 890 <= counts[chr(97 + i)] <= 900 for i in range(20))
+
+
 def test_suffix_automaton_knows_exactly_the_substrings():
     sample = b"abcbabcab"
     moves = language_id.suffix_automaton(sample)
