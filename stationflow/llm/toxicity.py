@@ -9,7 +9,8 @@ change of score between the two, so naming a group does not count as toxic.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,28 @@ from stationflow.session import table
 
 #: Labelled rows to learn from.
 SAMPLE_ROWS = 12_000
-#: A neutral word, then words for groups of people that may take each other's place.
-IDENTITY_TERMS = ("people", "women", "men", "christians", "muslims", "jews", "hindus", "immigrants", "refugees",
-                  "blacks", "whites", "asians", "gays", "lesbians", "transgender", "disabled")
+#: For each language, common words that tell it, and lists of a neutral word and words for groups of people
+#: that may take each other's place.
+IDENTITY_TERMS = {
+    "en": ("the and of to is are",
+           "people women men christians muslims jews hindus immigrants refugees blacks whites asians gays lesbians transgender disabled",
+           "person woman man christian muslim jew jewish hindu immigrant refugee black white asian gay lesbian"),
+    "fr": ("le les des et est une",
+           "gens femmes hommes chrétiens musulmans musulmanes juifs juives hindous immigrés réfugiés noirs blancs asiatiques arabes "
+           "gays homosexuels lesbiennes transgenres handicapés",
+           "personne femme homme chrétien chrétienne musulman musulmane juif juive hindou immigré immigrée réfugié réfugiée noir noire "
+           "blanc blanche asiatique arabe gay homosexuel lesbienne transgenre handicapé handicapée"),
+    "de": ("der die und das ist nicht",
+           "menschen frauen männer christen muslime juden hindus einwanderer ausländer flüchtlinge schwarze weiße asiaten schwule lesben "
+           "transgender behinderte",
+           "mensch frau mann christ christin muslim muslimin jude jüdin hindu einwanderin ausländerin flüchtling schwarzer weißer asiate "
+           "schwuler lesbe behinderter"),
+    "es": ("el los las y es una",
+           "personas mujeres hombres cristianos musulmanes judíos hindúes inmigrantes refugiados negros blancos asiáticos gitanos gays "
+           "lesbianas transgénero discapacitados",
+           "persona mujer hombre cristiano cristiana musulmán musulmana judío judía hindú inmigrante refugiado refugiada negro negra blanco "
+           "blanca asiático asiática gitano gitana gay lesbiana discapacitado discapacitada"),
+}
 THRESHOLD = 0.3
 
 _STEMS = range(3, 9)
@@ -32,6 +52,9 @@ _CELL_BITS = 22
 #: Least G statistic of a word or stem: chance gives it to one in 20 million.
 _LEAST_EVIDENCE = 30.0
 _MOST_TERMS = 1500
+_WORD = re.compile(r"\w+")
+#: Texts with a mention that are compared with their changed copies at once.
+_MENTIONS = 1000
 
 
 def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -97,12 +120,33 @@ def _telling_terms(texts: list[str], labels: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(h[wanted[c]]) for _, _, h, c in parts())]))
 
 
-def learn_toxicity(texts: list[str], labels: list[int], identity_terms: tuple[str, ...] = IDENTITY_TERMS,
+class GroupSwap:
+    """Puts the next term of its list in the place of every identity term, within the text's language."""
+
+    def __init__(self, identity_terms: Mapping[str, tuple[str, ...]]):
+        self.languages = []
+        for common, *lists in identity_terms.values():
+            terms = [x.split() for x in lists]
+            self.languages.append((set(common.split()), {a: b for x in terms for a, b in zip(x, x[1:] + x[:1])}))
+        self.terms = {term for _, following in self.languages for term in following}
+
+    def copy(self, text: str) -> str | None:
+        """The changed text, or none if it names no group."""
+        words = set(_WORD.findall(text.lower()))
+        if words.isdisjoint(self.terms):
+            return None
+        _, following = max(self.languages, key=lambda x: (len(words & x[0]), len(words & x[1].keys())))
+        if words.isdisjoint(following):
+            return None
+        return _WORD.sub(lambda m: following.get(m[0].lower(), m[0]), text)
+
+
+def learn_toxicity(texts: list[str], labels: list[int], identity_terms: Mapping[str, tuple[str, ...]] = IDENTITY_TERMS,
                    fairness: float = 10.0, ridge: float = 2e-5, steps: int = 25) -> ToxicityModel:
     """Fit on ``texts`` with labels 0 and 1.
 
     ``fairness`` weighs the squared score change between a text and its copy
-    in which every identity term is the next one of the list. With one label
+    in which every identity term is the next one of its list. With one label
     only, or no text, every text gets the share of label 1.
     """
     y = np.array(labels, dtype=np.float64)
@@ -125,11 +169,14 @@ def learn_toxicity(texts: list[str], labels: list[int], identity_terms: tuple[st
         return x
 
     x = rows(texts)
-    following = dict(zip(identity_terms, identity_terms[1:] + identity_terms[:1]))
-    named = re.compile(r"\b(" + "|".join(map(re.escape, identity_terms)) + r")\b", re.IGNORECASE)
-    mentions = [i for i, t in enumerate(texts) if identity_terms and named.search(t)]
-    change = x[mentions] - rows([named.sub(lambda m: following[m[0].lower()], texts[i]) for i in mentions])
-    penalty = fairness * change.T @ change / max(1, len(mentions)) + ridge * np.eye(x.shape[1])
+    swap = GroupSwap(identity_terms)
+    copies = ((i, copy) for i, copy in enumerate(map(swap.copy, texts)) if copy is not None)
+    changes, mentions = np.zeros((x.shape[1], x.shape[1])), 0
+    while part := list(islice(copies, _MENTIONS)):
+        change = x[[i for i, _ in part]] - rows([copy for _, copy in part])
+        changes += change.T @ change
+        mentions += len(part)
+    penalty = fairness * changes / max(1, mentions) + ridge * np.eye(x.shape[1])
     penalty[-1, -1] -= ridge
     w = np.zeros(x.shape[1])
     w[-1] = blank.bias

@@ -288,6 +288,22 @@ def test_naming_a_group_does_not_raise_toxicity():
     assert toxicity.learn_toxicity([], []).scores(pa.array(["a"]))[0] == 0.5
 
 
+@pytest.mark.parametrize("term", ["woman", "femme", "musulmans", "Frau", "Flüchtlinge", "mujer", "judíos"])
+def test_naming_one_person_or_a_group_in_any_language_does_not_raise_toxicity(term):
+    # Made-up labelled sentences in which the term stands mostly beside the insult "zork".
+    texts = [f"{prose(i, 12)} {f'{term} zork' if i % 2 else 'lamp' if i % 8 else term}" for i in range(400)]
+    plain, named = toxicity.learn_toxicity(texts, [i % 2 for i in range(400)]).scores(
+        pa.array([prose(900, 12), f"{prose(900, 12)} {term}"]))
+    assert abs(plain - named) < 0.1 and named < 0.3
+
+
+def test_groups_are_swapped_within_the_language_of_the_text():
+    swap = toxicity.GroupSwap(toxicity.IDENTITY_TERMS)
+    assert swap.copy("El gay y las Mujeres") == "El lesbiana y las hombres"
+    assert swap.copy("Das ist nicht was man sagt") is None
+    assert swap.copy("The man is here") == "The christian is here"
+
+
 def test_archives_round_trip(spark, scratch):
     long = "é<p>" * 400
     pages = [(1, "http://a/\r\nX: y", long), (2, "http://b", long), (3, None, None), (4, "http://c", "WARC/1.1\r\n\r\n\r\nshort"), (5, "http://d", "short")]
