@@ -16,17 +16,26 @@ from stationflow.llm import decontamination, language_id, line_rules, near_dedup
 from stationflow.session import stored, table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the documents in ``ids`` (``id``), which are few beside them."""
-    dropped = stored(ids.select(F.col("id").alias("dropped id")).distinct(), "dropped-ids")
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped id"), "left_anti")
+ROW_KEY = "row key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for every row, as ids may be null or repeated; stored, so that the keys stay the same."""
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of ``keyed`` without the rows whose keys are in ``rejected`` (``id``), which are few beside them."""
+    dropped = stored(rejected.select(F.col("id").alias("dropped key")).distinct(), "dropped-keys")
+    return keyed.join(dropped, F.col(ROW_KEY) == F.col("dropped key"), "left_anti").drop(ROW_KEY)
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without a text or a letter."""
-    texts = docs.select(F.col("doc_id").alias("id"), "text", "lang")
-    found = language_id.identify_languages(texts, language_id.learn_languages(texts))
-    return _without(docs, found.filter(F.col("language") == language_id.UNKNOWN)).filter("text is not null")
+    parser = language_id.learn_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
+    keyed = _keyed(docs)
+    found = language_id.identify_languages(keyed.select(F.col(ROW_KEY).alias("id"), "text"), parser)
+    return _without(keyed, found.filter(F.col("language") == language_id.UNKNOWN)).filter("text is not null")
 
 
 def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +53,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark, edited or not."""
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    return _without(docs, decontamination.find_contamination(texts, table(spark, sf_dir, "benchmark")))
+    keyed = _keyed(docs)
+    texts = keyed.select(F.col(ROW_KEY).alias("id"), "text")
+    return _without(keyed, decontamination.find_contamination(texts, table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

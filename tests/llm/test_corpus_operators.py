@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stationflow.llm import (decontamination, language_id, license_scan, line_quality, line_rules, near_dedup, packing, page_text,
                              toxicity, web_archive)
 
@@ -343,6 +344,18 @@ def test_payload_digests_in_base32_and_hexadecimal_are_checked():
         assert [x.problem for x in damaged] == ["wrong payload digest"]
 
 
+def test_pipeline_rejects_rows_and_not_ids(spark, scratch):
+    item = prose(100, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = [(None, f"{prose(1)} {item}"), (None, prose(2)), (7, f"{prose(3)} {item}"), (7, prose(4)), (None, "12 ?!"), (8, "34"), (8, prose(5))]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in texts] + [(9, prose(6), "xx")], "doc_id long, text string, lang string")
+    clean = corpus_pipeline.keep_clean_of_benchmark(spark, docs, scratch)
+    assert clean.columns == docs.columns
+    assert {r.text for r in clean.collect()} == {prose(2), prose(4), prose(5), prose(6), "12 ?!", "34"}
+    readable = corpus_pipeline.keep_readable(spark, docs, scratch)
+    assert {r.text for r in readable.collect()} == {r.text for r in docs.collect()} - {"12 ?!", "34"}
+
+
 def test_operators_accept_an_empty_table(spark):
     docs = spark.createDataFrame([], "id long, doc_id long, text string, item_id long")
     assert near_dedup.near_duplicate_groups(docs).count() == 0
