@@ -42,15 +42,19 @@ def station_state(events: DataFrame) -> DataFrame:
                     "balance", "event_count"))
 
 
-def trip_totals(legs: DataFrame) -> DataFrame:
-    """Per station: ``depart_sum, depart_count, arrive_sum, arrive_count``."""
-    dep = F.col("role") == "depart"
-    arr = F.col("role") == "arrive"
-    return legs.groupBy("station_id").agg(
-        F.sum(F.when(dep, F.col("duration_seconds")).otherwise(0)).cast("long").alias("depart_sum"),
-        F.count_if(dep).cast("long").alias("depart_count"),
-        F.sum(F.when(arr, F.col("duration_seconds")).otherwise(0)).cast("long").alias("arrive_sum"),
-        F.count_if(arr).cast("long").alias("arrive_count"))
+def trip_totals(legs: DataFrame, sign: Column | None = None) -> DataFrame:
+    """Per station: ``depart_sum, depart_count, arrive_sum, arrive_count``.
+
+    ``sign`` is -1 for legs to take back from earlier totals, and 1 for others.
+    """
+    sign = F.lit(1) if sign is None else sign
+
+    def total(role: str, value: Column) -> Column:
+        return F.sum(F.when(F.col("role") == role, value).otherwise(0)).cast("long")
+
+    return legs.groupBy("station_id").agg(*[
+        total(role, value).alias(f"{role}_{name}")
+        for role in ("depart", "arrive") for name, value in (("sum", F.col("duration_seconds") * sign), ("count", sign))])
 
 
 VIEW_COLUMNS = ("station_id", "last_timestamp", "last_event_type", "balance", "event_count",

@@ -9,10 +9,15 @@ its marker leaves only an unreferenced folder.
 
 Markers go through Hadoop's FileSystem API, so the root may be any shared
 file system the cluster mounts.
+
+:class:`IncrementalTables` is for streams. Their tables lie in buckets, and a
+marker lists the folder that holds each bucket now, so that a micro-batch reads
+and writes only the buckets it changes.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,16 +88,72 @@ def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]
     return version
 
 
-def read_appended(spark: SparkSession, root: str, table_name: str, schema: str) -> DataFrame:
-    """All rows of a table to which every committed version adds its own."""
-    versions = [read_text(spark, f"{root}/_commits/{seq:020d}") for seq in committed_sequence(spark, root)]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/{v}/{table_name}" for v in versions])
-
-
 def read_table(spark: SparkSession, root: str, table_name: str) -> DataFrame | None:
     name = current_version(spark, root)
     if name is None:
         return None
     return spark.read.parquet(f"{root}/{name}/{table_name}")
+
+
+class IncrementalTables:
+    """Tables under ``root`` that one stream changes, a micro-batch at a time.
+
+    A commit names the stream and its batch, so a batch that is delivered again is
+    known. Another stream starts anew: its first commit replaces all tables.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+        self.made: set[str] = set()
+        self.replaced: list[str] = []
+
+    def last(self, spark: SparkSession) -> dict:
+        """The last commit: ``seq, stream, batch, since, folders``."""
+        version = current_version(spark, self.root)
+        return json.loads(version) if version else {"seq": -1, "stream": None, "batch": -1, "since": 0, "folders": {}}
+
+    def read(self, spark: SparkSession, last: dict, name: str, schema: str, buckets: list[str] | None = None) -> DataFrame:
+        """A table as of the commit ``last``; with ``buckets``, only the rows in these."""
+        folders = last["folders"].get(name, {})
+        paths = [f"{self.root}/{f}/{name}/bucket={b}" for b, f in folders.items() if buckets is None or b in buckets]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    def read_added(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        """All rows that the commits of the present stream have added to a table."""
+        since = self.last(spark)["since"]
+        commits = [json.loads(read_text(spark, f"{self.root}/_commits/{seq:020d}"))
+                   for seq in committed_sequence(spark, self.root) if seq >= since]
+        paths = [f"{self.root}/{c['version']}/{name}" for c in commits if name in c["added"]]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    def commit(self, spark: SparkSession, last: dict, stream: str | None, batch: int, changed: dict[str, DataFrame],
+               added: dict[str, DataFrame]) -> None:
+        """Publish whole new buckets of ``changed`` tables (by their column ``bucket``) and rows ``added`` to others."""
+        seq = last["seq"] + 1
+        version = f"v{seq:020d}-{uuid.uuid4().hex[:8]}"
+        folders = {name: dict(places) for name, places in last["folders"].items()}
+        replaced = []
+        for name, df in changed.items():
+            df.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{version}/{name}")
+            places = folders.setdefault(name, {})
+            for folder in list_names(spark, f"{self.root}/{version}/{name}"):
+                if folder.startswith("bucket="):
+                    bucket = folder.removeprefix("bucket=")
+                    replaced += [f"{self.root}/{places[bucket]}/{name}/{folder}"] if bucket in places else []
+                    places[bucket] = version
+                    self.made.add(f"{self.root}/{version}/{name}/{folder}")
+        for name, df in added.items():
+            df.write.parquet(f"{self.root}/{version}/{name}")
+        write_marker(spark, f"{self.root}/_commits/{seq:020d}", json.dumps({
+            "seq": seq, "version": version, "stream": stream, "batch": batch, "folders": folders, "added": list(added),
+            "since": last["since"] if stream == last["stream"] and last["seq"] >= 0 else seq}))
+        self._remove(spark, replaced)
+
+    def _remove(self, spark: SparkSession, replaced: list[str]) -> None:
+        """Remove buckets replaced one commit ago, which readers have left by now; only those this object has written."""
+        for path in self.replaced:
+            if path in self.made:
+                fs, p, _ = _fs(spark, path)
+                fs.delete(p, True)
+                self.made.discard(path)
+        self.replaced = replaced

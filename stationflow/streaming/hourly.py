@@ -5,8 +5,8 @@ Two flavours:
 * :func:`start_hourly_activity` keeps every hour open: each micro-batch's
   counts per (station, hour) are added into the committed hourly table, so a
   late event updates its old hour and nothing is dropped. The table is the
-  window state; it is versioned and committed with the positions of the events
-  it counts, so a repeated record or batch is not counted twice.
+  window state. It is committed with the positions of the events it counts, so a
+  repeated record or batch is not counted twice; a batch rewrites only its days.
 * :func:`start_watermarked_hourly` uses Spark's event-time watermark: events
   more than the allowed lateness behind the latest event time seen are
   dropped, and an hour is emitted once, when the watermark passes its end.
@@ -22,8 +22,8 @@ from stationflow.functions.times import parse_event_time
 from stationflow.operators.station_state import END, START
 from stationflow.session import configure
 from stationflow.sources.event_log import decode_events
-from stationflow.sources.view_tables import current_version, publish_version, read_appended
-from stationflow.streaming.applied import APPLIED_SCHEMA, not_applied, positions
+from stationflow.sources.view_tables import IncrementalTables
+from stationflow.streaming.applied import APPLIED_SCHEMA, not_applied, positions, with_applied
 
 HOURLY_SCHEMA = ("station_id STRING, window_start TIMESTAMP, starts BIGINT, ends BIGINT, "
                  "others BIGINT, total BIGINT")
@@ -41,33 +41,36 @@ def _counts(events: DataFrame) -> DataFrame:
 
 
 class HourlyActivityJob:
-    """Adds each micro-batch's hourly counts into a versioned hourly table."""
+    """Adds each micro-batch's hourly counts into an hourly table, in buckets of a day.
+
+    Records are recognised by their log position, so a batch may come twice.
+    """
 
     def __init__(self, table_root: str):
-        self.table_root = table_root
+        self.tables = IncrementalTables(table_root)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        configure(spark)
-        events = not_applied(decode_events(batch), read_appended(spark, self.table_root, "applied", APPLIED_SCHEMA)).persist()
+        spark = configure(batch.sparkSession)
+        last = self.tables.last(spark)
+        decoded = decode_events(batch).persist()
+        found = positions(decoded).persist()
+        applied = self._previous(spark, last, "applied", APPLIED_SCHEMA, found)
+        events = not_applied(decoded, applied).persist()
+        changed = _counts(events).withColumn("bucket", F.to_date("window_start").cast("string")).persist()
         try:
             if not events.isEmpty():
-                self._add(spark, events)
+                hourly = self._previous(spark, last, "hourly", HOURLY_SCHEMA, changed)
+                merged = (hourly.unionByName(changed.drop("bucket")).groupBy("station_id", "window_start")
+                          .agg(*[F.sum(c).alias(c) for c in COUNTS])
+                          .withColumn("bucket", F.to_date("window_start").cast("string")))
+                self.tables.commit(spark, last, None, batch_id, {"hourly": merged, "applied": with_applied(found, applied)}, {})
         finally:
-            events.unpersist()
-
-    def _add(self, spark: SparkSession, events: DataFrame) -> None:
-        changed = _counts(events)
-        version = current_version(spark, self.table_root)
-        if version is None:
-            merged = changed
-        else:
-            prev = spark.read.schema(HOURLY_SCHEMA).parquet(f"{self.table_root}/{version}/hourly")
-            j = prev.join(changed.select("station_id", "window_start", *[F.col(c).alias(f"b_{c}") for c in COUNTS]),
-                          ["station_id", "window_start"], "full")
-            merged = j.select("station_id", "window_start", *[
-                (F.coalesce(c, F.lit(0)) + F.coalesce(f"b_{c}", F.lit(0))).cast("long").alias(c) for c in COUNTS])
-        publish_version(spark, self.table_root, {"hourly": merged, "applied": positions(events)})
+            for cached in (changed, events, found, decoded):
+                cached.unpersist()
+
+    def _previous(self, spark: SparkSession, last: dict, name: str, schema: str, changes: DataFrame) -> DataFrame:
+        touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
+        return self.tables.read(spark, last, name, schema, touched)
 
 
 def start_hourly_activity(log_stream: DataFrame, checkpoint_dir: str, table_root: str) -> StreamingQuery:
@@ -81,10 +84,8 @@ def start_hourly_activity(log_stream: DataFrame, checkpoint_dir: str, table_root
 
 
 def read_hourly(spark: SparkSession, table_root: str) -> DataFrame:
-    version = current_version(spark, table_root)
-    if version is None:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    return spark.read.parquet(f"{table_root}/{version}/hourly")
+    tables = IncrementalTables(table_root)
+    return tables.read(spark, tables.last(spark), "hourly", HOURLY_SCHEMA)
 
 
 def watermarked_hourly(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:

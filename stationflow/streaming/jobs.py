@@ -8,17 +8,20 @@ checkpoint root.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.session import configure, table, work_dir
 from stationflow.streaming.hourly import HOURLY_SCHEMA, read_hourly, start_hourly_activity, start_watermarked_hourly
 from stationflow.streaming.log_stream import land_in_log_order, read_log_files
 from stationflow.streaming.station_views import (
+    StationViewsJob,
+    read_ranking,
     read_skipped,
-    read_table,
     read_trips,
     read_views,
-    replay_log,
+    start_job,
     start_station_views,
 )
 
@@ -39,18 +42,35 @@ def station_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_views(spark, _caught_up_views(spark, tables_dir, "stream-views"))
 
 
+class _Stopped(Exception):
+    """Stops a stream after its views are written and before Spark notes the batch as done."""
+
+
+def _stopping(job: StationViewsJob):
+    def process_batch(batch: DataFrame, batch_id: int) -> None:
+        job.process_batch(batch, batch_id)
+        raise _Stopped
+    return process_batch
+
+
 def station_views_restart(spark: SparkSession, tables_dir: str, parts: int = 3) -> DataFrame:
-    """Station views of a job that stops after every micro-batch and restarts.
+    """Station views of a job that is stopped in every micro-batch and restarts.
 
-    The log arrives in ``parts``, and the job is started anew from its checkpoint
-    for each. Each part is also delivered a second time, as after a crash
-    between the write of the views and the commit of the stream.
+    The log arrives in ``parts``. For each, the job stops between the write of the
+    views and the commit of the stream; started again from its checkpoint, it is
+    given the same micro-batch once more.
     """
     root = work_dir(configure(spark), "stream-restart")
-    for part in land_in_log_order(table(spark, tables_dir, "event_log"), f"{root}/log", parts):
-        start_station_views(read_log_files(spark, f"{root}/log/*"), f"{root}/checkpoint", f"{root}/views").awaitTermination()
-        replay_log(spark.read.parquet(part), f"{root}/views")
-    return read_views(spark, f"{root}/views")
+    checkpoint, views = f"{root}/checkpoint", f"{root}/views"
+    for _ in land_in_log_order(table(spark, tables_dir, "event_log"), f"{root}/log", parts):
+        stream = read_log_files(spark, f"{root}/log/*")
+        try:
+            start_job(stream, _stopping(StationViewsJob(views, checkpoint)), checkpoint).awaitTermination()
+        except StreamingQueryException as stopped:
+            if _Stopped.__name__ not in str(stopped):
+                raise
+        start_station_views(stream, checkpoint, views).awaitTermination()
+    return read_views(spark, views)
 
 
 def stream_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,14 +79,15 @@ def stream_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_paired_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips appended by the streaming job, each once, as its halves meet."""
+    """Trips found by the streaming job as their halves meet, each once."""
     return read_trips(spark, _caught_up_views(spark, tables_dir, "stream-trips"))
 
 
 def stream_busiest_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The busiest station as maintained by the streaming job."""
-    return read_table(spark, _caught_up_views(spark, tables_dir, "stream-busiest"), "busiest_station",
-                      "station_id STRING, event_count BIGINT")
+    """The busiest station of the ranking kept by the streaming job; of several, the greatest id."""
+    ranking = read_ranking(spark, _caught_up_views(spark, tables_dir, "stream-busiest"))
+    return (ranking.orderBy(F.desc("score"), F.col("station_id").cast("binary").desc()).limit(1)
+            .select("station_id", F.col("score").cast("long").alias("event_count")))
 
 
 def stream_hourly_station_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

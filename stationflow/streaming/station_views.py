@@ -1,246 +1,230 @@
 """The streaming view job: event log in, upserted station views out.
 
-Each micro-batch is decoded and validated. Invalid records are logged and kept
-with the reason; records that the views already hold are left out, whether
-they are repeated within the batch or come again in a later one. The rest is
-merged into the views:
+Each micro-batch holds the log's new records, checked, and what they change about
+the trips known so far (see :mod:`stationflow.streaming.ride_state`). Invalid
+records are logged and kept with the reason; records that the views already hold
+are left out, whether they are repeated within the batch or come again in a later
+one. The rest is merged into the views:
 
 * station state: counts and balances add up, and the last event is the one
   with the greatest ``(offset, partition)`` seen so far;
-* ride slots: the batch's halves are paired, in arrival order, after any
-  half still waiting from earlier batches, with the same one-slot rule as the
-  batch operator; a waiting half is forgotten 24 hours (processing time)
-  after it was stored, and an ignored duplicate does not refresh it;
-* trip totals: the legs of the batch's trips add to their stations.
-
-All of this is ordinary Spark batch work on the micro-batch and on the
-previous version of the views, which hold one row per station and one row
-per ride seen within the expiry window. The new views, the ranking, the
-ride slots, the batch's trips, its skipped records and the positions of all its
-records are written as one version with one commit. A batch that is delivered
-again after a crash, before or after that commit, is therefore applied once. A
-stream may also start, with a checkpoint of its own, on views that another
-stream or :func:`replay_log` has made: it adds what they lack.
+* trip totals: the legs of new trips add to their stations, and those of trips
+  taken back are subtracted.
+
+So the views do not depend on how the log is cut into micro-batches. Ride halves
+wait in Spark's state store, under the stream's checkpoint. The views lie in
+buckets of stations, and a micro-batch rewrites those that it changes, with one
+commit for all tables. A batch that is delivered again after a crash, before or
+after that commit, is therefore applied once. A stream with a new checkpoint reads
+the log from its start; its first commit replaces the views that it finds, such as
+those of :func:`replay_log`.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-import time
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.operators.pairing import (
-    ARRIVAL,
-    HALF_FIELDS,
-    _marked,
-    _trips_from_pairs,
-    ride_halves,
-    trip_legs,
-)
+from stationflow.functions.times import duration_seconds, parse_event_time
+from stationflow.operators.pairing import pair_rides, ride_halves, trip_legs
 from stationflow.operators.station_state import VIEW_COLUMNS, balance_delta, station_views, trip_totals
 from stationflow.session import configure
-from stationflow.sources.event_log import EVENT_FIELDS, classify
-from stationflow.sources.view_tables import current_version, publish_version, read_appended
-from stationflow.streaming.applied import APPLIED_SCHEMA, not_applied, positions
+from stationflow.sources.event_log import EVENT_FIELDS, classify, decode_events
+from stationflow.sources.view_tables import IncrementalTables, read_text
+from stationflow.streaming.applied import APPLIED_SCHEMA, not_applied, positions, with_applied
+from stationflow.streaming.ride_state import CHANGES_SCHEMA, trip_changes
 
 log = logging.getLogger(__name__)
 
 PENDING_TTL_SECONDS = 24 * 3600
+#: Ride states need RocksDB. Without the second setting Spark would go on with empty batches, to look
+#: for expired states, and never catch up.
+STREAM_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+STATION_BUCKETS = 8
 
 STATE_SCHEMA = ("station_id STRING, last_timestamp STRING, last_event_type STRING, balance BIGINT, "
                 "event_count BIGINT, last_offset BIGINT, last_partition INT")
 TOTALS_SCHEMA = ("station_id STRING, depart_sum BIGINT, depart_count BIGINT, arrive_sum BIGINT, "
                  "arrive_count BIGINT")
-_HALF = ("struct<event_type:string,station_id:string,timestamp:string,log_time:timestamp,"
-         "partition:int,offset:bigint,rideable_type:string,member_casual:string>")
-RIDES_SCHEMA = f"ride_id STRING, slot {_HALF}, stored_at DOUBLE, trips_done BIGINT, touched_at DOUBLE"
-TRIPS_SCHEMA = ("ride_id STRING, trip_no BIGINT, start_station_id STRING, end_station_id STRING, "
-                "started_at STRING, ended_at STRING, duration_seconds BIGINT")
+TRIP_FIELDS = ("ride_id", "trip_no", "start_station_id", "end_station_id", "started_at", "ended_at")
 SKIPPED_SCHEMA = ("partition INT, offset BIGINT, log_time TIMESTAMP, reason STRING, field STRING, raw STRING, "
                   "batch_id BIGINT")
 
 
 def _checked_records(log_rows: DataFrame) -> DataFrame:
-    """One row per record: its event fields if it is valid, else the reason and its text."""
+    """The event fields of every valid record; of others the reason and their text."""
     invalid = F.col("reason").isNotNull()
     row = F.struct("reason", "field", F.when(invalid, F.col("raw")).alias("raw"),
                    *[F.when(~invalid, F.col("vals")[f]).alias(f) for f in EVENT_FIELDS])
-    return (classify(log_rows).select("partition", "offset", F.col("timestamp").alias("log_time"), F.inline(F.array(row)))
-            .distinct())
+    return classify(log_rows).select("partition", "offset", F.col("timestamp").alias("log_time"), F.inline(F.array(row)))
 
 
-class StationViewsJob:
-    """Merges micro-batches of the event log into versioned station views.
+def _station_bucket() -> Column:
+    return F.pmod(F.xxhash64("station_id"), F.lit(STATION_BUCKETS)).alias("bucket")
+
+
+def _timed(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("duration_seconds", duration_seconds(parse_event_time(F.col("started_at")),
+                                                                 parse_event_time(F.col("ended_at"))))
+
+
+def _station_state(events: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("timestamp", "event_type", "offset", "partition"), F.struct("offset", "partition"))
+    return events.groupBy("station_id").agg(
+        last.alias("l"), F.sum(balance_delta()).alias("balance"), F.count(F.lit(1)).alias("event_count")).select(
+        "station_id", F.col("l.timestamp").alias("last_timestamp"), F.col("l.event_type").alias("last_event_type"), "balance",
+        "event_count", F.col("l.offset").alias("last_offset"), F.col("l.partition").alias("last_partition"))
+
+
+def _merged_state(old: DataFrame, new: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("last_timestamp", "last_event_type", "last_offset", "last_partition"),
+                    F.struct("last_offset", "last_partition"))
+    return old.unionByName(new).groupBy("station_id").agg(
+        last.alias("l"), F.sum("balance").alias("balance"), F.sum("event_count").alias("event_count")).select(
+        "station_id", "l.last_timestamp", "l.last_event_type", "balance", "event_count", "l.last_offset", "l.last_partition",
+        _station_bucket())
+
+
+def _merged_totals(old: DataFrame, new: DataFrame) -> DataFrame:
+    return (old.unionByName(new).groupBy("station_id")
+            .agg(*[F.sum(c).alias(c) for c in new.columns if c != "station_id"]).select("*", _station_bucket()))
 
-    ``views_root`` holds the committed versions. ``clock`` returns the
-    processing time in seconds and exists so expiry can be tested.
-    """
 
-    def __init__(self, views_root: str, ttl_seconds: int = PENDING_TTL_SECONDS,
-                 clock: Callable[[], float] = time.time):
-        self.views_root = views_root
-        self.ttl_seconds = ttl_seconds
-        self.clock = clock
+class StationViewsJob:
+    """Merges the micro-batches of one stream into the station views under ``views_root``."""
 
-    # -- reading the previous version ---------------------------------------------------
-    def _previous(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
-        return read_table(spark, self.views_root, name, schema)
+    def __init__(self, views_root: str, checkpoint_dir: str):
+        self.tables = IncrementalTables(views_root)
+        self.checkpoint_dir = checkpoint_dir
+        self.stream = None
 
-    # -- one micro-batch ----------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        configure(spark)
-        now = float(self.clock())
-        applied = read_appended(spark, self.views_root, "applied", APPLIED_SCHEMA)
-        records = not_applied(_checked_records(batch), applied).persist()
+        spark = configure(batch.sparkSession)
+        # The id that Spark gives a stream with its checkpoint.
+        self.stream = self.stream or json.loads(read_text(spark, f"{self.checkpoint_dir}/metadata"))["id"]
+        last = self.tables.last(spark)
+        if last["stream"] != self.stream:
+            last = {**last, "folders": {}}
+        elif batch_id <= last["batch"]:
+            log.info("batch %d is in the views already", batch_id)
+            # Computed all the same, as Spark's ride states belong to it.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        kept = [batch.persist()]
         try:
-            if records.isEmpty():
-                log.info("batch %d holds nothing new", batch_id)
-                return
-            skipped = records.filter("reason is not null")
-            for row in skipped.groupBy("reason").count().collect():
-                log.warning("batch %d: skipped %d records (%s)", batch_id, row["count"], row["reason"])
-            events = records.filter("reason is null").drop("reason", "field", "raw")
-            state = self._merge_state(spark, events).persist()
-            rides, trips, pairing = self._pair(spark, events, now)
-            trips = trips.persist()
-            ranking = state.select("station_id", F.col("event_count").cast("double").alias("score"))
-            busiest = (state.orderBy(F.col("event_count").desc(), F.col("station_id").cast("binary").desc())
-                       .limit(1).select("station_id", "event_count"))
-            publish_version(spark, self.views_root, {
-                "station_state": state, "trip_totals": self._merge_totals(spark, trips), "activity_ranking": ranking,
-                "busiest_station": busiest, "ride_slots": rides,
-                "trips": trips.select(*[c.split(" ")[0] for c in TRIPS_SCHEMA.split(", ")]),
-                "skipped": skipped.select("partition", "offset", "log_time", "reason", "field", "raw",
-                                          F.lit(batch_id).cast("long").alias("batch_id")),
-                "applied": positions(records),
-            })
-            for cached in (state, trips, pairing):
-                cached.unpersist()
+            self._merge(spark, last, batch, batch_id, kept)
         finally:
-            records.unpersist()
-
-    def _merge_state(self, spark: SparkSession, events: DataFrame) -> DataFrame:
-        key = F.struct(F.col("offset"), F.col("partition"))
-        batch = events.groupBy("station_id").agg(
-            F.max_by(F.struct("timestamp", "event_type", "offset", "partition"), key).alias("l"),
-            F.sum(balance_delta()).alias("b_balance"), F.count(F.lit(1)).alias("b_count"))
-        prev = self._previous(spark, "station_state", STATE_SCHEMA)
-        j = prev.join(batch, "station_id", "full")
-        newer = (F.col("l").isNotNull() & (
-            F.col("last_offset").isNull()
-            | (F.struct(F.col("l.offset"), F.col("l.partition"))
-               > F.struct(F.col("last_offset"), F.col("last_partition")))))
-
-        def pick(new, old):
-            return F.when(newer, new).otherwise(old)
-
-        return j.select(
-            "station_id",
-            pick(F.col("l.timestamp"), F.col("last_timestamp")).alias("last_timestamp"),
-            pick(F.col("l.event_type"), F.col("last_event_type")).alias("last_event_type"),
-            (F.coalesce("balance", F.lit(0)) + F.coalesce("b_balance", F.lit(0))).cast("long").alias("balance"),
-            (F.coalesce("event_count", F.lit(0)) + F.coalesce("b_count", F.lit(0))).cast("long").alias("event_count"),
-            pick(F.col("l.offset"), F.col("last_offset")).alias("last_offset"),
-            pick(F.col("l.partition"), F.col("last_partition")).alias("last_partition"))
-
-    def _pair(self, spark: SparkSession, events: DataFrame, now: float) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The new ride slots, the batch's trips, and the cached pairing that both come from."""
-        ttl = float(self.ttl_seconds)
-        prev = self._previous(spark, "ride_slots", RIDES_SCHEMA)
-        # Expiry: a stored half older than the TTL is forgotten; a ride with an
-        # empty slot is forgotten once untouched for the TTL.
-        prev = prev.withColumn("slot", F.when(F.col("stored_at") >= F.lit(now - ttl), F.col("slot")))
-        prev = prev.filter(F.col("slot").isNotNull() | (F.col("touched_at") >= F.lit(now - ttl)))
-        halves = ride_halves(events).withColumn("_prior", F.lit(False))
-        batch_rides = halves.select("ride_id").distinct()
-        touched = prev.join(batch_rides, "ride_id", "left_semi")
-        waiting = (touched.filter(F.col("slot").isNotNull())
-                   .select("ride_id", *[F.col(f"slot.{c}").alias(c) for c in HALF_FIELDS])
-                   .withColumn("_prior", F.lit(True)))
-        marked = _marked(waiting.unionByName(halves)).persist()
-        done = touched.select("ride_id", "trips_done", "stored_at")
-        completing = (marked.filter(F.col("_completes"))
-                      .select("ride_id", "trip_no", F.col("_pending").alias("stored"),
-                              F.struct(*[F.col(c) for c in HALF_FIELDS]).alias("incoming"))
-                      .join(done, "ride_id", "left")
-                      .withColumn("trip_no", F.col("trip_no") + F.coalesce("trips_done", F.lit(0)))
-                      .drop("trips_done", "stored_at"))
-        trips = _trips_from_pairs(completing)
-        arrival = F.struct(*[F.col(c) for c in ARRIVAL])
-        half = F.struct(*[F.col(c) for c in HALF_FIELDS])
-        per_ride = marked.groupBy("ride_id").agg(
-            F.max_by(F.struct(half.alias("h"), F.col("_prior").alias("prior")),
-                     F.when(F.col("_stored"), arrival)).alias("s"),
-            F.max(F.when(F.col("_stored"), arrival)).alias("last_stored"),
-            F.max(F.when(F.col("_completes"), arrival)).alias("last_done"),
-            F.count_if(F.col("_completes")).alias("n_done"))
-        still = F.col("last_stored").isNotNull() & (
-            F.col("last_done").isNull() | (F.col("last_stored") > F.col("last_done")))
-        new_rows = per_ride.join(done, "ride_id", "left").select(
-            "ride_id",
-            F.when(still, F.col("s.h")).alias("slot"),
-            F.when(still & F.col("s.prior"), F.col("stored_at")).when(still, F.lit(now)).alias("stored_at"),
-            (F.coalesce("trips_done", F.lit(0)) + F.col("n_done")).cast("long").alias("trips_done"),
-            F.lit(now).alias("touched_at"))
-        kept = prev.join(batch_rides, "ride_id", "left_anti")
-        return kept.unionByName(new_rows), trips, marked
-
-    def _merge_totals(self, spark: SparkSession, trips: DataFrame) -> DataFrame:
-        batch = trip_totals(trip_legs(trips))
-        prev = self._previous(spark, "trip_totals", TOTALS_SCHEMA)
-        j = prev.join(batch.select("station_id", *[F.col(c).alias(f"b_{c}") for c in
-                                                   ("depart_sum", "depart_count", "arrive_sum", "arrive_count")]),
-                      "station_id", "full")
-        return j.select("station_id", *[
-            (F.coalesce(c, F.lit(0)) + F.coalesce(f"b_{c}", F.lit(0))).cast("long").alias(c)
-            for c in ("depart_sum", "depart_count", "arrive_sum", "arrive_count")])
+            for cached in kept:
+                cached.unpersist()
+
+    def _merge(self, spark: SparkSession, last: dict, batch: DataFrame, batch_id: int, kept: list[DataFrame]) -> None:
+        def keep(df: DataFrame) -> DataFrame:
+            kept.append(df.persist())
+            return df
+
+        def previous(name: str, schema: str, changes: DataFrame, bucket: Column | str) -> DataFrame:
+            touched = [str(r[0]) for r in changes.select(bucket).distinct().collect()]
+            return self.tables.read(spark, last, name, schema, touched)
+
+        rows = batch.filter("record is not null").select("record.*").distinct()
+        found = keep(positions(rows))
+        applied = previous("applied", APPLIED_SCHEMA, found, "bucket")
+        records = keep(not_applied(rows, applied))
+        skipped = records.filter("reason is not null")
+        for row in skipped.groupBy("reason").count().collect():
+            log.warning("batch %d: skipped %d records (%s)", batch_id, row["count"], row["reason"])
+        state = keep(_station_state(records.filter("reason is null")))
+        changes = batch.filter("change is not null").select("change.*")
+        totals = keep(trip_totals(trip_legs(_timed(changes)), F.col("sign")))
+        self.tables.commit(spark, last, self.stream, batch_id, {
+            "station_state": _merged_state(previous("station_state", STATE_SCHEMA, state, _station_bucket()), state),
+            "trip_totals": _merged_totals(previous("trip_totals", TOTALS_SCHEMA, totals, _station_bucket()), totals),
+            "applied": with_applied(found, applied),
+        }, {
+            "trip_changes": changes,
+            "skipped": skipped.select("partition", "offset", "log_time", "reason", "field", "raw",
+                                      F.lit(batch_id).cast("long").alias("batch_id")),
+        })
 
 
 def start_station_views(log_stream: DataFrame, checkpoint_dir: str, views_root: str, available_now: bool = True,
-                        ttl_seconds: int = PENDING_TTL_SECONDS) -> StreamingQuery:
+                        ttl_seconds: float = PENDING_TTL_SECONDS) -> StreamingQuery:
     """Start the view job on a stream of log records, from files or a topic.
 
     It goes on from the checkpointed offsets, or from the stream's earliest
     records without any, and upserts the station views, trip totals and ranking
     after every batch. ``available_now`` stops it once it has caught up.
     """
-    configure(log_stream.sparkSession)
-    job = StationViewsJob(views_root, ttl_seconds)
-    writer = log_stream.writeStream.foreachBatch(job.process_batch).option("checkpointLocation", checkpoint_dir)
+    return start_job(log_stream, StationViewsJob(views_root, checkpoint_dir).process_batch, checkpoint_dir, available_now,
+                     ttl_seconds)
+
+
+def start_job(log_stream: DataFrame, process_batch, checkpoint_dir: str, available_now: bool = True,
+              ttl_seconds: float = PENDING_TTL_SECONDS) -> StreamingQuery:
+    """Run ``process_batch`` on the micro-batches of :func:`start_station_views`."""
+    spark = configure(log_stream.sparkSession)
+    records, changes = _checked_records(log_stream), trip_changes(log_stream, ttl_seconds)
+    record = F.struct(*records.columns).alias("record")
+    change = F.struct(*changes.columns).alias("change")
+    rows = records.select(record).unionByName(changes.select(change), allowMissingColumns=True)
+    writer = rows.writeStream.foreachBatch(process_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    # A stream keeps the settings that it was started with; others may need their own.
+    before = {key: spark.conf.get(key) for key in STREAM_CONF}
+    try:
+        for key, value in STREAM_CONF.items():
+            spark.conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def replay_log(log_rows: DataFrame, views_root: str) -> None:
-    """Make the views under ``views_root`` from a stored log, as one batch. A
-    stream started on them continues where the log ends."""
-    StationViewsJob(views_root).process_batch(log_rows, 0)
-
+    """Make the views under ``views_root`` anew from a stored log, in one go.
 
-def read_table(spark: SparkSession, views_root: str, name: str, schema: str) -> DataFrame:
-    """A table of the current version; empty before the first commit."""
-    version = current_version(spark, views_root)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{views_root}/{version}/{name}")
+    Readers see the former views until all buckets of the new ones are written.
+    """
+    spark = configure(log_rows.sparkSession)
+    tables = IncrementalTables(views_root)
+    events = decode_events(log_rows)
+    tables.commit(spark, {**tables.last(spark), "folders": {}}, None, 0, {
+        "station_state": _station_state(events).select("*", _station_bucket()),
+        "trip_totals": trip_totals(trip_legs(pair_rides(ride_halves(events)))).select("*", _station_bucket()),
+    }, {})
 
 
 def read_views(spark: SparkSession, views_root: str) -> DataFrame:
     """The committed views as one row per station with a valid event."""
-    return station_views(read_table(spark, views_root, "station_state", STATE_SCHEMA),
-                         read_table(spark, views_root, "trip_totals", TOTALS_SCHEMA)).select(*VIEW_COLUMNS)
+    tables = IncrementalTables(views_root)
+    last = tables.last(spark)
+    return station_views(tables.read(spark, last, "station_state", STATE_SCHEMA),
+                         tables.read(spark, last, "trip_totals", TOTALS_SCHEMA)).select(*VIEW_COLUMNS)
+
+
+def read_ranking(spark: SparkSession, views_root: str) -> DataFrame:
+    """The activity ranking: ``station_id, score``, as of the same commit as the views."""
+    return read_views(spark, views_root).select("station_id", F.col("event_count").cast("double").alias("score"))
+
+
+def read_trip_changes(spark: SparkSession, views_root: str) -> DataFrame:
+    """Every trip added (``sign`` 1) or taken back (-1) so far."""
+    return IncrementalTables(views_root).read_added(spark, "trip_changes", CHANGES_SCHEMA)
 
 
 def read_trips(spark: SparkSession, views_root: str) -> DataFrame:
-    """Every trip appended by the committed batches, each exactly once."""
-    return read_appended(spark, views_root, "trips", TRIPS_SCHEMA)
+    """The trips that stand after all changes, each once."""
+    standing = (read_trip_changes(spark, views_root).groupBy(*TRIP_FIELDS).agg(F.sum("sign").alias("sign")).filter("sign > 0"))
+    return _timed(standing).select(*TRIP_FIELDS, "duration_seconds")
 
 
 def read_skipped(spark: SparkSession, views_root: str) -> DataFrame:
     """Every record that the job could not use, with the reason and its first batch."""
-    return read_appended(spark, views_root, "skipped", SKIPPED_SCHEMA)
+    return IncrementalTables(views_root).read_added(spark, "skipped", SKIPPED_SCHEMA)

@@ -4,8 +4,13 @@ records, and forget waiting halves after the expiry."""
 from __future__ import annotations
 
 import json
+import random
+from collections import Counter
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from stationflow.functions.times import parse_event_time
@@ -16,9 +21,11 @@ from stationflow.sources.event_log import LOG_SCHEMA, decode_events, quarantine
 from stationflow.streaming import jobs
 from stationflow.streaming.hourly import HourlyActivityJob, read_hourly
 from stationflow.streaming.log_stream import land_in_log_order, read_log_files
+from stationflow.streaming.ride_state import RidePairing
 from stationflow.streaming.station_views import (
-    StationViewsJob,
+    read_ranking,
     read_skipped,
+    read_trip_changes,
     read_trips,
     read_views,
     replay_log,
@@ -28,10 +35,10 @@ from stationflow.streaming.station_views import (
 NOON = datetime(2026, 4, 1, 12)
 
 
-def _record(offset, event_type="trip_start", ride="R1", station="S1", at=NOON, value=None):
+def _record(offset, event_type="trip_start", ride="R1", station="S1", at=NOON, value=None, partition=0):
     """A log record made up for the tests."""
     event = {"ride_id": ride, "event_type": event_type, "station_id": station, "timestamp": at.isoformat() + "Z"}
-    return "bike-events", 0, offset, station.encode(), value or json.dumps(event).encode(), at
+    return "bike-events", partition, offset, station.encode(), value or json.dumps(event).encode(), at
 
 
 def _log(spark, *records):
@@ -42,11 +49,19 @@ def _rows(df, cols=None):
     return sorted(tuple(r) for r in (df.select(*cols) if cols else df).collect())
 
 
-def test_stream_with_restarts_equals_batch(spark, odd_dir, scratch):
+def _stream(spark, scratch, *batches, ttl_seconds=86400):
+    """Run the view job anew for every batch of records, as each lands in the log."""
+    for i, records in enumerate(batches):
+        _log(spark, *records).write.parquet(f"{scratch}/log/{i}")
+        start_station_views(read_log_files(spark, f"{scratch}/log/*"), f"{scratch}/checkpoint", f"{scratch}/views",
+                            ttl_seconds=ttl_seconds).awaitTermination()
+    return f"{scratch}/views"
+
+
+def test_stream_in_several_batches_equals_batch(spark, odd_dir, scratch):
     log, root = spark.read.parquet(f"{odd_dir}/event_log.parquet"), f"{scratch}/views"
-    for part in land_in_log_order(log, f"{scratch}/log", 3):
+    for _ in land_in_log_order(log, f"{scratch}/log", 2):
         start_station_views(read_log_files(spark, f"{scratch}/log/*"), f"{scratch}/checkpoint", root).awaitTermination()
-        replay_log(spark.read.parquet(part), root)
     events = decode_events(log)
     assert _rows(read_views(spark, root)) == _rows(views_from_events(events))
     assert _rows(read_trips(spark, root)) == _rows(pair_rides(ride_halves(events)), list(TRIP_COLUMNS))
@@ -54,16 +69,44 @@ def test_stream_with_restarts_equals_batch(spark, odd_dir, scratch):
     assert _rows(read_skipped(spark, root), bad) == _rows(quarantine(log), bad)
 
 
+def test_batches_delivered_again_change_nothing(spark, odd_dir):
+    events = decode_events(spark.read.parquet(f"{odd_dir}/event_log.parquet"))
+    assert _rows(jobs.station_views_restart(spark, odd_dir, parts=2)) == _rows(views_from_events(events))
+
+
+@pytest.mark.parametrize("first", [0, 1])
+def test_log_partitions_may_arrive_one_after_the_other(spark, scratch, first):
+    """Two starts in one partition and two ends in the other, in turn by log time, make two trips."""
+    partitions = [[_record(i, kind, station=f"S{i}{kind}", at=NOON + timedelta(minutes=10 * i + 5 * part), partition=part)
+                   for i in range(2)] for part, kind in enumerate(["trip_start", "trip_end"])]
+    root = _stream(spark, scratch, partitions[first], partitions[1 - first])
+    events = decode_events(_log(spark, *partitions[0], *partitions[1]))
+    trips = _rows(pair_rides(ride_halves(events)), list(TRIP_COLUMNS))
+    assert len(trips) == 2 and _rows(read_trips(spark, root)) == trips
+    assert _rows(read_views(spark, root)) == _rows(views_from_events(events))
+
+
+def test_trip_is_taken_back_when_an_earlier_half_comes_late(spark, scratch):
+    late, start, end = _record(0, station="A"), _record(1, at=NOON + timedelta(minutes=5), station="B"), _record(
+        2, "trip_end", at=NOON + timedelta(minutes=9), station="C")
+    root = _stream(spark, scratch, [start, end], [late])
+    assert _rows(read_trip_changes(spark, root), ["start_station_id", "sign"]) == [("A", 1), ("B", -1), ("B", 1)]
+    assert _rows(read_views(spark, root), ["station_id", "depart_sum", "depart_count", "arrive_sum", "arrive_count"]) == [
+        ("A", 540, 1, 0, 0), ("B", 0, 0, 0, 0), ("C", 0, 0, 540, 1)]
+
+
 def test_record_repeated_in_a_later_batch_counts_once(spark, scratch):
     start, end, other = _record(0), _record(40000, "trip_end"), _record(32768, ride="R2")
     broken = _record(7, value=b"{")
-    job, hourly = StationViewsJob(f"{scratch}/views"), HourlyActivityJob(f"{scratch}/hourly")
-    for i, batch in enumerate([(start, end, broken), (start, end, broken, other), (end,)]):
-        job.process_batch(_log(spark, *batch), i)
+    batches = [(start, end, broken), (start, end, broken, other), (end,)]
+    hourly = HourlyActivityJob(f"{scratch}/hourly")
+    for i, batch in enumerate(batches):
         hourly.process_batch(_log(spark, *batch), i)
-    view = read_views(spark, f"{scratch}/views").first()
+    root = _stream(spark, scratch, *batches)
+    view = read_views(spark, root).first()
     assert (view.event_count, view.balance, view.depart_count, view.arrive_count) == (3, -1, 1, 1)
-    assert [(r.offset, r.batch_id) for r in read_skipped(spark, f"{scratch}/views").collect()] == [(7, 0)]
+    assert [(r.offset, r.batch_id) for r in read_skipped(spark, root).collect()] == [(7, 0)]
+    assert _rows(read_ranking(spark, root)) == [("S1", 3.0)]
     assert [(r.starts, r.ends) for r in read_hourly(spark, f"{scratch}/hourly").collect()] == [(2, 1)]
 
 
@@ -99,13 +142,62 @@ def test_hourly_stream_equals_batch(spark, odd_dir):
     assert _rows(jobs.stream_hourly_station_activity(spark, odd_dir)) == _rows(hourly_counts(timed))
 
 
-def test_waiting_half_expires_by_processing_time(spark, scratch):
-    clock = {"now": 1000.0}
-    job = StationViewsJob(f"{scratch}/views", ttl_seconds=3600, clock=lambda: clock["now"])
-    job.process_batch(_log(spark, _record(0)), 0)
-    clock["now"] += 3601
-    job.process_batch(_log(spark, _record(1, "trip_end")), 1)
-    assert read_trips(spark, f"{scratch}/views").count() == 0  # the start was forgotten
-    clock["now"] += 10
-    job.process_batch(_log(spark, _record(2)), 2)
-    assert read_trips(spark, f"{scratch}/views").count() == 1  # the waiting end pairs
+class _Pairing:
+    """The ride pairing with a state and a clock of its own."""
+
+    def __init__(self, ttl_seconds=3600):
+        self.value, self.now, self.trips, self.places = None, 1_000_000, Counter(), 0
+        self.job = RidePairing(ttl_seconds)
+        self.job.init(SimpleNamespace(getValueState=lambda *_: SimpleNamespace(
+            exists=lambda: self.value is not None, get=lambda: self.value, update=lambda value: setattr(self, "value", value))))
+
+    def feed(self, halves):
+        """``halves``: ride, place in the log, and whether it is a start."""
+        rows = pd.DataFrame([(at, at % 3, at, start, f"S{at}", str(at), ride) for ride, at, start in halves], columns=[
+            "log_micros", "partition", "offset", "is_start", "station_id", "timestamp", "ride_id"])
+        clock = SimpleNamespace(getCurrentProcessingTimeInMs=lambda: self.now)
+        for changes in self.job.handleInputRows((0,), iter([rows]), clock):
+            for *trip, sign in changes.itertuples(index=False):
+                self.trips[tuple(trip)] += sign
+        assert set(self.trips.values()) <= {0, 1}
+        return {trip for trip, n in self.trips.items() if n}
+
+
+def test_any_order_of_halves_gives_the_same_trips():
+    rng = random.Random(5)
+    for _ in range(200):
+        halves = [(f"R{rng.randrange(4)}", at, rng.random() < 0.5) for at in range(rng.randrange(1, 25))]
+        expected = _Pairing().feed(halves)
+        rng.shuffle(halves)
+        cut = _Pairing()
+        while halves:
+            n = rng.randrange(1, 6)
+            found = cut.feed(halves[:n] + rng.sample(halves[:n], 1))
+            halves = halves[n:]
+        assert found == expected
+
+
+def test_waiting_half_expires_by_processing_time():
+    pairing = _Pairing(ttl_seconds=3600)
+    pairing.feed([("R", 0, True)])
+    pairing.now += 1_800_000
+    pairing.feed([("R", 1, True)])  # does not renew the one that waits
+    pairing.now += 1_800_001
+    assert not pairing.feed([("R", 2, False)])  # both starts were forgotten
+    pairing.now += 10_000
+    assert [trip[2:4] for trip in pairing.feed([("R", 3, True)])] == [("S3", "S2")]  # the waiting end pairs
+
+
+def test_old_trips_of_a_busy_ride_leave_the_state():
+    pairing = _Pairing(ttl_seconds=3600)
+    for i in range(200):
+        pairing.feed([("R", i, i % 2 == 0)])
+        pairing.now += 600_000
+        assert len(pairing.value[0]) < 4000
+    assert sorted(trip[1] for trip, n in pairing.trips.items() if n) == list(range(1, 101))
+
+
+def test_expiry_reaches_the_stream(spark, scratch):
+    root = _stream(spark, scratch, [_record(0)], [_record(1, "trip_end")], ttl_seconds=0.001)
+    assert read_trips(spark, root).count() == 0
+    assert read_views(spark, root).first().event_count == 2
