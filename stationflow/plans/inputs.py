@@ -10,34 +10,23 @@ from stationflow.session import configure, table
 from stationflow.sources.event_log import decode_events
 
 
-def spread_log(log: DataFrame) -> DataFrame:
-    """Spread a log scan that is narrower than the cluster before decoding.
-
-    Decoding is the costliest step per record, so it should run on every
-    core. A large log scans into many splits and is left alone; a log stored
-    in few row groups is hash-partitioned by ``(partition, offset)``, which
-    also places copies of a record together, so collapsing them later needs
-    no second shuffle.
-    """
-    try:
-        cores = log.sparkSession.sparkContext.defaultParallelism
-        splits = log.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local Spark context (Spark Connect) keep the scan as it is.
-        return log
-    if splits < cores:
-        return log.repartition(cores, "partition", "offset")
-    return log
+def event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(configure(spark), tables_dir, "event_log")
 
 
-def event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    configure(spark)
-    return spread_log(table(spark, tables_dir, "event_log"))
+def records_to_decode(log: DataFrame) -> DataFrame:
+    """The columns of ``log`` that decoding needs, dealt out by log position.
+
+    Decoding is the costliest step per record, and copies of a record must meet
+    anyway. Dealt out first, records are decoded on every core, however the log is
+    stored, and their copies collapse without another shuffle.
+    """
+    return log.select("partition", "offset", "timestamp", "value").repartition("partition", "offset")
 
 
 def valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events, one row per distinct ``(partition, offset)``."""
-    return decode_events(event_log(spark, tables_dir))
+    return decode_events(records_to_decode(event_log(spark, tables_dir)))
 
 
 def halves(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.times import parse_event_time
-from stationflow.plans.inputs import event_log, valid_events
+from stationflow.plans.inputs import event_log, records_to_decode, valid_events
 from stationflow.session import work_dir
 from stationflow.sources.event_log import (
     EVENT_FIELDS,
@@ -96,7 +96,7 @@ def event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that cannot be decoded or lack a required field, with the
     reason, written to a dead-letter table and read back."""
     path = work_dir(spark, "quarantine") + "/records"
-    return write_quarantine(event_log(spark, tables_dir), path)
+    return write_quarantine(records_to_decode(event_log(spark, tables_dir)), path)
 
 
 def deduplicate_log(log: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undocumented top-level fields in valid events: how many records carry
     each and the longest value, measured as compact JSON text."""
-    valid = classify(event_log(spark, tables_dir)).filter(F.col("reason").isNull())
+    valid = classify(records_to_decode(event_log(spark, tables_dir))).filter(F.col("reason").isNull())
     as_map = F.variant_get(F.col("json"), "$", "map<string,variant>")
     fields = (valid.select("partition", "offset", F.explode(as_map).alias("field", "v"))
               .filter(~F.col("field").isin(*EVENT_FIELDS))

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from stationflow.plans.inputs import timed_trips
 from stationflow.plans.trip_csv import _classified
+from stationflow.session import stored
 from stationflow.sources.trip_csv import typed_trips
 
 SPLIT_AT = datetime(2026, 4, 24, tzinfo=timezone.utc)
 # The last training week is held out to choose between candidate models.
 VALIDATE_FROM = datetime(2026, 4, 17, tzinfo=timezone.utc)
-# Fewest training trips a group needs before its own median is trusted.
-MIN_GROUP_TRIPS = 5
+# Trips at the overall median that each group counts on top of its own, so that small groups stay close to it.
+OVERALL_TRIPS = 5
 # Candidate groupings for the duration model; the empty one is the overall median.
 DURATION_GROUPINGS = (
     (),
@@ -41,15 +42,13 @@ def _log_duration() -> F.Column:
 
 
 def _median_model(fit: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame | None, F.Column]:
-    """Median log duration per group of ``keys`` (groups with enough trips)
-    and the overall median as the fallback."""
+    """Median log duration per group of ``keys``, drawn toward the overall
+    median the more the fewer trips it has, and that median for other groups."""
     overall = fit.agg(F.percentile_approx("ld", 0.5, 10000)).scalar()
     if not keys:
         return None, overall
-    groups = (fit.groupBy(*keys)
-              .agg(F.percentile_approx("ld", 0.5, 10000).alias("m"), F.count(F.lit(1)).alias("n"))
-              .filter(F.col("n") >= MIN_GROUP_TRIPS).drop("n"))
-    return groups, overall
+    groups = fit.groupBy(*keys).agg(F.percentile_approx("ld", 0.5, 10000).alias("m"), F.count(F.lit(1)).alias("n"))
+    return groups.select(*keys, ((F.col("n") * F.col("m") + OVERALL_TRIPS * overall) / (F.col("n") + OVERALL_TRIPS)).alias("m")), overall
 
 
 def _predict(rows: DataFrame, model: tuple[DataFrame | None, F.Column], keys: tuple[str, ...]) -> DataFrame:
@@ -73,8 +72,10 @@ def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     the lowest error on the last training week, when fit on the weeks before
     it, is refit on all training trips and used for the later trips.
     """
-    t = (timed_trips(spark, tables_dir).withColumn("ld", _log_duration())
-         .withColumn("hod", F.hour("start_time")))
+    # Paired once, then read by every candidate.
+    t = stored(timed_trips(spark, tables_dir).select(
+        "ride_id", "trip_no", "start_station_id", "end_station_id", "bike", "rider", "start_time", F.hour("start_time").alias("hod"),
+        "duration_seconds", _log_duration().alias("ld")), "trip-features")
     train = t.filter(F.col("start_time") < F.lit(SPLIT_AT))
     test = t.filter(F.col("start_time") >= F.lit(SPLIT_AT))
     fit = train.filter(F.col("start_time") < F.lit(VALIDATE_FROM))

@@ -11,6 +11,7 @@ from stationflow.operators.positions import with_positions
 from stationflow.plans.views import views_from_events
 from stationflow.session import configure, table, work_dir
 from stationflow.sources.event_log import EVENT_FIELDS
+from stationflow.sources.growing_log import GrowingLog
 from stationflow.sources.trip_csv import (
     EVENT_ORDER,
     HEADER_FIELDS,
@@ -26,23 +27,9 @@ DEFAULT_TOPIC = "bike-events"
 DEFAULT_LOG_PARTITIONS = 3
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread a line table stored in fewer splits than the cluster has cores,
-    so parsing runs on every core; a large table is left as it is."""
-    try:
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        splits = lines.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local Spark context (Spark Connect) keep the scan as it is.
-        return lines
-    if splits < cores:
-        return lines.repartition(cores, "file_name", "line_no")
-    return lines
-
-
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    configure(spark)
-    return spread_lines(table(spark, tables_dir, "trip_csv_lines"))
+    """The table of lines, dealt out so that the lines of one file are parsed on every core."""
+    return table(configure(spark), tables_dir, "trip_csv_lines").repartition("file_name", "line_no")
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,6 +100,15 @@ def trip_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_trip_csv(_lines(spark, tables_dir), f"{out}/log", f"{out}/rejects")
 
 
+def trip_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the trip files to a log that holds records already, then add them
+    again, which changes nothing. Returns the records added."""
+    log = GrowingLog(work_dir(configure(spark), "growing-log"), DEFAULT_TOPIC, DEFAULT_LOG_PARTITIONS)
+    log.take_over(table(spark, tables_dir, "event_log"))
+    lines = _lines(spark, tables_dir)
+    return log.add(lines).unionByName(log.add(lines))
+
+
 def trip_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept trip lines whose start or end time does not parse, with the reason."""
     return rejects(_classified(spark, tables_dir))

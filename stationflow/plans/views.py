@@ -23,7 +23,7 @@ from stationflow.operators.station_state import (
     station_views,
     trip_totals,
 )
-from stationflow.plans.inputs import event_log, valid_events
+from stationflow.plans.inputs import event_log, records_to_decode, valid_events
 from stationflow.session import work_dir
 from stationflow.sources.event_log import decode_events
 from stationflow.streaming.station_views import read_views, replay_log
@@ -105,7 +105,7 @@ def station_views_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     The views are those of the streaming job, which can continue on them.
     """
     root = work_dir(spark, "views-rebuild")
-    replay_log(event_log(spark, tables_dir), root)
+    replay_log(records_to_decode(event_log(spark, tables_dir)), root)
     return read_views(spark, root)
 
 
@@ -118,7 +118,7 @@ def views_as_of_time(spark: SparkSession, tables_dir: str,
     """
     log = event_log(spark, tables_dir)
     cut = F.lit(cutoff).cast("timestamp") if isinstance(cutoff, str) else F.lit(cutoff)
-    return views_from_events(decode_events(log.filter(F.col("timestamp") <= cut)))
+    return views_from_events(decode_events(records_to_decode(log.filter(F.col("timestamp") <= cut))))
 
 
 def station_state_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

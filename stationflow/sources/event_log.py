@@ -33,6 +33,7 @@ LOG_SCHEMA = ("topic STRING, partition INT, offset BIGINT, key BINARY, "
 # recurse in the regex engine.
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_WS = r"[ \t\n\r]"
+_JSON_SCALAR = r'^(""|true|false|null|-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?)$'
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -48,15 +49,15 @@ def _single_value_check(text: Column) -> Column:
     and last characters -- needs no more than character counts. Otherwise
     string literals are blanked, which leaves a short skeleton: a flat object
     is checked with one pattern, any other container must close exactly at
-    the end (found by scanning bracket depth), and a scalar must be a single
-    token.
+    the end (found by scanning bracket depth), and a scalar must be one whole
+    literal.
     """
     fast = (text.rlike(rf"^{_JSON_WS}*\{{[^{{}}]*\}}{_JSON_WS}*$"))
     skeleton = F.regexp_replace(F.regexp_replace(text, _JSON_STRING, '""'),
                                 rf"^{_JSON_WS}+|{_JSON_WS}+$", "")
     flat_object = skeleton.rlike(r"^\{[^{}\[\]]*\}$")
     container = skeleton.rlike(r"^[\[{]")
-    scalar_ok = (skeleton == F.lit('""')) | ~skeleton.rlike(r'[ \t\n\r"]')
+    scalar_ok = skeleton.rlike(_JSON_SCALAR)
     depth_scan = F.aggregate(
         F.split(skeleton, ""),
         F.struct(F.lit(0).alias("d"), F.lit(False).alias("closed"), F.lit(True).alias("ok")),

@@ -25,6 +25,9 @@ USED_FIELDS = ("ride_id", "rideable_type", "started_at", "ended_at",
                "member_casual")
 COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
 
+#: Headers of all files together that a task can hold beside its lines.
+HEADER_BYTES = 32 << 20
+
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -33,14 +36,15 @@ class MissingColumnError(ValueError):
 
 
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read CSV files as ``file_name, line_no, line``.
+    """Read CSV files as ``file_name, line_no, line``, where ``file_name`` is the
+    file's whole path: files in different folders may have the same name.
 
     Line numbers come from each split's start offset and the row's place
     in its split, turned into per-file ranks through per-split counts, so no
     file has to be read by one task.
     """
     raw = (spark.read.text(paths)
-           .select(F.col("_metadata.file_name").alias("file_name"),
+           .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("_mid"),
                    F.col("value").alias("line")))
@@ -62,16 +66,18 @@ def _fields(line: Column, width: int) -> Column:
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
-def _width(lines: DataFrame) -> int:
-    """Columns that hold every header: one more than its commas, quoted ones included."""
-    commas = F.length(F.regexp_replace("line", "[^,]+", ""))
-    return 1 + (lines.filter(F.col("line_no") == 1).agg(F.max(commas)).first()[0] or 0)
-
+def headers(lines: DataFrame) -> tuple[DataFrame, int]:
+    """One row per file, ``file_name`` and its header names, stripped; and the most columns that a header has.
 
-def headers(lines: DataFrame, width: int | None = None) -> DataFrame:
-    """One row per file: ``file_name`` and its header names, stripped."""
-    return (lines.filter(F.col("line_no") == 1)
-            .select("file_name", F.transform(_fields(F.col("line"), width or _width(lines)), lambda c: py_strip(c)).alias("header")))
+    Their size is measured first. Up to :data:`HEADER_BYTES` they are sent to every
+    task, so that lines need no shuffle; the headers of some 100,000 files fit.
+    """
+    first = lines.filter(F.col("line_no") == 1)
+    commas = F.length(F.regexp_replace("line", "[^,]+", ""))
+    found = first.agg(F.max(commas).alias("commas"), F.sum(F.octet_length("line") + F.octet_length("file_name")).alias("bytes")).first()
+    width = 1 + (found["commas"] or 0)
+    names = first.select("file_name", F.transform(_fields(F.col("line"), width), lambda c: py_strip(c)).alias("header"))
+    return F.broadcast(names) if (found["bytes"] or 0) <= HEADER_BYTES else names, width
 
 
 def check_headers(hdr: DataFrame, required=USED_FIELDS) -> None:
@@ -93,11 +99,9 @@ def bound_lines(lines: DataFrame, check: bool = True) -> DataFrame:
     """Data lines with every header field bound by name and stripped.
 
     Columns: ``file_name, line_no`` and the thirteen header fields as text
-    (blank or absent gives ""). The per-file header table is one row per file;
-    the join lets adaptive execution broadcast it when it is small.
+    (blank or absent gives "").
     """
-    width = _width(lines)
-    hdr = headers(lines, width)
+    hdr, width = headers(lines)
     if check:
         check_headers(hdr)
     data = lines.filter(F.col("line_no") != 1).select("file_name", "line_no", _fields(F.col("line"), width).alias("v"))

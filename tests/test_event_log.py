@@ -65,6 +65,13 @@ CASES = [
     ({"a": {"b": {"c": {"d": {"e": {"f": {"ride_id": "deep"}}}}}}} | {k: v for k, v in _event().items() if k != "ride_id"},
      "missing_field", "ride_id"),
     (_event(ride_id=12, deep={"a": {"b": {"c": {"d": {"e": {"ride_id": "deep"}}}}}}), "missing_field", "ride_id"),
+    ("-0.5e+3 ", "not_object", None),
+    ("true]", "not_json", None),
+    ("null,", "not_json", None),
+    ("false}", "not_json", None),
+    ('"text"]', "not_json", None),
+    ("12:", "not_json", None),
+    ("[1],", "not_json", None),
 ]
 
 

@@ -14,7 +14,8 @@ from stationflow.operators.pairing import pair_rides, ride_halves
 from stationflow.plans.trip_csv import ingest_trip_csv, ingest_trip_files, positioned_events
 from stationflow.plans.trips import paired_trips
 from stationflow.session import table
-from stationflow.sources.event_log import decode_events
+from stationflow.sources.event_log import LOG_SCHEMA, decode_events
+from stationflow.sources.growing_log import GrowingLog
 from stationflow.sources.trip_csv import (
     MissingColumnError,
     bound_lines,
@@ -106,6 +107,54 @@ def test_reading_files_numbers_lines(spark, scratch):
     assert [r.line for r in lines] == FILE_A
 
 
+def test_files_of_one_name_in_two_folders_are_two_files(spark, scratch):
+    for folder, rows in (("2026-04", FILE_A), ("2026-05", FILE_B)):
+        os.makedirs(f"{scratch}/{folder}")
+        with open(f"{scratch}/{folder}/trips.csv", "w", encoding="utf-8") as f:
+            f.write("\n".join(rows))
+    events = ingest_trip_files(spark, [f"{scratch}/2026-04", f"{scratch}/2026-05"], f"{scratch}/log", f"{scratch}/rejects")
+    assert events.count() == 8
+    bad = spark.read.parquet(f"{scratch}/rejects").collect()
+    assert {(r.file_name.rsplit("/", 2)[1], r.line_no) for r in bad} == {("2026-04", 4), ("2026-04", 5)}
+
+
+def test_lines_are_not_shuffled_by_file(spark):
+    plan = bound_lines(_lines(spark, {"a.csv": FILE_A, "b.csv": FILE_B}))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(file_name" not in plan
+
+
+def test_headers_too_large_to_send_are_joined(spark, monkeypatch):
+    lines = _lines(spark, {"a.csv": FILE_A, "b.csv": FILE_B})
+    sent = sorted(map(tuple, bound_lines(lines).collect()))
+    monkeypatch.setattr("stationflow.sources.trip_csv.HEADER_BYTES", 10)
+    assert sorted(map(tuple, bound_lines(lines).collect())) == sent
+
+
+def test_months_are_added_to_one_log_once(spark, scratch):
+    log = GrowingLog(f"{scratch}/log")
+    old = spark.createDataFrame([("t", 2, 70, b"6140.05", b"{}", datetime(2090, 1, 1)), ("t", 0, 5, None, None, datetime(2026, 1, 1))],
+                                LOG_SCHEMA)
+    log.take_over(old)
+    first = log.add(_lines(spark, {"a.csv": FILE_A})).orderBy("position").collect()
+    assert [r.position for r in first] == [1, 2, 3, 4]
+    assert log.add(_lines(spark, {"a.csv": FILE_A})).count() == 0
+    second = log.add(_lines(spark, {"b.csv": FILE_B, "a.csv": FILE_A})).orderBy("position").collect()
+    assert [(r.file_name, r.event_type) for r in second] == [("b.csv", "trip_start")] * 2 + [("b.csv", "trip_end")] * 2
+
+    records = log.records(spark).orderBy("timestamp").collect()
+    assert len(records) == 10 and {tuple(r) for r in old.collect()} <= {tuple(r) for r in records}
+    assert {r.partition for r in records if r.key == b"6140.05"} == {2}
+    assert len({(r.partition, r.offset) for r in records}) == len({r.timestamp for r in records}) == 10
+    for partition in range(3):
+        offsets = [r.offset for r in records if r.partition == partition]
+        assert offsets == sorted(offsets)
+    assert {(r.file_name, r.line_no) for r in log.rejected_lines(spark).collect()} == {("a.csv", 4), ("a.csv", 5)}
+    trips = pair_rides(ride_halves(decode_events(log.records(spark)))).collect()
+    assert sorted(t.ride_id for t in trips) == ["R1", "R5", "R6"]
+    with pytest.raises(ValueError):
+        log.take_over(old)
+
+
 WALL = re.compile(r"^(\d{4})-(\d{1,2})-(\d{1,2}) +(\d{1,2}):(\d{1,2}):(\d{1,2})(?:\.(\d{1,6}))?$")
 
 
@@ -172,6 +221,7 @@ def test_files_become_a_log_that_pairs_reused_ride_ids(spark, scratch):
             csv.writer(out).writerows(row[::order] for row in [names, *rows])
     events = ingest_trip_files(spark, f"{scratch}/files", f"{scratch}/log", f"{scratch}/rejects")
     assert [r.event_type for r in events.orderBy("position").collect()] == ["trip_start", "trip_end"] * 8
-    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [("2.csv", 6, "bad_started_at", "soon")]
+    bad, = spark.read.parquet(f"{scratch}/rejects").collect()
+    assert bad.file_name.endswith(f"{scratch}/files/2.csv") and tuple(bad)[1:] == (6, "bad_started_at", "soon")
     paired = pair_rides(ride_halves(decode_events(spark.read.parquet(f"{scratch}/log")))).collect()
     assert sorted(t.duration_seconds for t in paired) == [60 * (h + 1) for h in range(8)]
