@@ -29,6 +29,7 @@ from stationflow.session import stored, table
 LONGEST = 5
 LEAST_COUNT = 100
 PHRASES = 2000
+PARTS = 64
 #: Lengths of the stretches whose rare ones cut edges.
 CUTS = (2, 3)
 #: Bits that remember the frequent stretches (8 MB, whatever the corpus); where they fill up, fewer edges are cut.
@@ -193,8 +194,11 @@ def find_collocations(docs: DataFrame, text_column: str = "text", lang_column: s
     weakest = (scored.withColumn("score", score).groupBy("lang", "phrase", "a", "n")
                .agg(F.min(F.struct("score", "cut", "l", "r")).alias("w"))
                .select("lang", "phrase", "a", "w.l", "w.r", "n", "w.score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (weakest.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= phrases)
+    # The strongest of each part of a language first, so that no task ranks all of its phrases.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    strong = weakest.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).filter(F.col("rank") <= phrases)
+    return (strong.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= phrases)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 

@@ -22,8 +22,9 @@ from stationflow.llm.word_arrays import folded_bytes, gram_hashes, text_slices,
 from stationflow.session import table
 
 SEED_WORDS = 3
-#: Of so many neighbouring n-grams the rarest is a seed.
-SEED_WINDOW = 3
+#: An n-gram is common, and no seed, when the corpus holds it more often than this for each of its
+#: words, and more than so many times, besides what whole copies of the item account for.
+COMMON_RATE, COMMON_COUNT = 2e-6, 50
 #: Least share of an item's words that an alignment must reproduce, net of edits.
 LEAST_SIMILARITY = 0.5
 #: Items in a block.
@@ -60,17 +61,21 @@ class Items:
         self.grams = [gram_hashes(w, SEED_WORDS) for w in self.words]
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.grams]))
 
-    def choose_seeds(self, counts: dict[int, int]) -> None:
-        """Keep the rarest n-gram of every window; ``counts`` are corpus counts by index in ``known``."""
+    def choose_seeds(self, counts: dict[int, int], corpus_words: int) -> None:
+        """Keep every n-gram that is not common; ``counts`` are corpus counts by index in ``known``.
+
+        An edit may break any of them, so each one left can find the copy. Whole copies
+        hold all of an item's n-grams, so the rarest says how many there are at most.
+        """
         often = np.zeros(len(self.known), dtype=np.int64)
         for index, count in counts.items():
             often[index] = count
+        most = max(COMMON_COUNT, COMMON_RATE * corpus_words)
         seeds = [(np.zeros(0, np.uint64), np.zeros((0, 2), np.int64))]
         for item, grams in enumerate(self.grams):
-            rarity = often[np.searchsorted(self.known, grams)]
-            windows = range(max(1, len(grams) - SEED_WINDOW + 1)) if len(grams) else ()
-            places = sorted({a + int(rarity[a:a + SEED_WINDOW].argmin()) for a in windows})
-            seeds.append((grams[places], np.array([(item, p) for p in places], dtype=np.int64).reshape(-1, 2)))
+            count = often[np.searchsorted(self.known, grams)]
+            places = np.flatnonzero(count - count.min(initial=1 << 62) <= most)
+            seeds.append((grams[places], np.column_stack([np.full(len(places), item), places])))
         hashes, places = (np.concatenate(x) for x in zip(*seeds))
         order = np.argsort(hashes, kind="stable")
         self.seeds, self.places = hashes[order], places[order]
@@ -137,17 +142,20 @@ def _contamination(docs: DataFrame, items: Items, least: float) -> DataFrame:
     known = context.broadcast(items.known)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(known.value), dtype=np.int64)
+        # One more entry counts the words of the corpus.
+        total = np.zeros(len(known.value) + 1, dtype=np.int64)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 grams = gram_hashes(_words(part.column("text"))[0], SEED_WORDS)
                 hits = np.searchsorted(known.value, grams[_members(grams, known.value)])
                 total += np.bincount(hits, minlength=len(total))
+                total[-1] += len(grams)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
 
     counts = docs.select("text").mapInArrow(tally, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    items.choose_seeds(dict(counts.toPandas().itertuples(index=False, name=None)))
+    found = dict(counts.toPandas().itertuples(index=False, name=None))
+    items.choose_seeds(found, found.pop(len(items.known), 0))
     shared = context.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

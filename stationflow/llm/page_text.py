@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
 from itertools import islice
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stationflow.session import table
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.DOTALL)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>|<[!?][^<>]*+>", re.DOTALL)
 _MARK = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
 #: White space of HTML and Unicode alike.
@@ -39,11 +40,17 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 #: Elements that another of their kind or the end of their parent closes.
 _LOOSE = frozenset("p li dt dd tr td th option".split())
 _FRAME_TAGS = frozenset("aside button dialog fieldset footer form menu nav select svg".split())
-#: Words in a class, id or role that mark a part as frame.
+#: Words of a class, role or id that mark a part as frame, if its other words only say what kind of part it is.
 _FRAME_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer form menu modal nav navbar navigation newsletter notice notices popup promo "
     "promoted promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+_PART_WORDS = frozenset(
+    "area bar block bottom box btn button buttons card container content fixed global group icon icons inner item items left "
+    "link links list main mobile outer page panel post posts primary right row secondary section signup site sticky text "
+    "title top unit user users visitor visitors wrap wrapper".split())
+#: Elements whose id says what they are for; that of a heading, paragraph or section often comes from its text.
+_NAMED_BY_ID = frozenset("div ol table ul".split())
 #: The same where no article is open: an article's own heading belongs to it.
 _OUTER_WORDS = frozenset("header masthead".split())
 _ARTICLE_MARKS = frozenset(("main", "articlebody"))
@@ -52,31 +59,38 @@ COPY_SHARE = 0.75
 BATCH_ROWS = 1000
 
 
-def _marks(attributes: str) -> tuple[set[str], bool]:
-    """Words of class, id and role, and whether these name the article."""
-    words, article = set(), False
-    for name, *values in _MARK.findall(attributes):
-        value = "".join(values).lower()
-        words.update(_WORDS.findall(value))
-        article |= name.lower() in ("role", "itemprop") and value in _ARTICLE_MARKS
-    return words, article
+def _marks(tag: str, attributes: str) -> tuple[set[str], bool]:
+    """Frame words that name the element as a whole, and whether it is marked as the article.
+
+    ``share-buttons`` and ``site-footer`` are frame; ``market-share`` is not.
+    """
+    frame, article = set(), False
+    for kind, *values in _MARK.findall(attributes):
+        value, kind = "".join(values).lower(), kind.lower()
+        article |= kind in ("role", "itemprop") and value in _ARTICLE_MARKS
+        if kind in ("class", "role") or (kind == "id" and tag in _NAMED_BY_ID):
+            for name in value.split():
+                words = set(_WORDS.findall(name))
+                if words <= _FRAME_WORDS | _OUTER_WORDS | _PART_WORDS:
+                    frame |= words
+    return frame, article
 
 
-def text_blocks(html: str) -> list[tuple[str, bool]]:
-    """Blocks of text outside marked frame parts, and whether each is in a marked article.
+def text_blocks(html: str) -> list[tuple[str, int]]:
+    """Blocks of text outside marked frame parts, and the number of the marked article each is in, or 0.
 
     References are decoded and white space in a block is one space. A part
     that is never closed ends with the page.
     """
-    blocks: list[tuple[str, bool]] = []
+    blocks: list[tuple[str, int]] = []
     parts: list[str] = []
     article: list[str] = []  # open elements since the outermost article, if one is open
-    skip, depth, at = "", 0, 0
+    skip, depth, at, articles = "", 0, 0, 0
 
     def end_block() -> None:
         text = _SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            blocks.append((text, bool(article)))
+            blocks.append((text, articles if article else 0))
         parts.clear()
 
     while tag := _TAG.search(html, at):
@@ -113,13 +127,14 @@ def text_blocks(html: str) -> list[tuple[str, bool]]:
             continue
         if not opening:
             continue
-        words, marked = _marks(attributes) if attributes else (frozenset(), False)
+        words, marked = _marks(name, attributes) if attributes else (frozenset(), False)
         if name in _FRAME_TAGS or words & _FRAME_WORDS or (not article and (name == "header" or words & _OUTER_WORDS)):
             if not marked and name not in ("html", "body"):
                 end_block()
                 skip, depth = name, 1
                 continue
         if name in ("article", "main") or marked or (article and name not in _LOOSE):
+            articles += not article
             article.append(name)
     if not skip:
         parts.append(html[at:])
@@ -157,23 +172,39 @@ def common_blocks(page: list[str], other: list[str]) -> set[int]:
     return shared
 
 
-def main_text(blocks: list[tuple[str, bool]], nearest: list[tuple[str, bool]] | None) -> str:
+def article_parts(blocks: list[tuple[str, int]]) -> set[int]:
+    """Numbers of the marked articles that are the page's text; none where marks don't tell.
+
+    Of several, that with most of their text is, or else all are. Where several
+    hold less text than the rest of the page, they are teasers beside the story.
+    """
+    sizes = Counter()
+    for text, part in blocks:
+        sizes[part] += len(text)
+    outside = sizes.pop(0, 0)
+    if len(sizes) < 2:
+        return set(sizes)
+    part, most = sizes.most_common(1)[0]
+    total = sizes.total()
+    return set() if total < outside else {part} if 2 * most > total else set(sizes)
+
+
+def main_text(blocks: list[tuple[str, int]], nearest: list[tuple[str, int]] | None) -> str:
     """Text of a page, given the blocks of the nearest page of its site, if any."""
-    if any(inside for _, inside in blocks):
-        return "\n".join(text for text, inside in blocks if inside)
-    lines = [text for text, _ in blocks]
-    shared = common_blocks(lines, [text for text, _ in nearest]) if nearest else set()
+    articles = article_parts(blocks)
+    lines = [text for text, part in blocks if part in articles or not articles and not part]
+    shared = common_blocks(lines, [text for text, _ in nearest]) if nearest and not articles else set()
     # A page that shares everything is a copy, not a frame.
     return "\n".join(t for i, t in enumerate(lines) if i not in shared or len(shared) == len(lines))
 
 
-def near_copies(page: list[tuple[str, bool]], other: list[tuple[str, bool]]) -> bool:
+def near_copies(page: list[tuple[str, int]], other: list[tuple[str, int]]) -> bool:
     """Whether two pages have most of their text in common, whatever its order."""
     a, b = {text for text, _ in page}, {text for text, _ in other}
     return sum(map(len, a & b)) >= COPY_SHARE * max(sum(map(len, a)), sum(map(len, b)))
 
 
-def main_texts(pages: Iterable[tuple[int, str, str, list[tuple[str, bool]]]]) -> Iterator[tuple[int, str, str]]:
+def main_texts(pages: Iterable[tuple[int, str, str, list[tuple[str, int]]]]) -> Iterator[tuple[int, str, str]]:
     """``(id, url, text)`` of sorted pages ``(id, url, host, blocks)``.
 
     A page is compared with the last one before it on its host that is no near
@@ -181,7 +212,7 @@ def main_texts(pages: Iterable[tuple[int, str, str, list[tuple[str, bool]]]]) ->
     none, nothing tells frame from text, and all text stays.
     """
     site, before, unlike = "", None, None  # ``unlike``: the last page that ``before`` is no near copy of
-    waiting: list[tuple[int, str, list[tuple[str, bool]]]] = []
+    waiting: list[tuple[int, str, list[tuple[str, int]]]] = []
     for key, url, host, blocks in pages:
         if not host or host != site:
             yield from ((k, u, main_text(b, None)) for k, u, b in waiting)
@@ -203,7 +234,7 @@ def main_texts(pages: Iterable[tuple[int, str, str, list[tuple[str, bool]]]]) ->
                     yield *page[:2], main_text(page[2], blocks)
             waiting = still
         nearest = None if unlike is None or (copy and near_copies(blocks, unlike)) else unlike
-        if nearest or any(inside for _, inside in blocks):
+        if nearest or article_parts(blocks):
             yield key, url, main_text(blocks, nearest)
         else:
             waiting.append((key, url, blocks))

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -88,6 +89,29 @@ def test_decontamination_finds_copies_and_edits(spark):
     assert exact[0] == (1.0, 50, 30)
 
 
+def test_edited_copies_equal_alignment_of_all_pairs(spark):
+    """Copies with every k-th word changed, beside exact copies of the same items in other documents."""
+    items = [(i, prose(500 + i, 30)) for i in range(6)]
+    docs, rng = [], random.Random(4)
+    for i, text in items:
+        docs += [prose(600 + i, 50) + " " + text] * 60
+        for step in (4, 5, 6, 9):
+            for first in range(step):
+                docs.append(prose(rng.randrange(9999), 20) + " " + edited(text, list(range(first, 30, step))) + " " + prose(7, 9))
+    docs += [prose(9000 + i, 60) for i in range(20)]
+    found = decontamination.find_contamination(spark.createDataFrame(list(enumerate(docs)), "id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = {}
+    for i, text in items:
+        words, _ = decontamination._words(pa.array([text]))
+        for d, doc in enumerate(docs):
+            score = decontamination.align(words, decontamination._words(pa.array([doc]))[0])[0]
+            if score >= 15:
+                expected[d, i] = score / 30
+    assert {(r.id, r.item_id): r.similarity for r in found} == expected
+    assert len(expected) > 6 * 75
+
+
 def test_alignment_equals_plain_recursion():
     rng = random.Random(3)
     for _ in range(30):
@@ -118,6 +142,32 @@ def test_page_text_keeps_marked_article_and_drops_shared_blocks(spark):
     assert (by_id[4], by_id[5], by_id[6]) == ("", "", "plain <text")
 
 
+def test_article_keeps_parts_named_after_their_text():
+    kept = ['<h2 id="market-share">a</h2>', '<h2 id="related-work">b</h2>', '<p class="share-price">c</p>',
+            '<section id="search"><p>d</p></section>', '<div class="newsroom"><p id="menu">e</p></div>']
+    frame = ['<div class="share-buttons">x</div>', '<div id="comments"><p>x</p></div>', '<ul class="big related-posts"><li>x</ul>',
+             '<div class="site-footer">x</div>', '<p class="ad">x</p>']
+    html = "<article>" + "".join(a + b for a, b in zip(kept, frame)) + "</article>"
+    assert page_text.main_text(page_text.text_blocks(html), None) == "a\nb\nc\nd\ne"
+
+
+def test_story_beside_teaser_cards_is_found():
+    cards = "".join(f"<article><h3>Teaser {i}</h3></article>" for i in range(3))
+    story = "<div><h1>Title</h1><p>" + "A long story. " * 20 + "</p></div>"
+    assert page_text.main_text(page_text.text_blocks(cards + story), None) == "Title\n" + ("A long story. " * 20).strip()
+    inside = page_text.text_blocks(f"<article>{story}</article>{cards}<p>Imprint</p>")
+    assert page_text.main_text(inside, None).startswith("Title\nA long") and "Teaser" not in page_text.main_text(inside, None)
+    updates = "".join(f"<article><p>Update number {i}.</p></article>" for i in range(3))
+    assert page_text.main_text(page_text.text_blocks(updates), None).count("Update") == 3
+
+
+@pytest.mark.parametrize("tag", ["<div ", "<a href=x ", "<a title='", "<!x ", "<p>"])
+def test_tags_that_never_end_take_no_longer_than_others(tag):
+    begin = time.perf_counter()
+    page_text.text_blocks(tag * 20_000)
+    assert time.perf_counter() - begin < 1
+
+
 def test_near_copies_of_a_page_do_not_delete_its_text():
     def page(key: int, seed: int, date: str, host: str = "a") -> tuple:
         story = [prose(seed, 20), prose(seed + 100, 20)]
