@@ -25,6 +25,8 @@ SEED_WORDS = 3
 #: An n-gram is common, and no seed, when the corpus holds it more often than this for each of its
 #: words, and more than so many times, besides what whole copies of the item account for.
 COMMON_RATE, COMMON_COUNT = 2e-6, 50
+#: Of so many neighbouring n-grams the rarest is a seed in any case.
+SEED_WINDOW = 3
 #: Least share of an item's words that an alignment must reproduce, net of edits.
 LEAST_SIMILARITY = 0.5
 #: Items in a block.
@@ -62,7 +64,7 @@ class Items:
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.grams]))
 
     def choose_seeds(self, counts: dict[int, int], corpus_words: int) -> None:
-        """Keep every n-gram that is not common; ``counts`` are corpus counts by index in ``known``.
+        """Keep every n-gram that is not common, and the rarest around each other one; ``counts`` are corpus counts by index in ``known``.
 
         An edit may break any of them, so each one left can find the copy. Whole copies
         hold all of an item's n-grams, so the rarest says how many there are at most.
@@ -74,7 +76,9 @@ class Items:
         seeds = [(np.zeros(0, np.uint64), np.zeros((0, 2), np.int64))]
         for item, grams in enumerate(self.grams):
             count = often[np.searchsorted(self.known, grams)]
-            places = np.flatnonzero(count - count.min(initial=1 << 62) <= most)
+            windows = range(max(1, len(grams) - SEED_WINDOW + 1)) if len(grams) else ()
+            rarest = [a + int(count[a:a + SEED_WINDOW].argmin()) for a in windows]
+            places = np.union1d(np.flatnonzero(count - count.min(initial=1 << 62) <= most), rarest).astype(np.int64)
             seeds.append((grams[places], np.column_stack([np.full(len(places), item), places])))
         hashes, places = (np.concatenate(x) for x in zip(*seeds))
         order = np.argsort(hashes, kind="stable")
