@@ -69,8 +69,9 @@ def _good_line(line: Column) -> Column:
             & ~line.rlike(_THREE_BARS) & ~((F.length(line) < 120) & line.rlike(BOILERPLATE)))
 
 
-def apply_line_rules(docs: DataFrame, text_column: str = "text", most_lost: float = MOST_LOST) -> DataFrame:
-    """``docs`` with a struct column ``line rules`` of counts, verdicts and the cleaned text.
+def apply_line_rules(docs: DataFrame, text_column: str = "text", most_lost: float = MOST_LOST,
+                     result_column: str = "line rules") -> DataFrame:
+    """``docs`` with a struct column ``result_column`` of counts, verdicts and the cleaned text.
 
     ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` describe
     the whole text; ``base_failed`` and ``kept`` are the verdicts;
@@ -102,7 +103,7 @@ def apply_line_rules(docs: DataFrame, text_column: str = "text", most_lost: floa
     parts = F.struct(text.alias("text"), F.array_remove(F.split(text, _BREAKS), "").alias("words"),
                      F.split(text, "\n").alias("lines"))
     # A generator computes its rows once, whatever later filters and projections use of them.
-    return docs.select("*", F.explode(F.transform(F.transform(F.array(parts), counts), verdicts)).alias("line rules"))
+    return docs.select("*", F.explode(F.transform(F.transform(F.array(parts), counts), verdicts)).alias(result_column))
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -406,6 +406,17 @@ def test_pipeline_rejects_rows_and_not_ids(spark, scratch):
     assert {r.text for r in readable.collect()} == {r.text for r in docs.collect()} - {"12 ?!", "34"}
 
 
+def test_pipeline_keeps_columns_named_like_its_own(spark, scratch):
+    spark.createDataFrame([(1, prose(100, 30))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, prose(i), "xx", 5, i, i, "k") for i in range(5)],
+                                 "doc_id long, text string, lang string, n_chars int, `row key` long, `Line Rules` int, `dropped id` string")
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, scratch)
+        assert (name, kept.dtypes) == (name, docs.dtypes)
+        assert {r["row key"] for r in kept.collect()} == set(range(5))
+
+
 def test_operators_accept_an_empty_table(spark):
     docs = spark.createDataFrame([], "id long, doc_id long, text string, item_id long")
     assert near_dedup.near_duplicate_groups(docs).count() == 0
