@@ -16,32 +16,38 @@ from stationflow.llm import decontamination, language_id, line_rules, near_dedup
 from stationflow.session import stored, table
 
 
-ROW_KEY = "row key"
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, longer where ``docs`` has such a column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += " again"
+    return name
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for every row, as ids may be null or repeated; stored, so that the keys stay the same."""
-    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-documents")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key for every row, as ids may be null or repeated, and the key's column; stored, so that keys stay the same."""
+    key = _unused(docs, "row key")
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
 
 
-def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+def _without(keyed: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
     """The documents of ``keyed`` without the rows whose keys are in ``rejected`` (``id``), which are few beside them."""
-    dropped = stored(rejected.select(F.col("id").alias("dropped key")).distinct(), "dropped-keys")
-    return keyed.join(dropped, F.col(ROW_KEY) == F.col("dropped key"), "left_anti").drop(ROW_KEY)
+    dropped = stored(rejected.select(F.col("id").alias(key)).distinct(), "dropped-keys")
+    return keyed.join(dropped, key, "left_anti").drop(key).select(*[f"`{c}`" for c in keyed.columns if c != key])
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without a text or a letter."""
     parser = language_id.learn_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
-    keyed = _keyed(docs)
-    found = language_id.identify_languages(keyed.select(F.col(ROW_KEY).alias("id"), "text"), parser)
-    return _without(keyed, found.filter(F.col("language") == language_id.UNKNOWN)).filter("text is not null")
+    keyed, key = _keyed(docs)
+    found = language_id.identify_languages(keyed.select(F.col(key).alias("id"), "text"), parser)
+    return _without(keyed, key, found.filter(F.col("language") == language_id.UNKNOWN)).filter("text is not null")
 
 
 def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines and drop the documents that the line rules reject."""
-    ruled = line_rules.apply_line_rules(docs).filter(F.col("line rules.kept"))
-    text = F.col("line rules.clean_text")
+    rules = _unused(docs, "line rules")
+    ruled = line_rules.apply_line_rules(docs, result_column=rules).filter(F.col(f"`{rules}`.kept"))
+    text = F.col(f"`{rules}`.clean_text")
     changed = {"text": text, "n_chars": F.when(text == F.col("text"), F.col("n_chars")).otherwise(F.length(text))}
     return ruled.select(*(changed[c].cast(kind).alias(c) if c in changed else F.col(f"`{c}`") for c, kind in docs.dtypes))
 
@@ -53,9 +59,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark, edited or not."""
-    keyed = _keyed(docs)
-    texts = keyed.select(F.col(ROW_KEY).alias("id"), "text")
-    return _without(keyed, decontamination.find_contamination(texts, table(spark, sf_dir, "benchmark")))
+    keyed, key = _keyed(docs)
+    texts = keyed.select(F.col(key).alias("id"), "text")
+    return _without(keyed, key, decontamination.find_contamination(texts, table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
