@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.plans.inputs import timed_trips
-from stationflow.plans.trip_csv import _classified
+from stationflow.plans.trip_csv import classified_lines
 from stationflow.session import stored
 from stationflow.sources.trip_csv import typed_trips
 
@@ -88,7 +88,7 @@ def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _rider_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = typed_trips(_classified(spark, tables_dir)).filter(F.col("member_casual").isin("member", "casual"))
+    typed = typed_trips(classified_lines(spark, tables_dir)).filter(F.col("member_casual").isin("member", "casual"))
     return typed.select(
         "file_name", "line_no", "rideable_type", "started_at",
         (F.col("member_casual") == "member").cast("double").alias("label"),

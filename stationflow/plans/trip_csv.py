@@ -32,7 +32,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(configure(spark), tables_dir, "trip_csv_lines").repartition("file_name", "line_no")
 
 
-def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classified_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines of the trip files with their fields bound, times parsed and faults named."""
     return classify_lines(bound_lines(_lines(spark, tables_dir)))
 
 
@@ -111,7 +112,7 @@ def trip_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept trip lines whose start or end time does not parse, with the reason."""
-    return rejects(_classified(spark, tables_dir))
+    return rejects(classified_lines(spark, tables_dir))
 
 
 def export_jsonl(events: DataFrame, path: str) -> DataFrame:
@@ -124,14 +125,14 @@ def export_jsonl(events: DataFrame, path: str) -> DataFrame:
 
 def event_jsonl_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingested events as JSON lines instead of a published log."""
-    events = positioned_events(_classified(spark, tables_dir))
+    events = positioned_events(classified_lines(spark, tables_dir))
     return export_jsonl(events, work_dir(spark, "jsonl") + "/events")
 
 
 def trip_csv_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept trip lines as a typed table, written out and read back."""
     path = work_dir(spark, "typed-trips") + "/trips"
-    typed_trips(_classified(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    typed_trips(classified_lines(spark, tables_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -142,7 +143,7 @@ def trip_csv_duplicate_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     check compares the least and greatest field tuple per ride, so it needs
     no per-ride collection.
     """
-    classified = _classified(spark, tables_dir)
+    classified = classified_lines(spark, tables_dir)
     k = classified.filter(~F.col("dropped") & F.col("reason").isNull())
     fields = F.struct(*[F.col(f) for f in HEADER_FIELDS])
     g = k.groupBy("ride_id").agg(
@@ -161,7 +162,7 @@ def csv_station_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     Events arrive in position order: the position stands in for the log
     offset, so the same view operators apply.
     """
-    events = positioned_events(_classified(spark, tables_dir))
+    events = positioned_events(classified_lines(spark, tables_dir))
     as_log = events.select(
         F.timestamp_seconds(F.lit(0)).alias("log_time"), F.lit(0).alias("partition"),
         F.col("position").alias("offset"), *EVENT_FIELDS)

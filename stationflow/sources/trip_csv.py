@@ -156,6 +156,16 @@ def typed_trips(classified: DataFrame) -> DataFrame:
         "member_casual")
 
 
+def undocked_ends(classified: DataFrame) -> DataFrame:
+    """Ends of trips at no station but at a known position:
+    ``file_name, line_no, ride_id, ended_at, end_lat, end_lng``."""
+    at_no_dock = (F.col("ride_id") != "") & (F.col("start_station_id") != "") & (F.col("end_station_id") == "")
+    return (classified.filter(at_no_dock & F.col("started_ts").isNotNull() & F.col("ended_ts").isNotNull())
+            .select("file_name", "line_no", "ride_id", F.col("ended_ts").alias("ended_at"),
+                    *[_decimal(F.col(c)).alias(c) for c in ("end_lat", "end_lng")])
+            .filter("end_lat is not null and end_lng is not null"))
+
+
 def trip_events(classified: DataFrame) -> DataFrame:
     """Two events per kept line: ``trip_start`` at the start station and
     ``trip_end`` at the end station, each with the ISO UTC time text.

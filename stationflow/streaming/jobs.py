@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.session import configure, table, work_dir
+from stationflow.streaming.archive import read_archive, start_archive
 from stationflow.streaming.hourly import HOURLY_SCHEMA, read_hourly, start_hourly_activity, start_watermarked_hourly
 from stationflow.streaming.log_stream import land_in_log_order, read_log_files
 from stationflow.streaming.station_views import (
@@ -73,6 +74,13 @@ def station_views_restart(spark: SparkSession, tables_dir: str, parts: int = 3)
     return read_views(spark, views)
 
 
+def event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw record of the log, copied to dated storage by a stream."""
+    root = work_dir(spark, "event-archive")
+    start_archive(_log_stream(spark, tables_dir), f"{root}/checkpoint", f"{root}/archive").awaitTermination()
+    return read_archive(spark, f"{root}/archive")
+
+
 def stream_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that the streaming job skipped, each once, with the reason."""
     return read_skipped(spark, _caught_up_views(spark, tables_dir, "stream-skipped"))
