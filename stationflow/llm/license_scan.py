@@ -14,6 +14,7 @@ must be there, and of notices that overlap in a text only the fullest counts.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -94,6 +95,7 @@ TELLING_WORDS = {
 _TELLING_SPAN = 250
 _IDENTIFIER = r"\(* *[A-Za-z0-9][A-Za-z0-9.+-]* *\)*"
 _TAG = re.compile(rf"(?i:SPDX-License-Identifier) *:[ \t]*({_IDENTIFIER}(?: *\b(?:AND|OR|WITH) +{_IDENTIFIER})*)")
+_WORD_START = re.compile("(?<![A-Za-z0-9\x80-\U0010ffff])[A-Za-z0-9\x80-\U0010ffff]")
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.75
 _VALUES = 8
@@ -119,8 +121,10 @@ def declared_identifiers(text: str) -> Iterator[tuple[str, int]]:
     All licenses of an expression count, exceptions to them do not. ``-only``,
     ``-or-later`` and ``+`` are left out, as other notices do not tell them.
     """
+    word = counted = 0
     for tag in _TAG.finditer(text):
-        word = len(re.findall(rb"[A-Za-z0-9\x80-\xff]+", text[:tag.start()].encode()))
+        word += sum(1 for _ in _WORD_START.finditer(text, counted, tag.start()))
+        counted = tag.start()
         expression = re.sub(r"\bWITH +[^\s()]+", " ", tag[1])
         for name in re.findall(r"[^\s()]+", expression):
             if name not in ("AND", "OR"):
@@ -224,8 +228,9 @@ class Templates:
             taken: list[tuple[int, int]] = []
             best: dict[int, tuple[float, int]] = {}
             for _, share, owner, begin, end in sorted(candidates):
-                if all(end <= a or b <= begin for a, b in taken):
-                    taken.append((begin, end))
+                i = bisect_left(taken, (begin, end))
+                if (i == 0 or taken[i - 1][1] <= begin) and (i == len(taken) or end <= taken[i][0]):
+                    taken.insert(i, (begin, end))
                     best[owner] = min(best.get(owner, (0.0, 0)), (share, begin - int(words.first[text])))
             for owner, (share, word) in sorted(best.items()):
                 yield text, owner, -share, word

@@ -29,6 +29,7 @@ _EOL = "\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP = b"\x1f\x8b\x08"
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+_FEED = 1 << 14
 _READ_SCHEMA = ("archive string, at long, bytes long, problem string, record_id string, record_type string, uri string, "
                 "refers_to string, payload_digest string, payload_bytes long, payload binary")
 
@@ -93,12 +94,16 @@ def _plain_record(data: bytes, at: int) -> Record | str:
 
 def _member(data: bytes, at: int) -> tuple[int, bytes] | None:
     """End and content of the whole gzip member at ``at``."""
-    unzip = zlib.decompressobj(31)
-    try:
-        content = unzip.decompress(data[at:])
-    except zlib.error:
-        return None
-    return (len(data) - len(unzip.unused_data), content) if unzip.eof else None
+    unzip, content = zlib.decompressobj(31), []
+    with memoryview(data) as stored_bytes:
+        # Fed bit by bit, as the decompressor copies what follows the member.
+        while not unzip.eof and at < len(data):
+            try:
+                content.append(unzip.decompress(stored_bytes[at:at + _FEED]))
+            except zlib.error:
+                return None
+            at = min(at + _FEED, len(data))
+    return (at - len(unzip.unused_data), b"".join(content)) if unzip.eof else None
 
 
 def read_records(data: bytes) -> Iterator[Record | Gap]:

@@ -161,7 +161,7 @@ def test_story_beside_teaser_cards_is_found():
     assert page_text.main_text(page_text.text_blocks(updates), None).count("Update") == 3
 
 
-@pytest.mark.parametrize("tag", ["<div ", "<a href=x ", "<a title='", "<!x ", "<p>"])
+@pytest.mark.parametrize("tag", ["<a", "<div ", "<a href=x ", "<a title='", "<!x ", "<p>"])
 def test_tags_that_never_end_take_no_longer_than_others(tag):
     begin = time.perf_counter()
     page_text.text_blocks(tag * 20_000)
@@ -270,6 +270,16 @@ def test_short_license_notices_are_found(spark):
         (1, "All-Rights-Reserved", 80), (2, "MIT", 0), (5, "GPL-2.0", 80), (5, "MIT-0", 80)}
 
 
+def test_many_license_identifiers_in_one_text():
+    text = "".join(f"é{i} xSPDX-License-Identifier: MIT\nSPDX-License-Identifier: ISC\n" for i in range(8000))
+    begin = time.perf_counter()
+    templates = license_scan.Templates(license_scan.NOTICES)
+    assert [share for _, _, share, _ in templates.found(pa.array([text]))] == [1.0]
+    found = list(license_scan.declared_identifiers(text))
+    assert time.perf_counter() - begin < 10
+    assert found[:4] == [("MIT", 2), ("ISC", 5), ("MIT", 11), ("ISC", 14)] and len(found) == 16000
+
+
 def test_related_licenses_are_told_apart():
     grant = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the "
              "Free Software Foundation; either version {2} of the License, or (at your option) any later version. This {0} is "
@@ -385,6 +395,17 @@ def test_salvage_reader_recovers_records_after_damage():
     assert list(web_archive.read_records(b"")) == []
 
 
+def test_long_gzip_archives_take_time_by_their_length():
+    body = random.Random(3).randbytes(7000)  # made-up payload
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 7000\r\n\r\n" + body + b"\r\n\r\n"
+    member = gzip.compress(record)
+    begin = time.perf_counter()
+    found = list(web_archive.read_records(member * 4000))
+    assert time.perf_counter() - begin < 10
+    assert [(x.start, x.end) for x in found] == [(i * len(member), (i + 1) * len(member)) for i in range(4000)]
+    assert all(x.payload == body for x in found)
+
+
 def test_payload_digests_in_base32_and_hexadecimal_are_checked():
     digest = hashlib.sha1(b"body").digest()
     for value in (base64.b32encode(digest).decode(), digest.hex(), digest.hex().upper()):
