@@ -9,7 +9,8 @@ decide on each, and a distributed union-find makes the groups.
 Large groups stay cheap: a band's documents are first compared with one leader
 only. What that leaves apart is then compared across groups, never within one,
 and inside the join itself, so no link between groups is lost and no pair is
-listed unless it is a link.
+listed unless it is a link. The documents of one leader are dealt into blocks,
+and each pair of blocks is a task's work of its own.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ BAND = 4
 SKETCH_BITS = 38
 #: Cells of the filter that keeps documents without a candidate out of the shuffle (2 MB).
 FILTER_CELLS = 1 << 24
+#: Documents of a leader in a block. Blocks are compared in pairs, so no task has more to compare, however many a leader has.
+BLOCK_DOCS = 512
 
 
 def superminhash(elements: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -117,8 +120,17 @@ def _shingles(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame
 
 
 def _similar(x: str, y: str, threshold: float) -> Column:
+    """Whether two sets are similar enough; sets whose sizes rule it out are not compared."""
     shared = F.size(F.array_intersect(x, y))
-    return shared >= threshold * (F.size(x) + F.size(y) - shared)
+    return ((F.least(F.size(x), F.size(y)) >= threshold * F.greatest(F.size(x), F.size(y)))
+            & (shared >= threshold * (F.size(x) + F.size(y) - shared)))
+
+
+def _block_pairs(placed: DataFrame, blocks: str) -> DataFrame:
+    """``placed`` once for each pair ``lo, hi`` of blocks that a row's own ``block`` of its leader is in."""
+    other = F.explode(F.sequence(F.lit(0), F.col(blocks) - 1)).alias("other")
+    return (placed.withColumn("block", F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")).select("*", other)
+            .withColumns({"lo": F.least("block", "other"), "hi": F.greatest("block", "other")}).drop("other", blocks))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -156,12 +168,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     # What leaders leave apart: documents that share a band, and so a leader, in different groups.
     placed = (votes.select("id", "leader").join(groups.select(F.col("node").alias("id"), "root"), "id", "left")
               .withColumn("root", F.coalesce("root", "id")))
-    split = placed.groupBy("leader").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi")
-    placed = (placed.join(split.select("leader"), "leader", "left_semi")
-              .join(distinct.select("id", "s0", "s1"), "id").join(sets, "id"))
+    split = (placed.groupBy("leader").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"))
+             .filter("least < most").select("leader", F.ceil(F.col("n") / BLOCK_DOCS).cast("int").alias("blocks")))
+    placed = _block_pairs(placed.join(split, "leader").join(distinct.select("id", "s0", "s1"), "id").join(sets, "id"), "blocks")
     x, y = placed.alias("x"), placed.alias("y")
+    together = F.expr("x.leader = y.leader and x.lo = y.lo and x.hi = y.hi and (x.block != y.block or x.lo = x.hi)")
     differing = F.bit_count(F.expr("x.s0 ^ y.s0")) + F.bit_count(F.expr("x.s1 ^ y.s1"))
-    across = x.join(y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.root") < F.col("y.root"))
+    across = x.join(y, together & (F.col("x.root") < F.col("y.root"))
                     & (differing <= SKETCH_BITS) & _similar("x.shingles", "y.shingles", threshold))
     groups = linked_groups(links.union(across.select("x.id", "y.id")))
 

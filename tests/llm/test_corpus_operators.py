@@ -45,18 +45,22 @@ def odd_docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, kept string, n int, band string")
 
 
-def test_near_duplicates_equal_brute_force(odd_docs):
-    rows = [(r.doc_id, r.text) for r in odd_docs.collect() if r.doc_id is not None]
+def groups_by_brute_force(rows):
+    """Shingle sets and least linked ids of ``(id, text)`` rows."""
     sets = {}
     for key, text in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets[key] = {tuple(w[i:i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set())
+    links = [(a, b) for a in sets for b in sets if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0]
     root = {k: k for k in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0:
-                    root[a] = root[b] = min(root[a], root[b])
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return sets, root
+
+
+def test_near_duplicates_equal_brute_force(odd_docs):
+    sets, root = groups_by_brute_force([(r.doc_id, r.text) for r in odd_docs.collect() if r.doc_id is not None])
     found = near_dedup.near_duplicate_groups(odd_docs).collect()
     assert len(found) == odd_docs.count()
     for r in found:
@@ -69,6 +73,19 @@ def test_near_duplicates_equal_brute_force(odd_docs):
     assert {r.doc_id for r in kept.collect()} == {None, *root.values()}
 
 
+def test_links_between_groups_of_one_leader_are_found_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 4)
+    rng = random.Random(8)
+    base = prose(9, 200)
+    # Edits spoil 35 of 196 shingles in each variant, and up to 15 more in each of its copies.
+    variants = [edited(base, [0, *range(5 + v, 200, 29)]) for v in range(9)]
+    rows = [(0, base)] + [(i + 1, edited(variants[i % 9], rng.sample(range(200), 1 + i % 3))) for i in range(60)]
+    _, root = groups_by_brute_force(rows)
+    found = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.group_id for r in found} == root
+    assert 1 < len(set(root.values())) < 60
+
+
 def test_superminhash_estimates_similarity():
     rng = np.random.default_rng(1)
     a = rng.integers(0, 2 ** 63, 300, dtype=np.uint64)
