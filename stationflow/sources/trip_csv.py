@@ -61,9 +61,19 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                     "line"))
 
 
-def _fields(line: Column, width: int) -> Column:
-    parsed = F.from_csv(line, ", ".join(f"c{i} STRING" for i in range(width)), _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+def _once(costly: Column) -> Column:
+    """``costly`` as the output of a generator, so that it is evaluated once for each row.
+
+    Filters and columns that use it would otherwise hold copies of the expression.
+    """
+    return F.explode(F.array(costly))
+
+
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """``file_name, line_no`` and the fields of each line as an array ``v``."""
+    parsed = F.from_csv(F.col("line"), ", ".join(f"c{i} STRING" for i in range(width)), _CSV_OPTIONS)
+    return (lines.select("file_name", "line_no", _once(parsed).alias("c"))
+            .select("file_name", "line_no", F.array(*[F.col("c")[f"c{i}"] for i in range(width)]).alias("v")))
 
 
 def headers(lines: DataFrame) -> tuple[DataFrame, int]:
@@ -76,7 +86,7 @@ def headers(lines: DataFrame) -> tuple[DataFrame, int]:
     commas = F.length(F.regexp_replace("line", "[^,]+", ""))
     found = first.agg(F.max(commas).alias("commas"), F.sum(F.octet_length("line") + F.octet_length("file_name")).alias("bytes")).first()
     width = 1 + (found["commas"] or 0)
-    names = first.select("file_name", F.transform(_fields(F.col("line"), width), lambda c: py_strip(c)).alias("header"))
+    names = _with_fields(first, width).select("file_name", F.transform("v", lambda c: py_strip(c)).alias("header"))
     return F.broadcast(names) if (found["bytes"] or 0) <= HEADER_BYTES else names, width
 
 
@@ -104,15 +114,13 @@ def bound_lines(lines: DataFrame, check: bool = True) -> DataFrame:
     hdr, width = headers(lines)
     if check:
         check_headers(hdr)
-    data = lines.filter(F.col("line_no") != 1).select("file_name", "line_no", _fields(F.col("line"), width).alias("v"))
-    joined = data.join(hdr, "file_name", "inner")
-
-    def field(name: str) -> Column:
-        idx = F.array_position("header", name)
-        raw = F.when(idx > 0, F.element_at("v", idx.cast("int")))
-        return F.coalesce(py_strip(raw), F.lit(""))
-
-    return joined.select("file_name", "line_no", *[field(f).alias(f) for f in HEADER_FIELDS])
+    # A field that the header lacks has place -1, where no array has an element.
+    names = F.array(*[F.lit(f) for f in HEADER_FIELDS])
+    places = hdr.select("file_name", F.transform(names, lambda f: (F.array_position("header", f) - 1).cast("int")).alias("places"))
+    joined = _with_fields(lines.filter(F.col("line_no") != 1), width).join(places, "file_name", "inner")
+    stripped = F.transform("places", lambda at: F.coalesce(py_strip(F.get("v", at)), F.lit("")))
+    return (joined.select("file_name", "line_no", _once(stripped).alias("v"))
+            .select("file_name", "line_no", *[F.col("v")[i].alias(f) for i, f in enumerate(HEADER_FIELDS)]))
 
 
 def classify_lines(bound: DataFrame) -> DataFrame:
@@ -120,9 +128,10 @@ def classify_lines(bound: DataFrame) -> DataFrame:
     ``ended_ts``, and ``reason`` (``bad_started_at``/``bad_ended_at``) with
     ``raw_value`` for kept lines whose time does not parse."""
     dropped = (F.col("ride_id") == "") | (F.col("start_station_id") == "") | (F.col("end_station_id") == "")
-    df = (bound.withColumn("dropped", dropped)
-          .withColumn("started_ts", parse_wall_time(F.col("started_at")))
-          .withColumn("ended_ts", parse_wall_time(F.col("ended_at"))))
+    # One small expression for both times, which compiles better than two long ones.
+    times = F.transform(F.array("started_at", "ended_at"), parse_wall_time)
+    df = (bound.select("*", dropped.alias("dropped"), _once(times).alias("_times"))
+          .select(*bound.columns, "dropped", F.col("_times")[0].alias("started_ts"), F.col("_times")[1].alias("ended_ts")))
     reason = (F.when(F.col("dropped"), F.lit(None))
               .when(F.col("started_ts").isNull(), F.lit("bad_started_at"))
               .when(F.col("ended_ts").isNull(), F.lit("bad_ended_at")))

@@ -37,6 +37,12 @@ def small_dir(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
 
 
+@pytest.fixture()
+def plan_of():
+    """The optimized plan of a DataFrame as text."""
+    return lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="stationflow-case-")

@@ -22,6 +22,7 @@ from stationflow.sources.trip_csv import (
     classify_lines,
     read_csv_lines,
     rejects,
+    trip_events,
     typed_trips,
 )
 
@@ -53,6 +54,12 @@ def _lines(spark, files):
     return spark.createDataFrame(rows, LINES_SCHEMA)
 
 
+@pytest.mark.parametrize("rows", [typed_trips, trip_events])
+def test_lines_are_parsed_once(spark, plan_of, rows):
+    plan = plan_of(rows(classify_lines(bound_lines(_lines(spark, {"a.csv": FILE_A})))))
+    assert plan.count("from_csv(") == 2  # the header and the line
+
+
 def test_binding_cleaning_and_rejects(spark):
     classified = classify_lines(bound_lines(_lines(spark, {"a.csv": FILE_A, "b.csv": FILE_B})))
     typed = {(r.file_name, r.line_no): r for r in typed_trips(classified).collect()}
