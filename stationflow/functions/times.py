@@ -51,6 +51,8 @@ def duration_seconds(start: Column, end: Column) -> Column:
 # hour, minute and second may have one or two digits.
 _WALL_SHAPE = (r"^(\d{4})-(\d{1,2})-(\d{1,2}) +(\d{1,2}):(\d{1,2}):(\d{1,2})"
                r"(?:\.(\d{1,6}))?\z")
+# The same with all digits and one space, which a cast reads as it is.
+_FULL_WALL_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def parse_wall_time(text: Column) -> Column:
@@ -66,7 +68,8 @@ def parse_wall_time(text: Column) -> Column:
     canonical = F.concat(part(1, 4), F.lit("-"), part(2, 2), F.lit("-"), part(3, 2),
                          F.lit("T"), part(4, 2), F.lit(":"), part(5, 2), F.lit(":"),
                          part(6, 2), F.lit("."), frac, F.lit("Z"))
-    return F.when(text.rlike(_WALL_SHAPE), canonical.try_cast("timestamp"))
+    return (F.when(text.rlike(_FULL_WALL_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+            .when(text.rlike(_WALL_SHAPE), canonical.try_cast("timestamp")))
 
 
 def render_utc_iso(ts: Column) -> Column:
