@@ -117,9 +117,13 @@ def trip_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_jsonl(events: DataFrame, path: str) -> DataFrame:
     """Write positioned events as JSON lines, in position order; returns
-    ``position, json``. Part files are numbered in position order."""
+    ``position, json``. Part files are numbered in position order.
+
+    ``events`` come from :func:`positioned_events`, whose partitions follow each
+    other in position order already.
+    """
     out = events.select("position", event_json(events).alias("json"))
-    out.orderBy("position").select("json").write.mode("errorifexists").text(path)
+    out.sortWithinPartitions("position").select("json").write.mode("errorifexists").text(path)
     return out
 
 
