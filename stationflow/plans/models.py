@@ -123,7 +123,8 @@ def member_casual_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     training week, when fit on the weeks before it, is refit on all training
     trips and scores the later ones.
     """
-    df = _rider_features(spark, tables_dir)
+    # Parsed once, then read by every step of the training.
+    df = stored(_rider_features(spark, tables_dir), "rider-features")
     train = df.filter(F.col("started_at") < F.lit(SPLIT_AT))
     test = df.filter(F.col("started_at") >= F.lit(SPLIT_AT))
     fit = train.filter(F.col("started_at") < F.lit(VALIDATE_FROM))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.operators.graph import connected_components, label_propagation, pagerank
@@ -71,13 +71,16 @@ def station_hourly_profile_clusters(spark: SparkSession, tables_dir: str, k: int
     ev = timed_events(spark, tables_dir).filter(F.col("event_type").isin(START, END))
     hourly = (ev.groupBy("station_id", "event_type", F.hour("t").alias("h"))
               .agg(F.count(F.lit(1)).alias("n")))
-    totals = hourly.groupBy("station_id", "event_type").agg(F.sum("n").alias("tot"))
-    shares = hourly.join(totals, ["station_id", "event_type"]).select(
+    # At most 24 rows for each station and type.
+    total = F.sum("n").over(Window.partitionBy("station_id", "event_type"))
+    shares = hourly.select(
         "station_id", (F.when(F.col("event_type") == START, 0).otherwise(24) + F.col("h")).alias("slot"),
-        (F.col("n") / F.col("tot")).alias("share"))
+        (F.col("n") / total).alias("share"))
     vec = shares.groupBy("station_id").agg(
         F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("m"))
-    vec = vec.select("station_id", F.array(*[F.coalesce(F.col("m")[i], F.lit(0.0)) for i in range(48)]).alias("p"))
+    # Stored, one row for each station, so that the log is decoded once for training and labelling.
+    vec = stored(vec.select("station_id", F.array(*[F.coalesce(F.col("m")[i], F.lit(0.0)) for i in range(48)]).alias("p")),
+                 "hourly-profiles")
     data = vec.select("station_id", "p", array_to_vector("p").alias("features"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
     centers = model.clusterCenters()
