@@ -101,7 +101,8 @@ def _parsed(log: DataFrame) -> DataFrame:
 def _validity() -> tuple[Column, Column]:
     """``reason`` and ``field`` expressions over the columns of :func:`_parsed`."""
     single = F.col("json").isNotNull() & _single_value_check(F.col("raw"))
-    is_object = F.schema_of_variant("json").startswith("OBJECT<")
+    # Of one valid JSON value the first character tells the kind.
+    is_object = F.ltrim(F.col("raw"), F.lit(" \t\n\r")).startswith("{")
     good = [F.coalesce(F.col("vals")[f] != F.lit(""), F.lit(False)) for f in REQUIRED_FIELDS]
     first_bad = F.coalesce(*[F.when(~g, F.lit(f)) for g, f in zip(good, REQUIRED_FIELDS)])
     reason = (F.when(~single, F.lit("not_json"))
