@@ -11,6 +11,9 @@ with it; halves of its own type do not renew it. A ride without a waiting half i
 forgotten a day after its last half came. The numbers of its trips then start anew.
 
 Rides share states by a hash of their id, so that one call handles many of them.
+A call holds all recent halves of its state in memory, so there are enough states
+for each to stay small: a hundred million halves make some 25,000 for each. The
+number belongs to the checkpoint: a stream started with another one needs a new one.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from stationflow.operators.pairing import START, ride_halves
 from stationflow.sources.event_log import decode_events
 
-RIDE_STATES = 64
+RIDE_STATES = 4096
 CHANGES_SCHEMA = ("ride_id STRING, trip_no BIGINT, start_station_id STRING, end_station_id STRING, "
                   "started_at STRING, ended_at STRING, sign INT")
 #: A half: its place in the log, what it is, and when it came; ``settled`` counts the trips

@@ -21,7 +21,8 @@ from stationflow.sources.event_log import LOG_SCHEMA, decode_events, quarantine
 from stationflow.streaming import jobs
 from stationflow.streaming.hourly import HourlyActivityJob, read_hourly
 from stationflow.streaming.log_stream import land_in_log_order, read_log_files
-from stationflow.streaming.ride_state import RidePairing
+from stationflow.sources.view_tables import IncrementalTables
+from stationflow.streaming.ride_state import RIDE_STATES, RidePairing
 from stationflow.streaming.station_views import (
     read_ranking,
     read_skipped,
@@ -110,6 +111,24 @@ def test_record_repeated_in_a_later_batch_counts_once(spark, scratch):
     assert [(r.starts, r.ends) for r in read_hourly(spark, f"{scratch}/hourly").collect()] == [(2, 1)]
 
 
+def test_a_state_of_a_large_log_stays_small():
+    """A call holds the halves of one state, some kilobytes for each; an executor runs several."""
+    assert 100_000_000 / RIDE_STATES < 50_000
+
+
+def test_replay_decodes_the_log_once(spark, scratch, plan_of, monkeypatch):
+    plans, commit = [], IncrementalTables.commit
+
+    def noting(self, spark, last, stream, batch, changed, added):
+        plans.extend(map(plan_of, changed.values()))
+        commit(self, spark, last, stream, batch, changed, added)
+
+    monkeypatch.setattr(IncrementalTables, "commit", noting)
+    replay_log(_log(spark, _record(0), _record(1, "trip_end")), f"{scratch}/views")
+    assert len(plans) == 2 and not any("parse_json" in plan for plan in plans)
+    assert read_views(spark, f"{scratch}/views").first().depart_count == 1
+
+
 def test_stream_continues_on_replayed_views(spark, scratch):
     root = f"{scratch}/views"
     replay_log(_log(spark, _record(0)), root)
