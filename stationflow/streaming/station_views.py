@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationflow.functions.times import duration_seconds, parse_event_time
 from stationflow.operators.pairing import pair_rides, ride_halves, trip_legs
 from stationflow.operators.station_state import VIEW_COLUMNS, balance_delta, station_views, trip_totals
-from stationflow.session import configure
+from stationflow.session import configure, stored
 from stationflow.sources.event_log import EVENT_FIELDS, classify, decode_events
 from stationflow.sources.view_tables import IncrementalTables, read_text
 from stationflow.streaming.applied import APPLIED_SCHEMA, not_applied, positions, with_applied
@@ -194,7 +194,8 @@ def replay_log(log_rows: DataFrame, views_root: str) -> None:
     """
     spark = configure(log_rows.sparkSession)
     tables = IncrementalTables(views_root)
-    events = decode_events(log_rows)
+    # Decoded once, then read for the states and for the trips.
+    events = stored(decode_events(log_rows), "replayed-events")
     tables.commit(spark, {**tables.last(spark), "folders": {}}, None, 0, {
         "station_state": _station_state(events).select("*", _station_bucket()),
         "trip_totals": trip_totals(trip_legs(pair_rides(ride_halves(events)))).select("*", _station_bucket()),
