@@ -21,6 +21,8 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -95,6 +97,11 @@ def read_table(spark: SparkSession, root: str, table_name: str) -> DataFrame | N
     return spark.read.parquet(f"{root}/{name}/{table_name}")
 
 
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, which Spark knows when it plans, so that joins with them cost nothing."""
+    return spark.range(1).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*").limit(0)
+
+
 class IncrementalTables:
     """Tables under ``root`` that one stream changes, a micro-batch at a time.
 
@@ -116,7 +123,7 @@ class IncrementalTables:
         """A table as of the commit ``last``; with ``buckets``, only the rows in these."""
         folders = last["folders"].get(name, {})
         paths = [f"{self.root}/{f}/{name}/bucket={b}" for b, f in folders.items() if buckets is None or b in buckets]
-        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths) if paths else _empty(spark, schema)
 
     def read_added(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         """All rows that the commits of the present stream have added to a table."""
@@ -124,7 +131,7 @@ class IncrementalTables:
         commits = [json.loads(read_text(spark, f"{self.root}/_commits/{seq:020d}"))
                    for seq in committed_sequence(spark, self.root) if seq >= since]
         paths = [f"{self.root}/{c['version']}/{name}" for c in commits if name in c["added"]]
-        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths) if paths else _empty(spark, schema)
 
     def commit(self, spark: SparkSession, last: dict, stream: str | None, batch: int, changed: dict[str, DataFrame],
                added: dict[str, DataFrame]) -> None:

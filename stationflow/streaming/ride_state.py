@@ -2,18 +2,18 @@
 
 A trip depends on the order in which the log took a ride's halves. A stream can
 meet them in another one: it may read one log partition before the next. So the
-halves of recent rides stay in Spark's state store, and when more of a ride's
-halves come, all of them are paired again in log order. What that changes goes out
-as corrections: a trip found is a row with sign 1, and one taken back a row with -1.
+halves of recent rides are kept, and when more of a ride's halves come, all of them
+are paired again in log order. What that changes goes out as corrections: a trip
+found is a row with sign 1, and one taken back a row with -1.
 
-A half that waits is forgotten a day after it came, by Spark's clock, and its ride
+A half that waits is forgotten a day after it came, by the clock, and its ride
 with it; halves of its own type do not renew it. A ride without a waiting half is
 forgotten a day after its last half came. The numbers of its trips then start anew.
 
-Rides share states by a hash of their id, so that one call handles many of them.
-A call holds all recent halves of its state in memory, so there are enough states
-for each to stay small: a hundred million halves make some 25,000 for each. The
-number belongs to the checkpoint: a stream started with another one needs a new one.
+The halves kept are a table, which the stream commits together with its results.
+Nearly all rides have one start and one end. Their order decides nothing, so plain
+columns pair them; only rides with more halves go through :class:`RidePairing`,
+some thousands at a time, however many the log has.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from stationflow.operators.pairing import START, ride_halves
-from stationflow.sources.event_log import decode_events
 
+#: Rides whose states one call of :class:`RidePairing` holds in memory.
 RIDE_STATES = 4096
 CHANGES_SCHEMA = ("ride_id STRING, trip_no BIGINT, start_station_id STRING, end_station_id STRING, "
                   "started_at STRING, ended_at STRING, sign INT")
@@ -39,6 +39,10 @@ CHANGES_SCHEMA = ("ride_id STRING, trip_no BIGINT, start_station_id STRING, end_
 _HALVES = pa.schema([("log_micros", pa.int64()), ("partition", pa.int32()), ("offset", pa.int64()), ("is_start", pa.bool_()),
                      ("station_id", pa.string()), ("timestamp", pa.string()), ("came", pa.int64()), ("ride_id", pa.string()),
                      ("settled", pa.int64()), ("until", pa.int64())])
+HALVES_SCHEMA = ("log_micros BIGINT, partition INT, offset BIGINT, is_start BOOLEAN, station_id STRING, timestamp STRING, "
+                 "came BIGINT, ride_id STRING, settled BIGINT, until BIGINT")
+_CHANGES = pa.schema([("ride_id", pa.string()), ("trip_no", pa.int64()), ("start_station_id", pa.string()),
+                      ("end_station_id", pa.string()), ("started_at", pa.string()), ("ended_at", pa.string()), ("sign", pa.int32())])
 _LOG, _PARTITION, _OFFSET, _IS_START, _STATION, _TIME, _CAME, _RIDE, _SETTLED = range(9)
 
 
@@ -73,6 +77,13 @@ def _by_ride(halves: pa.Table) -> dict[str, list[tuple]]:
     return rides
 
 
+def _packed(halves: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, _HALVES) as writer:
+        writer.write_table(halves)
+    return sink.getvalue().to_pybytes()
+
+
 class RidePairing(StatefulProcessor):
     """Keeps the halves of recent rides and emits what new ones change."""
 
@@ -107,10 +118,7 @@ class RidePairing(StatefulProcessor):
                 for column, value in zip(columns, (*half[:_SETTLED], settled + closed_pairs, until)):
                     column.append(value)
         kept = pa.concat_tables([kept.filter(pc.invert(again)), pa.table(columns, schema=_HALVES)])
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, _HALVES) as writer:
-            writer.write_table(kept)
-        self.halves.update((sink.getvalue().to_pybytes(),))
+        self.halves.update((_packed(kept),))
         if changes:
             yield pd.DataFrame(changes, columns=[c.split(" ")[0] for c in CHANGES_SCHEMA.split(", ")])
 
@@ -118,9 +126,73 @@ class RidePairing(StatefulProcessor):
         pass
 
 
-def trip_changes(log_stream: DataFrame, ttl_seconds: int) -> DataFrame:
-    """Trips that each micro-batch of a log stream adds (``sign`` 1) or takes back (-1)."""
-    halves = ride_halves(decode_events(log_stream, distinct=False)).select(
-        F.pmod(F.xxhash64("ride_id"), F.lit(RIDE_STATES)).alias("state"), F.unix_micros("log_time").alias("log_micros"), "partition",
-        "offset", (F.col("event_type") == START).alias("is_start"), "station_id", "timestamp", "ride_id")
-    return halves.groupBy("state").transformWithStateInPandas(RidePairing(ttl_seconds), CHANGES_SCHEMA, "Append", "ProcessingTime")
+class _KeptHalves:
+    """The state and the clock that :class:`RidePairing` asks for, over halves from a table."""
+
+    def __init__(self, halves: pa.Table, now: int):
+        self.value, self.now = (_packed(halves),), now
+
+    def getValueState(self, *_) -> _KeptHalves:
+        return self
+
+    def exists(self) -> bool:
+        return True
+
+    def get(self) -> tuple[bytes]:
+        return self.value
+
+    def update(self, value: tuple[bytes]) -> None:
+        self.value = value
+
+    def getCurrentProcessingTimeInMs(self) -> int:
+        return self.now
+
+
+def paired_in_log_order(rides: DataFrame, ttl_seconds: float, now: int) -> DataFrame:
+    """Pair those ``rides`` of :func:`with_new_halves` whose order matters.
+
+    A row is a trip that is added (``sign`` 1) or taken back (-1), or a half to keep (``sign`` is null).
+    """
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for states in (batch.slice(at, RIDE_STATES) for batch in batches for at in range(0, batch.num_rows, RIDE_STATES)):
+            halves = pa.Table.from_struct_array(states.column("halves").flatten())
+            state = _KeptHalves(halves.filter(pc.invert(halves["new"])).select(_HALVES.names).cast(_HALVES), now)
+            new = halves.filter(halves["new"]).drop_columns(["new", "came", "settled", "until"]).to_pandas()
+            job = RidePairing(ttl_seconds)
+            job.init(state)
+            changes = [pa.Table.from_pandas(c, _CHANGES, preserve_index=False) for c in job.handleInputRows((), iter([new]), state)]
+            kept = pa.ipc.open_stream(state.value[0]).read_all()
+            yield from pa.concat_tables([_CHANGES.empty_table(), *changes, kept], promote_options="default").to_batches()
+
+    return rides.filter("new and not simple").select("halves").mapInArrow(pair, f"{CHANGES_SCHEMA}, {HALVES_SCHEMA.replace('ride_id STRING, ', '')}")
+
+
+def with_new_halves(kept: DataFrame, events: DataFrame, ttl_seconds: float, now: int) -> DataFrame:
+    """The halves ``kept`` and those among new ``events`` that come at the time ``now`` (in ms), by ride."""
+    until = now + int(ttl_seconds * 1000)
+    new = ride_halves(events).select(
+        F.unix_micros("log_time").alias("log_micros"), "partition", "offset", (F.col("event_type") == START).alias("is_start"),
+        "station_id", "timestamp", F.lit(now).cast("long").alias("came"), "ride_id", F.lit(0).cast("long").alias("settled"),
+        F.lit(until).cast("long").alias("until"), F.lit(True).alias("new"))
+    halves = kept.filter(F.col("until") >= now).withColumn("new", F.lit(False)).unionByName(new)
+    simple = (F.count_if("is_start") <= 1) & (F.count_if(~F.col("is_start")) <= 1) & (F.max("settled") == 0)
+    return halves.groupBy("ride_id").agg(F.collect_list(F.struct(*halves.columns)).alias("halves"), F.bool_or("new").alias("new"),
+                                         F.max("until").alias("until"), simple.alias("simple"))
+
+
+def trip_changes(rides: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Trips that new halves add (``sign`` 1) or take back (-1); ``ordered`` is from :func:`paired_in_log_order`."""
+    start, end = (F.get(F.filter("halves", kind), F.lit(0)) for kind in (lambda h: h["is_start"], lambda h: ~h["is_start"]))
+    trips = rides.filter("simple and new and size(halves) = 2").select("ride_id", start.alias("s"), end.alias("e")).select(
+        "ride_id", F.lit(1).cast("long").alias("trip_no"), F.col("s.station_id").alias("start_station_id"),
+        F.col("e.station_id").alias("end_station_id"), F.col("s.timestamp").alias("started_at"),
+        F.col("e.timestamp").alias("ended_at"), F.lit(1).alias("sign"))
+    return trips.union(ordered.filter("sign is not null").select(*trips.columns))
+
+
+def halves_to_keep(rides: DataFrame, ordered: DataFrame) -> DataFrame:
+    """The halves that later ones may pair with, or change the trips of."""
+    halves = rides.filter("simple or not new").select(F.col("until").alias("latest"), F.inline("halves"))
+    columns = [c for c in _HALVES.names if c != "until"]
+    return (halves.select(*columns, F.col("latest").alias("until"))
+            .union(ordered.filter("sign is null").select(*columns, "until")))

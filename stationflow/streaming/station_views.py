@@ -1,29 +1,29 @@
 """The streaming view job: event log in, upserted station views out.
 
-Each micro-batch holds the log's new records, checked, and what they change about
-the trips known so far (see :mod:`stationflow.streaming.ride_state`). Invalid
-records are logged and kept with the reason; records that the views already hold
-are left out, whether they are repeated within the batch or come again in a later
-one. The rest is merged into the views:
+Each micro-batch holds the log's new records. Those that the views already hold are
+left out, whether they are repeated within the batch or come again in a later one,
+and the others are decoded, once. Invalid records are logged and kept with the
+reason. The rest is merged into the views:
 
 * station state: counts and balances add up, and the last event is the one
   with the greatest ``(offset, partition)`` seen so far;
 * trip totals: the legs of new trips add to their stations, and those of trips
-  taken back are subtracted.
-
-So the views do not depend on how the log is cut into micro-batches. Ride halves
-wait in Spark's state store, under the stream's checkpoint. The views lie in
-buckets of stations, and a micro-batch rewrites those that it changes, with one
-commit for all tables. A batch that is delivered again after a crash, before or
-after that commit, is therefore applied once. A stream with a new checkpoint reads
-the log from its start; its first commit replaces the views that it finds, such as
-those of :func:`replay_log`.
+  taken back are subtracted (see :mod:`stationflow.streaming.ride_state`).
+
+So the views do not depend on how the log is cut into micro-batches. The views lie in
+buckets of stations, and the ride halves that may still change a trip in buckets of
+rides. A micro-batch rewrites the buckets that it changes, with one commit for all
+tables. A batch that is delivered again after a crash, before or after that commit,
+is therefore applied once. A stream with a new checkpoint reads the log from its
+start; its first commit replaces the views that it finds, such as those of
+:func:`replay_log`.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,18 +36,20 @@ from stationflow.session import configure, stored
 from stationflow.sources.event_log import EVENT_FIELDS, classify, decode_events
 from stationflow.sources.view_tables import IncrementalTables, read_text
 from stationflow.streaming.applied import APPLIED_SCHEMA, not_applied, positions, with_applied
-from stationflow.streaming.ride_state import CHANGES_SCHEMA, trip_changes
+from stationflow.streaming.ride_state import (
+    CHANGES_SCHEMA,
+    HALVES_SCHEMA,
+    halves_to_keep,
+    paired_in_log_order,
+    trip_changes,
+    with_new_halves,
+)
 
 log = logging.getLogger(__name__)
 
 PENDING_TTL_SECONDS = 24 * 3600
-#: Ride states need RocksDB. Without the second setting Spark would go on with empty batches, to look
-#: for expired states, and never catch up.
-STREAM_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
 STATION_BUCKETS = 8
+RIDE_BUCKETS = 64
 
 STATE_SCHEMA = ("station_id STRING, last_timestamp STRING, last_event_type STRING, balance BIGINT, "
                 "event_count BIGINT, last_offset BIGINT, last_partition INT")
@@ -70,6 +72,10 @@ def _station_bucket() -> Column:
     return F.pmod(F.xxhash64("station_id"), F.lit(STATION_BUCKETS)).alias("bucket")
 
 
+def _ride_bucket() -> Column:
+    return F.pmod(F.xxhash64("ride_id"), F.lit(RIDE_BUCKETS)).alias("bucket")
+
+
 def _timed(trips: DataFrame) -> DataFrame:
     return trips.withColumn("duration_seconds", duration_seconds(parse_event_time(F.col("started_at")),
                                                                  parse_event_time(F.col("ended_at"))))
@@ -100,9 +106,10 @@ def _merged_totals(old: DataFrame, new: DataFrame) -> DataFrame:
 class StationViewsJob:
     """Merges the micro-batches of one stream into the station views under ``views_root``."""
 
-    def __init__(self, views_root: str, checkpoint_dir: str):
+    def __init__(self, views_root: str, checkpoint_dir: str, ttl_seconds: float = PENDING_TTL_SECONDS):
         self.tables = IncrementalTables(views_root)
         self.checkpoint_dir = checkpoint_dir
+        self.ttl_seconds = ttl_seconds
         self.stream = None
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -114,10 +121,8 @@ class StationViewsJob:
             last = {**last, "folders": {}}
         elif batch_id <= last["batch"]:
             log.info("batch %d is in the views already", batch_id)
-            # Computed all the same, as Spark's ride states belong to it.
-            batch.write.format("noop").mode("overwrite").save()
             return
-        kept = [batch.persist()]
+        kept = []
         try:
             self._merge(spark, last, batch, batch_id, kept)
         finally:
@@ -133,19 +138,26 @@ class StationViewsJob:
             touched = [str(r[0]) for r in changes.select(bucket).distinct().collect()]
             return self.tables.read(spark, last, name, schema, touched)
 
-        rows = batch.filter("record is not null").select("record.*").distinct()
-        found = keep(positions(rows))
+        found = keep(positions(batch))
         applied = previous("applied", APPLIED_SCHEMA, found, "bucket")
-        records = keep(not_applied(rows, applied))
+        # Dealt out by position, all cores decode, and copies of a record meet.
+        new = not_applied(batch.select("partition", "offset", "timestamp", "value"), applied).repartition("partition", "offset")
+        records = keep(_checked_records(new).distinct())
         skipped = records.filter("reason is not null")
         for row in skipped.groupBy("reason").count().collect():
             log.warning("batch %d: skipped %d records (%s)", batch_id, row["count"], row["reason"])
-        state = keep(_station_state(records.filter("reason is null")))
-        changes = batch.filter("change is not null").select("change.*")
+        events = records.filter("reason is null")
+        state = keep(_station_state(events))
+        waiting = previous("ride_halves", HALVES_SCHEMA, ride_halves(events), _ride_bucket())
+        now = int(time.time() * 1000)
+        rides = keep(with_new_halves(waiting, events, self.ttl_seconds, now))
+        ordered = keep(paired_in_log_order(rides, self.ttl_seconds, now))
+        changes = trip_changes(rides, ordered)
         totals = keep(trip_totals(trip_legs(_timed(changes)), F.col("sign")))
         self.tables.commit(spark, last, self.stream, batch_id, {
             "station_state": _merged_state(previous("station_state", STATE_SCHEMA, state, _station_bucket()), state),
             "trip_totals": _merged_totals(previous("trip_totals", TOTALS_SCHEMA, totals, _station_bucket()), totals),
+            "ride_halves": halves_to_keep(rides, ordered).select("*", _ride_bucket()),
             "applied": with_applied(found, applied),
         }, {
             "trip_changes": changes,
@@ -162,29 +174,15 @@ def start_station_views(log_stream: DataFrame, checkpoint_dir: str, views_root:
     records without any, and upserts the station views, trip totals and ranking
     after every batch. ``available_now`` stops it once it has caught up.
     """
-    return start_job(log_stream, StationViewsJob(views_root, checkpoint_dir).process_batch, checkpoint_dir, available_now,
-                     ttl_seconds)
+    return start_job(log_stream, StationViewsJob(views_root, checkpoint_dir, ttl_seconds).process_batch, checkpoint_dir,
+                     available_now)
 
 
-def start_job(log_stream: DataFrame, process_batch, checkpoint_dir: str, available_now: bool = True,
-              ttl_seconds: float = PENDING_TTL_SECONDS) -> StreamingQuery:
+def start_job(log_stream: DataFrame, process_batch, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Run ``process_batch`` on the micro-batches of :func:`start_station_views`."""
-    spark = configure(log_stream.sparkSession)
-    records, changes = _checked_records(log_stream), trip_changes(log_stream, ttl_seconds)
-    record = F.struct(*records.columns).alias("record")
-    change = F.struct(*changes.columns).alias("change")
-    rows = records.select(record).unionByName(changes.select(change), allowMissingColumns=True)
-    writer = rows.writeStream.foreachBatch(process_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    # A stream keeps the settings that it was started with; others may need their own.
-    before = {key: spark.conf.get(key) for key in STREAM_CONF}
-    try:
-        for key, value in STREAM_CONF.items():
-            spark.conf.set(key, value)
-        return writer.start()
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    configure(log_stream.sparkSession)
+    writer = log_stream.writeStream.foreachBatch(process_batch).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
 def replay_log(log_rows: DataFrame, views_root: str) -> None:

@@ -17,6 +17,7 @@ from stationflow.functions.times import parse_event_time
 from stationflow.operators.pairing import TRIP_COLUMNS, pair_rides, ride_halves
 from stationflow.plans.timeseries import hourly_counts
 from stationflow.plans.views import views_from_events
+from stationflow.sources import event_log
 from stationflow.sources.event_log import LOG_SCHEMA, decode_events, quarantine
 from stationflow.streaming import jobs
 from stationflow.streaming.hourly import HourlyActivityJob, read_hourly
@@ -116,6 +117,20 @@ def test_a_state_of_a_large_log_stays_small():
     assert 100_000_000 / RIDE_STATES < 50_000
 
 
+@pytest.fixture()
+def decoded(monkeypatch):
+    """Grows by one whenever records are decoded."""
+    calls, parsed = [], event_log._parsed
+    monkeypatch.setattr(event_log, "_parsed", lambda log: calls.append(log) or parsed(log))
+    return calls
+
+
+def test_stream_decodes_a_batch_once(spark, scratch, decoded):
+    root = _stream(spark, scratch, [_record(0), _record(1, "trip_end")])
+    assert len(decoded) == 1
+    assert read_trips(spark, root).count() == 1
+
+
 def test_replay_decodes_the_log_once(spark, scratch, plan_of, monkeypatch):
     plans, commit = [], IncrementalTables.commit
 
