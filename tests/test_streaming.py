@@ -131,6 +131,12 @@ def test_stream_decodes_a_batch_once(spark, scratch, decoded):
     assert read_trips(spark, root).count() == 1
 
 
+def test_batch_delivered_again_is_not_decoded_again(spark, scratch, decoded):
+    _log(spark, _record(0), _record(1, "trip_end")).write.parquet(f"{scratch}/event_log.parquet")
+    assert jobs.station_views_restart(spark, scratch, parts=1).first().depart_count == 1
+    assert len(decoded) == 1
+
+
 def test_replay_decodes_the_log_once(spark, scratch, plan_of, monkeypatch):
     plans, commit = [], IncrementalTables.commit
 
