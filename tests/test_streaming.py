@@ -23,7 +23,14 @@ from stationflow.streaming import jobs
 from stationflow.streaming.hourly import HourlyActivityJob, read_hourly
 from stationflow.streaming.log_stream import land_in_log_order, read_log_files
 from stationflow.sources.view_tables import IncrementalTables
-from stationflow.streaming.ride_state import RIDE_STATES, RidePairing
+from stationflow.streaming.ride_state import (
+    HALVES_SCHEMA,
+    RIDE_STATES,
+    RidePairing,
+    paired_in_log_order,
+    trip_changes,
+    with_new_halves,
+)
 from stationflow.streaming.station_views import (
     read_ranking,
     read_skipped,
@@ -137,6 +144,15 @@ def test_batch_delivered_again_is_not_decoded_again(spark, scratch, decoded):
     assert len(decoded) == 1
 
 
+def test_only_rides_with_more_than_two_halves_need_their_order(spark):
+    log = _log(spark, _record(0), _record(1, "trip_end"), *[_record(i, kind, ride="R2") for i, kind in (
+        (2, "trip_start"), (3, "trip_start"), (4, "trip_end"))])
+    rides = with_new_halves(spark.createDataFrame([], HALVES_SCHEMA), decode_events(log), 3600, 0)
+    ordered = paired_in_log_order(rides, 3600, 0)
+    assert {r.ride_id for r in ordered.collect()} == {"R2"}
+    assert _rows(trip_changes(rides, ordered), ["ride_id", "sign"]) == [("R1", 1), ("R2", 1)]
+
+
 def test_replay_decodes_the_log_once(spark, scratch, plan_of, monkeypatch):
     plans, commit = [], IncrementalTables.commit
 
