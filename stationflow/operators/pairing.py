@@ -53,7 +53,7 @@ def _half_struct() -> Column:
     return F.struct(*[F.col(c) for c in HALF_FIELDS])
 
 
-def _marked(halves: DataFrame) -> DataFrame:
+def marked_halves(halves: DataFrame) -> DataFrame:
     """Mark each half as stored, completing, or ignored (neither)."""
     w = Window.partitionBy("ride_id").orderBy(*ARRIVAL)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -119,7 +119,7 @@ def pair_rides(halves: DataFrame) -> DataFrame:
     ``done_log_time, done_partition, done_offset`` (arrival of the completing
     half) and ``start_time`` (parsed start).
     """
-    df = _marked(halves).filter(F.col("_completes"))
+    df = marked_halves(halves).filter(F.col("_completes"))
     df = df.select("ride_id", "trip_no", F.col("_pending").alias("stored"),
                    _half_struct().alias("incoming"))
     return _trips_from_pairs(df)
@@ -131,7 +131,7 @@ def unmatched_halves(halves: DataFrame) -> DataFrame:
     Columns: ``ride_id, partition, offset, event_type, station_id,
     timestamp``. A ride whose slot ends empty has no row.
     """
-    df = _marked(halves)
+    df = marked_halves(halves)
     arrival = F.struct(*[F.col(c) for c in ARRIVAL])
     per_ride = df.groupBy("ride_id").agg(
         F.max_by(F.when(F.col("_stored"), _half_struct()), F.when(F.col("_stored"), arrival)).alias("h"),
@@ -198,7 +198,7 @@ def pair_rides_with_ttl(halves: DataFrame, ttl_seconds: int = PENDING_TTL_SECOND
     tagged = halves.withColumn("_long", span > F.lit(int(ttl_seconds) * 1_000_000))
     short = tagged.filter(~F.col("_long")).drop("_long")
     long = tagged.filter(F.col("_long")).drop("_long")
-    short_pairs = (_marked(short).filter(F.col("_completes"))
+    short_pairs = (marked_halves(short).filter(F.col("_completes"))
                    .select("ride_id", "trip_no", F.col("_pending").alias("stored"),
                            _half_struct().alias("incoming")))
     long_pairs = _fold_with_ttl(long, ttl_seconds)

@@ -11,9 +11,10 @@ with it; halves of its own type do not renew it. A ride without a waiting half i
 forgotten a day after its last half came. The numbers of its trips then start anew.
 
 The halves kept are a table, which the stream commits together with its results.
-Nearly all rides have one start and one end. Their order decides nothing, so plain
-columns pair them; only rides with more halves go through :class:`RidePairing`,
-some thousands at a time, however many the log has.
+Nearly all rides have one start and one end. Their order decides nothing, so each
+start takes the end beside it; only rides with more halves are paired in log order.
+All of this is columns and windows, so no ride is held in Python. :class:`RidePairing`
+is the same rule for streams that keep rides in Spark's keyed state.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from stationflow.operators.pairing import START, ride_halves
+from stationflow.operators.pairing import ARRIVAL, END, START, marked_halves
 
-#: Rides whose states one call of :class:`RidePairing` holds in memory.
+#: Into how many keyed states a stream with :class:`RidePairing` deals its rides.
 RIDE_STATES = 4096
 CHANGES_SCHEMA = ("ride_id STRING, trip_no BIGINT, start_station_id STRING, end_station_id STRING, "
                   "started_at STRING, ended_at STRING, sign INT")
@@ -126,73 +127,80 @@ class RidePairing(StatefulProcessor):
         pass
 
 
-class _KeptHalves:
-    """The state and the clock that :class:`RidePairing` asks for, over halves from a table."""
-
-    def __init__(self, halves: pa.Table, now: int):
-        self.value, self.now = (_packed(halves),), now
-
-    def getValueState(self, *_) -> _KeptHalves:
-        return self
-
-    def exists(self) -> bool:
-        return True
-
-    def get(self) -> tuple[bytes]:
-        return self.value
-
-    def update(self, value: tuple[bytes]) -> None:
-        self.value = value
-
-    def getCurrentProcessingTimeInMs(self) -> int:
-        return self.now
-
-
-def paired_in_log_order(rides: DataFrame, ttl_seconds: float, now: int) -> DataFrame:
-    """Pair those ``rides`` of :func:`with_new_halves` whose order matters.
+def with_new_halves(kept: DataFrame, events: DataFrame, ttl_seconds: float, now: int) -> DataFrame:
+    """The halves ``kept`` and those among new ``events`` that come at the time ``now`` (in ms).
 
-    A row is a trip that is added (``sign`` 1) or taken back (-1), or a half to keep (``sign`` is null).
+    Each knows of its ride whether it has new halves (``changed``), and whether it is ``simple``: at most one
+    start and one end. The start of such a ride has the end beside it.
     """
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for states in (batch.slice(at, RIDE_STATES) for batch in batches for at in range(0, batch.num_rows, RIDE_STATES)):
-            halves = pa.Table.from_struct_array(states.column("halves").flatten())
-            state = _KeptHalves(halves.filter(pc.invert(halves["new"])).select(_HALVES.names).cast(_HALVES), now)
-            new = halves.filter(halves["new"]).drop_columns(["new", "came", "settled", "until"]).to_pandas()
-            job = RidePairing(ttl_seconds)
-            job.init(state)
-            changes = [pa.Table.from_pandas(c, _CHANGES, preserve_index=False) for c in job.handleInputRows((), iter([new]), state)]
-            kept = pa.ipc.open_stream(state.value[0]).read_all()
-            yield from pa.concat_tables([_CHANGES.empty_table(), *changes, kept], promote_options="default").to_batches()
-
-    return rides.filter("new and not simple").select("halves").mapInArrow(pair, f"{CHANGES_SCHEMA}, {HALVES_SCHEMA.replace('ride_id STRING, ', '')}")
-
-
-def with_new_halves(kept: DataFrame, events: DataFrame, ttl_seconds: float, now: int) -> DataFrame:
-    """The halves ``kept`` and those among new ``events`` that come at the time ``now`` (in ms), by ride."""
     until = now + int(ttl_seconds * 1000)
-    new = ride_halves(events).select(
+    new = events.filter(F.col("event_type").isin(START, END)).select(
         F.unix_micros("log_time").alias("log_micros"), "partition", "offset", (F.col("event_type") == START).alias("is_start"),
         "station_id", "timestamp", F.lit(now).cast("long").alias("came"), "ride_id", F.lit(0).cast("long").alias("settled"),
         F.lit(until).cast("long").alias("until"), F.lit(True).alias("new"))
     halves = kept.filter(F.col("until") >= now).withColumn("new", F.lit(False)).unionByName(new)
-    simple = (F.count_if("is_start") <= 1) & (F.count_if(~F.col("is_start")) <= 1) & (F.max("settled") == 0)
-    return halves.groupBy("ride_id").agg(F.collect_list(F.struct(*halves.columns)).alias("halves"), F.bool_or("new").alias("new"),
-                                         F.max("until").alias("until"), simple.alias("simple"))
+    starts_first = Window.partitionBy("ride_id").orderBy(F.desc("is_start"))
+    ride = starts_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts, count = F.sum(F.col("is_start").cast("int")).over(ride), F.count(F.lit(1)).over(ride)
+    return halves.select(
+        *[c for c in halves.columns if c not in ("settled", "until")], F.max("settled").over(ride).alias("settled"),
+        F.max("until").over(ride).alias("until"), F.max("new").over(ride).alias("changed"), starts.alias("starts"), count.alias("count"),
+        F.lead("station_id").over(starts_first).alias("end_station_id"), F.lead("timestamp").over(starts_first).alias("ended_at"),
+    ).withColumn("simple", (F.col("starts") <= 1) & (F.col("count") - F.col("starts") <= 1) & (F.col("settled") == 0))
+
+
+def _signed_trips(marked: DataFrame, sign: int) -> DataFrame:
+    def half(kind: str, field: str) -> Column:
+        return F.when(F.col("event_type") == kind, F.col(field)).otherwise(F.col("_pending")[field])
+
+    return marked.filter("_completes").select(
+        "ride_id", (F.col("settled") + F.col("trip_no")).alias("trip_no"), half(START, "station_id").alias("start_station_id"),
+        half(END, "station_id").alias("end_station_id"), half(START, "timestamp").alias("started_at"),
+        half(END, "timestamp").alias("ended_at"), F.lit(sign).alias("sign"))
+
+
+def _still_open(marked: DataFrame, ttl: int, now: int) -> DataFrame:
+    """The halves after the last trip that is settled: it and all before came more than ``ttl`` ago."""
+    in_order = Window.partitionBy("ride_id").orderBy(*ARRIVAL)
+    newest = F.max("came").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ride = Window.partitionBy("ride_id")
+    stored = F.max(F.when(F.col("_stored"), F.struct(*ARRIVAL, "came"))).over(ride)
+    waits = F.count_if("_stored").over(ride) > F.count_if("_completes").over(ride)
+    halves = marked.withColumn("closes", F.col("_completes") & (newest < now - ttl)).select(
+        "*", F.max(F.when(F.col("closes"), F.struct(*ARRIVAL))).over(ride).alias("closed"),
+        F.coalesce(F.max(F.when(F.col("closes"), F.col("trip_no"))).over(ride), F.lit(0)).alias("closed_trips"),
+        (F.when(waits, stored["came"]).otherwise(F.max("came").over(ride)) + ttl).alias("until"))
+    return halves.filter(F.col("closed").isNull() | (F.struct(*ARRIVAL) > F.col("closed"))).select(
+        "log_micros", "partition", "offset", "is_start", "station_id", "timestamp", "came", "ride_id",
+        (F.col("settled") + F.col("closed_trips")).alias("settled"), "until")
+
+
+def paired_in_log_order(rides: DataFrame, ttl_seconds: float, now: int) -> DataFrame:
+    """Pair those ``rides`` of :func:`with_new_halves` whose order matters, as :class:`RidePairing` does.
+
+    A row is a trip that is added (``sign`` 1) or taken back (-1), or a half to keep (``sign`` is null).
+    """
+    nothing = F.lit(None).cast("string")
+    halves = rides.filter("changed and not simple").select(
+        "ride_id", F.when(F.col("is_start"), START).otherwise(END).alias("event_type"), "station_id", "timestamp",
+        F.timestamp_micros("log_micros").alias("log_time"), "partition", "offset", nothing.alias("rideable_type"),
+        nothing.alias("member_casual"), "log_micros", "is_start", "came", "settled", "new")
+    marked = marked_halves(halves)
+    trips = _signed_trips(marked, 1).union(_signed_trips(marked_halves(halves.filter("not new")), -1))
+    fields = [c for c in trips.columns if c != "sign"]
+    changes = trips.groupBy(*fields).agg(F.sum("sign").cast("int").alias("sign")).filter("sign != 0")
+    return changes.unionByName(_still_open(marked, int(ttl_seconds * 1000), now), allowMissingColumns=True)
 
 
 def trip_changes(rides: DataFrame, ordered: DataFrame) -> DataFrame:
     """Trips that new halves add (``sign`` 1) or take back (-1); ``ordered`` is from :func:`paired_in_log_order`."""
-    start, end = (F.get(F.filter("halves", kind), F.lit(0)) for kind in (lambda h: h["is_start"], lambda h: ~h["is_start"]))
-    trips = rides.filter("simple and new and size(halves) = 2").select("ride_id", start.alias("s"), end.alias("e")).select(
-        "ride_id", F.lit(1).cast("long").alias("trip_no"), F.col("s.station_id").alias("start_station_id"),
-        F.col("e.station_id").alias("end_station_id"), F.col("s.timestamp").alias("started_at"),
-        F.col("e.timestamp").alias("ended_at"), F.lit(1).alias("sign"))
+    trips = rides.filter("simple and changed and is_start and count = 2").select(
+        "ride_id", F.lit(1).cast("long").alias("trip_no"), F.col("station_id").alias("start_station_id"), "end_station_id",
+        F.col("timestamp").alias("started_at"), "ended_at", F.lit(1).alias("sign"))
     return trips.union(ordered.filter("sign is not null").select(*trips.columns))
 
 
 def halves_to_keep(rides: DataFrame, ordered: DataFrame) -> DataFrame:
     """The halves that later ones may pair with, or change the trips of."""
-    halves = rides.filter("simple or not new").select(F.col("until").alias("latest"), F.inline("halves"))
-    columns = [c for c in _HALVES.names if c != "until"]
-    return (halves.select(*columns, F.col("latest").alias("until"))
-            .union(ordered.filter("sign is null").select(*columns, "until")))
+    return (rides.filter("simple or not changed").select(*_HALVES.names)
+            .union(ordered.filter("sign is null").select(*_HALVES.names)))

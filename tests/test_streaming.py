@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,12 +25,15 @@ from stationflow.streaming.hourly import HourlyActivityJob, read_hourly
 from stationflow.streaming.log_stream import land_in_log_order, read_log_files
 from stationflow.sources.view_tables import IncrementalTables
 from stationflow.streaming.ride_state import (
+    _HALVES,
     HALVES_SCHEMA,
     RIDE_STATES,
     RidePairing,
+    halves_to_keep,
     paired_in_log_order,
     trip_changes,
     with_new_halves,
+    _packed,
 )
 from stationflow.streaming.station_views import (
     read_ranking,
@@ -153,6 +157,39 @@ def test_only_rides_with_more_than_two_halves_need_their_order(spark):
     assert _rows(trip_changes(rides, ordered), ["ride_id", "sign"]) == [("R1", 1), ("R2", 1)]
 
 
+def _as_pairing_does(halves, kept, now, ttl):
+    """Changes and kept halves of :class:`RidePairing` for new ``halves`` that come at ``now``."""
+    columns = [c.split(" ")[0] for c in HALVES_SCHEMA.split(", ")]
+    state = SimpleNamespace(value=(_packed(pa.Table.from_pylist([dict(zip(columns, h)) for h in kept], _HALVES)),))
+    job = RidePairing(ttl)
+    job.init(SimpleNamespace(getValueState=lambda *_: SimpleNamespace(
+        exists=lambda: True, get=lambda: state.value, update=lambda value: setattr(state, "value", value))))
+    clock = SimpleNamespace(getCurrentProcessingTimeInMs=lambda: now)
+    rows = pd.DataFrame(halves, columns=["log_micros", "partition", "offset", "is_start", "station_id", "timestamp", "ride_id"])
+    changes = [tuple(c) for found in job.handleInputRows((0,), iter([rows]), clock) for c in found.itertuples(index=False)]
+    return sorted(changes), sorted(tuple(h.values()) for h in pa.ipc.open_stream(state.value[0]).read_all().to_pylist())
+
+
+def test_columns_pair_rides_as_the_keyed_state_does(spark, plan_of):
+    """Halves of made-up rides come in any order, some so late that earlier trips are settled or forgotten."""
+    rng, ttl, kept = random.Random(7), 3600, []
+    halves = [(at, at % 3, at, rng.random() < 0.5, f"S{at}", str(at), f"R{rng.randrange(12)}") for at in range(90)]
+    halves = [h for i in range(0, 90, 30) for h in rng.sample(halves[i:i + 30], 30)]
+    for turn in range(5):
+        now, new = 10_000_000 + turn * 1_500_000, halves[turn * 18:turn * 18 + 18]
+        events = spark.createDataFrame([(h[6], "trip_start" if h[3] else "trip_end", h[4], h[5], h[0], h[1], h[2]) for h in new],
+                                       "ride_id STRING, event_type STRING, station_id STRING, timestamp STRING, at BIGINT, "
+                                       "partition INT, offset BIGINT").withColumn("log_time", F.timestamp_micros("at"))
+        rides = with_new_halves(spark.createDataFrame(kept, HALVES_SCHEMA), events, ttl, now)
+        ordered = paired_in_log_order(rides, ttl, now)
+        assert "Python" not in plan_of(ordered) and "InArrow" not in plan_of(ordered)
+        changes, expected = _as_pairing_does(new, kept, now, ttl)
+        found = halves_to_keep(rides, ordered)
+        assert _rows(trip_changes(rides, ordered)) == changes
+        kept = _rows(found)
+        assert [h for h in kept if h[9] >= now] == [h for h in expected if h[9] >= now]
+
+
 def test_replay_decodes_the_log_once(spark, scratch, plan_of, monkeypatch):
     plans, commit = [], IncrementalTables.commit
 
