@@ -11,9 +11,9 @@ with it; halves of its own type do not renew it. A ride without a waiting half i
 forgotten a day after its last half came. The numbers of its trips then start anew.
 
 The halves kept are a table, which the stream commits together with its results.
-Nearly all rides have one start and one end. Their order decides nothing, so each
-start takes the end beside it; only rides with more halves are paired in log order.
-All of this is columns and windows, so no ride is held in Python. :class:`RidePairing`
+Nearly all rides have one start and one end. Their order decides nothing, so plain
+columns pair them; only rides with more halves are paired in log order, by windows.
+No ride is held in Python. :class:`RidePairing`
 is the same rule for streams that keep rides in Spark's keyed state.
 """
 
@@ -128,25 +128,16 @@ class RidePairing(StatefulProcessor):
 
 
 def with_new_halves(kept: DataFrame, events: DataFrame, ttl_seconds: float, now: int) -> DataFrame:
-    """The halves ``kept`` and those among new ``events`` that come at the time ``now`` (in ms).
-
-    Each knows of its ride whether it has new halves (``changed``), and whether it is ``simple``: at most one
-    start and one end. The start of such a ride has the end beside it.
-    """
+    """The halves ``kept`` and those among new ``events`` that come at the time ``now`` (in ms), by ride."""
     until = now + int(ttl_seconds * 1000)
     new = events.filter(F.col("event_type").isin(START, END)).select(
         F.unix_micros("log_time").alias("log_micros"), "partition", "offset", (F.col("event_type") == START).alias("is_start"),
         "station_id", "timestamp", F.lit(now).cast("long").alias("came"), "ride_id", F.lit(0).cast("long").alias("settled"),
         F.lit(until).cast("long").alias("until"), F.lit(True).alias("new"))
     halves = kept.filter(F.col("until") >= now).withColumn("new", F.lit(False)).unionByName(new)
-    starts_first = Window.partitionBy("ride_id").orderBy(F.desc("is_start"))
-    ride = starts_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts, count = F.sum(F.col("is_start").cast("int")).over(ride), F.count(F.lit(1)).over(ride)
-    return halves.select(
-        *[c for c in halves.columns if c not in ("settled", "until")], F.max("settled").over(ride).alias("settled"),
-        F.max("until").over(ride).alias("until"), F.max("new").over(ride).alias("changed"), starts.alias("starts"), count.alias("count"),
-        F.lead("station_id").over(starts_first).alias("end_station_id"), F.lead("timestamp").over(starts_first).alias("ended_at"),
-    ).withColumn("simple", (F.col("starts") <= 1) & (F.col("count") - F.col("starts") <= 1) & (F.col("settled") == 0))
+    simple = (F.count_if("is_start") <= 1) & (F.count_if(~F.col("is_start")) <= 1) & (F.max("settled") == 0)
+    return halves.groupBy("ride_id").agg(F.collect_list(F.struct(*halves.columns)).alias("halves"), F.bool_or("new").alias("new"),
+                                         F.max("until").alias("until"), simple.alias("simple"))
 
 
 def _signed_trips(marked: DataFrame, sign: int) -> DataFrame:
@@ -181,10 +172,11 @@ def paired_in_log_order(rides: DataFrame, ttl_seconds: float, now: int) -> DataF
     A row is a trip that is added (``sign`` 1) or taken back (-1), or a half to keep (``sign`` is null).
     """
     nothing = F.lit(None).cast("string")
-    halves = rides.filter("changed and not simple").select(
+    halves = rides.filter("new and not simple").select(F.inline("halves")).select(
         "ride_id", F.when(F.col("is_start"), START).otherwise(END).alias("event_type"), "station_id", "timestamp",
         F.timestamp_micros("log_micros").alias("log_time"), "partition", "offset", nothing.alias("rideable_type"),
-        nothing.alias("member_casual"), "log_micros", "is_start", "came", "settled", "new")
+        nothing.alias("member_casual"), "log_micros", "is_start", "came",
+        F.max("settled").over(Window.partitionBy("ride_id")).alias("settled"), "new")
     marked = marked_halves(halves)
     trips = _signed_trips(marked, 1).union(_signed_trips(marked_halves(halves.filter("not new")), -1))
     fields = [c for c in trips.columns if c != "sign"]
@@ -194,13 +186,17 @@ def paired_in_log_order(rides: DataFrame, ttl_seconds: float, now: int) -> DataF
 
 def trip_changes(rides: DataFrame, ordered: DataFrame) -> DataFrame:
     """Trips that new halves add (``sign`` 1) or take back (-1); ``ordered`` is from :func:`paired_in_log_order`."""
-    trips = rides.filter("simple and changed and is_start and count = 2").select(
-        "ride_id", F.lit(1).cast("long").alias("trip_no"), F.col("station_id").alias("start_station_id"), "end_station_id",
-        F.col("timestamp").alias("started_at"), "ended_at", F.lit(1).alias("sign"))
+    start, end = (F.get(F.filter("halves", kind), F.lit(0)) for kind in (lambda h: h["is_start"], lambda h: ~h["is_start"]))
+    trips = rides.filter("simple and new and size(halves) = 2").select("ride_id", start.alias("s"), end.alias("e")).select(
+        "ride_id", F.lit(1).cast("long").alias("trip_no"), F.col("s.station_id").alias("start_station_id"),
+        F.col("e.station_id").alias("end_station_id"), F.col("s.timestamp").alias("started_at"),
+        F.col("e.timestamp").alias("ended_at"), F.lit(1).alias("sign"))
     return trips.union(ordered.filter("sign is not null").select(*trips.columns))
 
 
 def halves_to_keep(rides: DataFrame, ordered: DataFrame) -> DataFrame:
     """The halves that later ones may pair with, or change the trips of."""
-    return (rides.filter("simple or not changed").select(*_HALVES.names)
-            .union(ordered.filter("sign is null").select(*_HALVES.names)))
+    halves = rides.filter("simple or not new").select(F.col("until").alias("latest"), F.inline("halves"))
+    columns = [c for c in _HALVES.names if c != "until"]
+    return (halves.select(*columns, F.col("latest").alias("until"))
+            .union(ordered.filter("sign is null").select(*columns, "until")))
