@@ -7,9 +7,11 @@ offset, key, value, timestamp``. Records are identified by
 A record is a *valid event* when its value is UTF-8 text holding exactly one
 JSON object (white space only around it) whose ``ride_id``, ``event_type``,
 ``station_id`` and ``timestamp`` are each a non-empty JSON string. Anything
-else goes to quarantine with a reason. Decoding uses Spark's VARIANT parser
-plus a structural check for text after the object, so no Python runs per
-record.
+else goes to quarantine with a reason. Most records are plain: a flat object whose
+members are all strings without escapes. One pattern tells them, and they are read
+as text fields. The others go through Spark's VARIANT parser, which keeps the types
+of their members, and a structural check for text after the object. No Python runs
+per record.
 """
 
 from __future__ import annotations
@@ -35,6 +37,14 @@ _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_WS = r"[ \t\n\r]"
 _JSON_SCALAR = r'^(""|true|false|null|-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?)$'
 
+# A plain record: an object of 4 to 12 string members with lower-case names, without
+# escapes. Other records may be as valid, but need their members' types. The members
+# are written out one by one, and each is told by few kinds of characters, because
+# the regex engine is several times slower at repeated groups and wider classes.
+_MEMBER = r' ?"[a-z_]++": ?"[^"\\\x00-\x1f]*+"'
+_PLAIN = r"^\{" + ",".join([_MEMBER] * 4) + f"(?:,{_MEMBER}" * 8 + ")?" * 8 + r"\}\z"
+_PLAIN_BYTES = 32_768
+
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a log stored as Parquet with the Kafka source's columns."""
@@ -84,25 +94,31 @@ def _depth_step(acc: Column, c: Column) -> Column:
 
 def _text_field(name: str) -> Column:
     """A top-level member's value when it is a JSON string, else null."""
-    member = F.try_variant_get("json", f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get("json", f"$.{name}", "string"))
+    member = F.try_variant_get("parsed", f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get("parsed", f"$.{name}", "string"))
 
 
 def _parsed(log: DataFrame) -> DataFrame:
-    """Add ``raw`` (UTF-8 text or null), ``json`` (parsed VARIANT or null) and
-    ``vals`` (the seven event fields, null unless they are JSON strings)."""
+    """Add ``raw`` (UTF-8 text or null), whether it is ``plain``, ``parsed`` (the VARIANT
+    of others, or null), ``vals`` (the seven event fields, null unless they are JSON
+    strings) and ``json`` (the VARIANT of any record, parsed only where it is used)."""
     configure(log.sparkSession)
     text = F.col("value").cast("string")
+    plain = (F.octet_length("value") < _PLAIN_BYTES) & F.col("raw").rlike(_PLAIN)
+    fields = F.from_json("raw", ", ".join(f"{f} STRING" for f in EVENT_FIELDS))
     return (log.withColumn("raw", F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), text))
-            .withColumn("json", F.try_parse_json(F.col("raw")))
-            .withColumn("vals", F.struct(*[_text_field(f).alias(f) for f in EVENT_FIELDS])))
+            .withColumn("plain", F.coalesce(plain, F.lit(False)))
+            .withColumn("parsed", F.try_parse_json(F.when(~F.col("plain"), F.col("raw"))))
+            .withColumn("vals", F.when(F.col("plain"), fields).otherwise(F.struct(*[_text_field(f).alias(f) for f in EVENT_FIELDS])))
+            .withColumn("json", F.when(F.col("plain"), F.try_parse_json("raw")).otherwise(F.col("parsed"))))
 
 
 def _validity() -> tuple[Column, Column]:
     """``reason`` and ``field`` expressions over the columns of :func:`_parsed`."""
-    single = F.col("json").isNotNull() & _single_value_check(F.col("raw"))
+    plain = F.col("plain")
+    single = plain | (F.col("parsed").isNotNull() & _single_value_check(F.col("raw")))
     # Of one valid JSON value the first character tells the kind.
-    is_object = F.ltrim(F.col("raw"), F.lit(" \t\n\r")).startswith("{")
+    is_object = plain | F.ltrim(F.col("raw"), F.lit(" \t\n\r")).startswith("{")
     good = [F.coalesce(F.col("vals")[f] != F.lit(""), F.lit(False)) for f in REQUIRED_FIELDS]
     first_bad = F.coalesce(*[F.when(~g, F.lit(f)) for g, f in zip(good, REQUIRED_FIELDS)])
     reason = (F.when(~single, F.lit("not_json"))
@@ -122,7 +138,7 @@ def classify(log: DataFrame) -> DataFrame:
     """Decode every row of ``log`` and attach its validity.
 
     Adds ``raw`` (the value as text when it is UTF-8), the parsed ``json``
-    VARIANT, ``reason`` (null when valid, else ``not_json``, ``not_object``
+    VARIANT, the fields ``vals``, ``reason`` (null when valid, else ``not_json``, ``not_object``
     or ``missing_field``) and ``field`` (for ``missing_field``, the first
     required field that is not a non-empty string).
     """
@@ -136,8 +152,7 @@ def decode_events(log: DataFrame, distinct: bool = True) -> DataFrame:
 
     Columns: ``partition, offset, log_time`` and the seven event fields as
     decoded text (escapes resolved; optional fields null when absent or not
-    strings). The value is parsed once, into a VARIANT from which every field is
-    read by its path and type, whatever other members hold. Invalid records are
+    strings), whatever other members hold. The value is parsed once. Invalid records are
     dropped by a generator that emits the event only when the record is
     valid, so no check is evaluated twice. With ``distinct`` (the default)
     repeated rows of one ``(partition, offset)`` -- whole-record copies --

@@ -33,7 +33,7 @@ from stationflow.functions.times import duration_seconds, parse_event_time
 from stationflow.operators.pairing import pair_rides, ride_halves, trip_legs
 from stationflow.operators.station_state import VIEW_COLUMNS, balance_delta, station_views, trip_totals
 from stationflow.session import configure, stored
-from stationflow.sources.event_log import EVENT_FIELDS, classify, decode_events
+from stationflow.sources.event_log import REQUIRED_FIELDS, classify, decode_events
 from stationflow.sources.view_tables import IncrementalTables, read_text
 from stationflow.streaming.applied import APPLIED_SCHEMA, not_applied, positions, with_applied
 from stationflow.streaming.ride_state import (
@@ -61,10 +61,10 @@ SKIPPED_SCHEMA = ("partition INT, offset BIGINT, log_time TIMESTAMP, reason STRI
 
 
 def _checked_records(log_rows: DataFrame) -> DataFrame:
-    """The event fields of every valid record; of others the reason and their text."""
+    """Of every valid record the event fields that the views need; of others the reason and their text."""
     invalid = F.col("reason").isNotNull()
     row = F.struct("reason", "field", F.when(invalid, F.col("raw")).alias("raw"),
-                   *[F.when(~invalid, F.col("vals")[f]).alias(f) for f in EVENT_FIELDS])
+                   *[F.when(~invalid, F.col("vals")[f]).alias(f) for f in REQUIRED_FIELDS])
     return classify(log_rows).select("partition", "offset", F.col("timestamp").alias("log_time"), F.inline(F.array(row)))
 
 
@@ -148,7 +148,7 @@ class StationViewsJob:
             log.warning("batch %d: skipped %d records (%s)", batch_id, row["count"], row["reason"])
         events = records.filter("reason is null")
         state = keep(_station_state(events))
-        waiting = previous("ride_halves", HALVES_SCHEMA, ride_halves(events), _ride_bucket())
+        waiting = previous("ride_halves", HALVES_SCHEMA, events, _ride_bucket())
         now = int(time.time() * 1000)
         rides = keep(with_new_halves(waiting, events, self.ttl_seconds, now))
         ordered = keep(paired_in_log_order(rides, self.ttl_seconds, now))

@@ -93,6 +93,15 @@ def test_decoded_fields(spark):
     assert rows[28].ride_id == "{not a brace}"
 
 
+def test_plain_records_are_read_without_their_types(spark):
+    """Only records with escapes, other types or other text need the slower parser."""
+    plain = [_event(), '{"ride_id":"R1","ride_id":"R2","event_type":"e","station_id":"S:{1}","timestamp":"t"}']
+    other = [_event(station_name='"A"'), _event(station_name=7), json.dumps(_event()) + "x", '{"a": "b"}', "1", None]
+    rows = classify(_log(spark, plain + other)).orderBy("offset").collect()
+    assert [r.plain for r in rows] == [True] * 2 + [False] * 6
+    assert (rows[1].vals.ride_id, rows[1].vals.station_id, rows[2].vals.station_name) == ("R2", "S:{1}", '"A"')
+
+
 def test_repeated_records_collapse(spark):
     log = _log(spark, [_event()])
     doubled = log.unionByName(log)
