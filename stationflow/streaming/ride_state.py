@@ -42,8 +42,6 @@ _HALVES = pa.schema([("log_micros", pa.int64()), ("partition", pa.int32()), ("of
                      ("settled", pa.int64()), ("until", pa.int64())])
 HALVES_SCHEMA = ("log_micros BIGINT, partition INT, offset BIGINT, is_start BOOLEAN, station_id STRING, timestamp STRING, "
                  "came BIGINT, ride_id STRING, settled BIGINT, until BIGINT")
-_CHANGES = pa.schema([("ride_id", pa.string()), ("trip_no", pa.int64()), ("start_station_id", pa.string()),
-                      ("end_station_id", pa.string()), ("started_at", pa.string()), ("ended_at", pa.string()), ("sign", pa.int32())])
 _LOG, _PARTITION, _OFFSET, _IS_START, _STATION, _TIME, _CAME, _RIDE, _SETTLED = range(9)
 
 
